@@ -70,3 +70,47 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+class VersionedTable:
+    """A table kept as numbered snapshots ``v=<n>`` under one folder.
+
+    A snapshot counts once its ``_DONE`` marker exists. Writing version n again
+    replaces it, so a step that is re-run with the same input (a re-executed
+    stream batch, a re-applied merge) leaves the same table behind.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/v={version:012d}"
+
+    def versions(self) -> list[int]:
+        done = []
+        for name in list_names(self.spark, self.path):
+            if name.startswith("v=") and exists(self.spark, f"{self.path}/{name}/_DONE"):
+                done.append(int(name[2:]))
+        return sorted(done)
+
+    def latest(self, before: int | None = None) -> int | None:
+        found = [v for v in self.versions() if before is None or v < before]
+        return found[-1] if found else None
+
+    def read(self, version: int, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._version_path(version))
+
+    def read_latest(self, schema: str, before: int | None = None) -> DataFrame | None:
+        version = self.latest(before)
+        return None if version is None else self.read(version, schema)
+
+    def write(self, version: int, df: DataFrame) -> None:
+        target = self._version_path(version)
+        df.write.mode("overwrite").parquet(target)
+        write_marker(self.spark, f"{target}/_DONE")
