@@ -1,15 +1,29 @@
-"""Squared Euclidean distances and nearest-center search over array columns."""
+"""Squared Euclidean distances and nearest-center search over array columns.
+
+Fixed centers are compiled into one SQL expression of plain arithmetic (exact
+double literals), which Spark keeps inside generated code; building it costs
+one call into the JVM however many centers and coordinates there are.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def double_sql(x: float) -> str:
+    """A SQL double literal that parses back to exactly ``x``."""
+    x = float(x)
+    if not math.isfinite(x):
+        raise ValueError(f"not a finite coordinate: {x}")
+    return f"({repr(x).upper()}D)"
+
+
 def sq_dist(p: Column, q: Column) -> Column:
-    """Squared Euclidean distance between two arrays of equal length."""
+    """Squared Euclidean distance between two array columns of equal length."""
     return F.aggregate(
         F.zip_with(p, q, lambda x, y: (x - y) * (x - y)),
         F.lit(0.0).cast("double"),
@@ -17,28 +31,28 @@ def sq_dist(p: Column, q: Column) -> Column:
     )
 
 
-def sq_dist_to(features: Column, center: Sequence[float]) -> Column:
-    """Squared distance to a fixed center, unrolled so it stays in generated code."""
-    terms = [(features[i] - F.lit(float(c))) * (features[i] - F.lit(float(c)))
-             for i, c in enumerate(center)]
-    total = terms[0]
-    for term in terms[1:]:
-        total = total + term
-    return total
+def sq_dist_sql(features: str, center: Sequence[float]) -> str:
+    """SQL text of the squared distance from ``features`` to a fixed center."""
+    terms = []
+    for i, c in enumerate(center):
+        diff = f"(get({features}, {i}) - {double_sql(c)})"
+        terms.append(f"{diff} * {diff}")
+    return "(" + " + ".join(terms) + ")"
 
 
-def nearest_center(features: Column, centers: Sequence[Sequence[float]]) -> Column:
-    """struct(sq_distance, cluster) of the nearest center; ties go to the lower index.
+def nearest_center_sql(features: str, centers: Sequence[Sequence[float]]) -> str:
+    """SQL text of struct(sq_distance, cluster) of the nearest center.
 
     Struct ordering compares the distance first and the index second, so
     ``array_min`` settles ties on the lower cluster index.
     """
-    candidates = [
-        F.struct(sq_dist_to(features, c).alias("sq_distance"),
-                 F.lit(i).cast("int").alias("cluster"))
-        for i, c in enumerate(centers)
-    ]
-    return F.array_min(F.array(*candidates))
+    candidates = [f"named_struct('sq_distance', {sq_dist_sql(features, c)}, 'cluster', {i})"
+                  for i, c in enumerate(centers)]
+    return f"array_min(array({', '.join(candidates)}))"
+
+
+def nearest_center(features: str, centers: Sequence[Sequence[float]]) -> Column:
+    return F.expr(nearest_center_sql(features, centers))
 
 
 def is_finite_point(features: Column, dim: int) -> Column:

@@ -16,10 +16,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratecluster import storage
 from ratecluster.functions.vectors import is_finite_point, nearest_center
 
 Centers = list[list[float]]
@@ -35,7 +35,7 @@ def assign_clusters(points: DataFrame, centers: Sequence[Sequence[float]]) -> Da
     squared distance to it; all input columns are kept."""
     if not centers:
         raise ValueError("at least one center is needed")
-    nearest = nearest_center(F.col("features"), centers)
+    nearest = nearest_center("features", centers)
     return points.withColumn("_nearest", nearest).select(
         *[F.col(c) for c in points.columns],
         F.col("_nearest.cluster").alias("cluster"),
@@ -46,7 +46,7 @@ def assign_clusters(points: DataFrame, centers: Sequence[Sequence[float]]) -> Da
 def _means(assigned: DataFrame, dim: int) -> dict[int, tuple[int, list[float]]]:
     rows = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(dim)],
+        *[F.avg(F.get(F.col("features"), i)).alias(f"m{i}") for i in range(dim)],
     ).collect()
     return {int(r["cluster"]): (int(r["n"]), [float(r[f"m{i}"]) for i in range(dim)]) for r in rows}
 
@@ -87,14 +87,9 @@ def centers_frame(points: DataFrame, centers: Centers) -> DataFrame:
 
 
 def persist_for_iterations(points: DataFrame) -> DataFrame:
-    """Persist points that many passes will read. An input with fewer partitions
-    than the session has cores (one small file, a gzipped text file) is spread
-    out once first, so every pass uses all cores; a large input keeps its
-    partitioning and is not shuffled."""
-    parallelism = points.sparkSession.sparkContext.defaultParallelism
-    if points.rdd.getNumPartitions() < parallelism:
-        points = points.repartition(parallelism)
-    return points.persist(StorageLevel.MEMORY_AND_DISK)
+    """Persist points that every Lloyd round reads (spread over all cores first
+    when the input has fewer partitions than cores)."""
+    return storage.persist_spread(points)
 
 
 def fit_from_centers(points: DataFrame, centers: Sequence[Sequence[float]], iterations: int) -> FittedCenters:

@@ -66,7 +66,7 @@ def validate_pickup_points(points: DataFrame, dim: int = 2) -> DataFrame:
         (right_length & ~finite).alias("_non_finite"),
         F.coalesce(at_origin, F.lit(False)).alias("_origin"),
         F.coalesce(valid, F.lit(False)).alias("_valid"),
-        *[f[i].alias(f"_x{i}") for i in range(dim)],
+        *[F.get(f, i).alias(f"_x{i}") for i in range(dim)],
     )
     # Valid points grouped by coordinates; a group of n equal points adds n - 1.
     groups = flagged.groupBy("_valid", *[f"_x{i}" for i in range(dim)]).agg(

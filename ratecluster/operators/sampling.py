@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecluster.functions.hashing import uniform_draw
+from ratecluster.functions.vectors import double_sql
 
 MIXED_DIMENSIONS = "feature arrays of a clustering differ in length"
 
@@ -80,10 +81,9 @@ def probability_of_cluster(profile: Profile, t: int) -> Column:
     """min(t / size, 1) of the row's cluster, as a literal lookup."""
     if not profile.sizes:
         return F.lit(None).cast("double")
-    entries = []
-    for cluster, size in sorted(profile.sizes.items()):
-        entries += [F.lit(cluster), F.lit(min(t / size, 1.0))]
-    return F.element_at(F.create_map(*entries), F.col("cluster"))
+    entries = ", ".join(f"{cluster}, {double_sql(min(t / size, 1.0))}"
+                        for cluster, size in sorted(profile.sizes.items()))
+    return F.expr(f"element_at(map({entries}), cluster)")
 
 
 def inclusion_flag(profile: Profile, t: int, seed: int, id_col: str = "point_id") -> Column:

@@ -36,6 +36,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecluster.functions.vectors import double_sql, sq_dist_sql
 from ratecluster.operators import sampling
 from ratecluster.operators.sampling import Profile, clustering_profile, draw_flags
 
@@ -114,84 +115,65 @@ def exact_stats(cl: DataFrame) -> list[ClusterStats]:
 
 # -------------------------------------------------------------- scoring
 
-def distance_sum(features: Column, s: ClusterStats) -> Column:
-    """D_j(p) = n |p - mean|^2 + SSE as literal arithmetic (0 when n = 0)."""
+def distance_sum(features: str, s: ClusterStats) -> str:
+    """SQL text of D_j(p) = n |p - mean|^2 + SSE (0 when n = 0)."""
     if s.n == 0 or s.mean is None:
-        return F.lit(0.0)
-    sq = None
-    for i, m in enumerate(s.mean):
-        diff = features[i] - F.lit(float(m))
-        sq = diff * diff if sq is None else sq + diff * diff
-    return F.lit(float(s.n)) * sq + F.lit(float(s.sse))
-
-
-def silhouette_value(a: Column, b: Column, singleton: Column | None = None) -> Column:
-    """(b - a) / max(a, b); 0 when a = b = 0 (or for a singleton); NULL without b."""
-    value = (
-        F.when(b.isNull(), F.lit(None).cast("double"))
-        .when((a == 0) & (b == 0), F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
-    )
+        return "(0.0D)"
+    return f"({double_sql(s.n)} * {sq_dist_sql(features, s.mean)} + {double_sql(s.sse)})"
+
+
+def silhouette_value(a: str, b: str, singleton: str | None = None) -> str:
+    """SQL text: (b - a) / max(a, b); 0 when a = b = 0 (or for a singleton); NULL without b."""
+    value = (f"CASE WHEN {b} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {a} = 0 AND {b} = 0 THEN 0.0D "
+             f"ELSE ({b} - {a}) / greatest({a}, {b}) END")
     if singleton is not None:
-        value = F.when(b.isNotNull() & singleton, F.lit(0.0)).otherwise(value)
+        value = f"CASE WHEN {b} IS NOT NULL AND {singleton} THEN 0.0D ELSE {value} END"
     return value
 
 
-def a_and_b(dists: list[Column], stats: list[ClusterStats], cluster: Column,
-            include_self: bool = True) -> tuple[Column, Column, Column]:
-    """a, b and the singleton flag from the per-cluster distance sums."""
-    a = None
-    single = None
-    others = []
-    for d, s in zip(dists, stats):
+def a_and_b(dists: list[str], stats: list[ClusterStats], cluster: str = "cluster",
+            include_self: bool = True) -> tuple[str, str, str]:
+    """SQL text of a, b and the singleton flag from the per-cluster distance sums."""
+    if not stats:
+        return "CAST(NULL AS DOUBLE)", "CAST(NULL AS DOUBLE)", "false"
+    own, single, others = [], [], []
+    for d, st in zip(dists, stats):
         if include_self:
-            own = d / F.lit(s.div)
+            mine = f"{d} / {double_sql(st.div)}"
         else:
-            own = d / F.lit(float(s.size - 1)) if s.size > 1 else F.lit(0.0)
-        a = F.when(cluster == s.cluster, own) if a is None else a.when(cluster == s.cluster, own)
-        is_single = F.lit(s.size <= 1)
-        single = (F.when(cluster == s.cluster, is_single) if single is None
-                  else single.when(cluster == s.cluster, is_single))
-        others.append(F.when(cluster != s.cluster, d / F.lit(s.div)))
-    if a is None:
-        null = F.lit(None).cast("double")
-        return null, null, F.lit(False)
-    b = others[0] if len(others) == 1 else F.least(*others)
-    return a, b, single
-
-
-def score_columns(features: Column, cluster: Column, stats: list[ClusterStats],
-                  include_self: bool = True) -> tuple[Column, Column, Column]:
-    dists = [distance_sum(features, s) for s in stats]
-    a, b, single = a_and_b(dists, stats, cluster, include_self)
-    return a, b, silhouette_value(a, b, None if include_self else single)
-
-
-def scored(cl: DataFrame, stats_by_draw: list[list[ClusterStats]], keep: Sequence[Column | str] = (),
+            mine = f"{d} / {double_sql(st.size - 1)}" if st.size > 1 else "0.0D"
+        own.append(f"WHEN {cluster} = {st.cluster} THEN {mine}")
+        single.append(f"WHEN {cluster} = {st.cluster} THEN {'true' if st.size <= 1 else 'false'}")
+        others.append(f"CASE WHEN {cluster} <> {st.cluster} THEN {d} / {double_sql(st.div)} END")
+    a = "CASE " + " ".join(own) + " END"
+    b = others[0] if len(others) == 1 else "least(" + ", ".join(others) + ")"
+    return a, b, "CASE " + " ".join(single) + " END"
+
+
+def scored(cl: DataFrame, stats_by_draw: list[list[ClusterStats]], keep: Sequence[str] = (),
            include_self: bool = True) -> DataFrame:
     """``keep`` plus a_i, b_i and s_i for every summary i, in three projections
     (distances, then a and b, then s) so each value is computed once per row."""
-    keep = [F.col(c) if isinstance(c, str) else c for c in keep]
+    kept = list(cl.columns)
     dist_cols, names = [], []
     for i, stats in enumerate(stats_by_draw):
         for j, st in enumerate(stats):
-            dist_cols.append(distance_sum(F.col("features"), st).alias(f"_d{i}_{j}"))
+            dist_cols.append(F.expr(distance_sum("features", st)).alias(f"_d{i}_{j}"))
         names.append([f"_d{i}_{j}" for j in range(len(stats))])
-    kept = [c for c in cl.columns]
     dists = cl.select(*kept, *dist_cols)
     ab_cols = []
     for i, stats in enumerate(stats_by_draw):
-        a, b, single = a_and_b([F.col(n) for n in names[i]], stats, F.col("cluster"), include_self)
-        ab_cols += [a.alias(f"a_{i}"), b.alias(f"b_{i}"), single.alias(f"_single_{i}")]
+        a, b, single = a_and_b(names[i], stats, "cluster", include_self)
+        ab_cols += [F.expr(a).alias(f"a_{i}"), F.expr(b).alias(f"b_{i}"),
+                    F.expr(single).alias(f"_single_{i}")]
     ab = dists.select(*kept, *ab_cols)
     s_cols = []
     for i in range(len(stats_by_draw)):
-        single = None if include_self else F.col(f"_single_{i}")
+        single = None if include_self else f"_single_{i}"
         s_cols += [F.col(f"a_{i}"), F.col(f"b_{i}"),
-                   silhouette_value(F.col(f"a_{i}"), F.col(f"b_{i}"), single).alias(f"s_{i}")]
-    return ab.select(*kept, *s_cols).select(*keep, *[c for c in
-                                                     [f"{p}_{i}" for i in range(len(stats_by_draw))
-                                                      for p in ("a", "b", "s")]])
+                   F.expr(silhouette_value(f"a_{i}", f"b_{i}", single)).alias(f"s_{i}")]
+    outputs = [f"{p}_{i}" for i in range(len(stats_by_draw)) for p in ("a", "b", "s")]
+    return ab.select(*kept, *s_cols).select(*keep, *outputs)
 
 
 def point_silhouettes(cl: DataFrame, t: int, seed: int = 42, id_col: str = "point_id") -> DataFrame:
@@ -210,13 +192,12 @@ def cluster_distance_sums(cl: DataFrame, t: int, seed: int = 42, id_col: str = "
     sampling.check_t(t)
     profile = clustering_profile(cl)
     stats = sampled_stats(cl, [(t, seed)], profile, id_col)[0]
-    rows = F.array(*[
-        F.struct(F.lit(s.cluster).alias("target_cluster"),
-                 distance_sum(F.col("features"), s).alias("dist_sum"),
-                 F.lit(s.n).cast("bigint").alias("n_sampled"))
-        for s in stats
-    ])
-    return cl.select(id_col, "cluster", F.inline(rows))
+    rows = ", ".join(
+        f"named_struct('target_cluster', {st.cluster}, 'dist_sum', {distance_sum('features', st)}, "
+        f"'n_sampled', CAST({st.n} AS BIGINT))"
+        for st in stats
+    )
+    return cl.select(id_col, "cluster", F.expr(f"inline(array({rows}))"))
 
 
 def evaluate_draws(cl: DataFrame, draws: Sequence[tuple[int, int]], id_col: str = "point_id",
@@ -294,10 +275,8 @@ def per_cluster_silhouette(cl: DataFrame, t: int, seed: int = 42, id_col: str =
     profile = clustering_profile(cl)
     stats = sampled_stats(cl, [(t, seed)], profile, id_col)[0]
     per_point = scored(cl.select("features", "cluster"), [stats], keep=["cluster"])
-    n_sampled = F.element_at(
-        F.create_map(*[x for st in stats for x in (F.lit(st.cluster), F.lit(st.n))]),
-        F.col("cluster"),
-    ) if stats else F.lit(0)
+    n_sampled = F.expr("element_at(map(" + ", ".join(f"{st.cluster}, {st.n}" for st in stats)
+                       + "), cluster)") if stats else F.lit(0)
     return per_point.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size"),
         F.first(n_sampled).cast("bigint").alias("n_sampled"),
@@ -315,14 +294,14 @@ def cluster_summary(cl: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("size"), F.lit(None).cast("array<double>").alias("centroid"),
             F.lit(None).cast("double").alias("sse"), F.lit(None).cast("double").alias("max_sq_dist"),
         )
-    centroid = None
-    sq = None
-    for s in stats:
-        dist = distance_sum(F.col("features"), ClusterStats(s.cluster, 1, 1, s.mean, 0.0, 1.0))
-        c = F.array(*[F.lit(float(m)) for m in s.mean])
-        is_own = F.col("cluster") == s.cluster
-        sq = F.when(is_own, dist) if sq is None else sq.when(is_own, dist)
-        centroid = F.when(is_own, c) if centroid is None else centroid.when(is_own, c)
+    centroid_cases, dist_cases = [], []
+    for st in stats:
+        point = ClusterStats(st.cluster, 1, 1, st.mean, 0.0, 1.0)
+        coords = ", ".join(double_sql(m) for m in st.mean)
+        centroid_cases.append(f"WHEN cluster = {st.cluster} THEN array({coords})")
+        dist_cases.append(f"WHEN cluster = {st.cluster} THEN {distance_sum('features', point)}")
+    centroid = F.expr("CASE " + " ".join(centroid_cases) + " END")
+    sq = F.expr("CASE " + " ".join(dist_cases) + " END")
     return cl.select("cluster", centroid.alias("_c"), sq.alias("_d")).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size"),
         F.first("_c").alias("centroid"),

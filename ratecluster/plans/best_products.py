@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecluster import storage
 from ratecluster.operators import ratings as ops
 from ratecluster.sources import lines as line_sources
 from ratecluster.sources import tables
@@ -26,6 +27,12 @@ class RatingsReport:
     top: DataFrame
     n_lines: int | None = None
     rejected: DataFrame | None = None
+    persisted: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached parsed reviews once the outputs are no longer needed."""
+        if self.persisted is not None:
+            self.persisted.unpersist()
 
 
 def best_products_from_reviews(reviews: DataFrame, t: int = 10) -> RatingsReport:
@@ -41,9 +48,12 @@ def best_products_from_line_table(lines: DataFrame, t: int = 10) -> RatingsRepor
     """Run the ratings job on raw review lines (``value`` column)."""
     n_lines = lines.count()
     parsed = line_sources.parse_review_lines(lines)
-    report = best_products_from_reviews(parsed.accepted, t)
+    # Parsing is the costly per-row step; parse once and reuse the typed rows.
+    accepted = storage.persist_spread(parsed.accepted)
+    report = best_products_from_reviews(accepted, t)
     report.n_lines = n_lines
     report.rejected = parsed.rejected
+    report.persisted = accepted
     return report
 
 

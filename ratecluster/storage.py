@@ -11,6 +11,7 @@ import hashlib
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -68,6 +69,17 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def persist_spread(df: DataFrame) -> DataFrame:
+    """Persist a DataFrame that several passes will read. An input with fewer
+    partitions than the session has cores (one small file, a gzipped text
+    file) is spread out once first, so every pass uses all cores; a large
+    input keeps its partitioning and is not shuffled."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
