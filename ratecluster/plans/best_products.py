@@ -57,8 +57,12 @@ def best_products_from_line_table(lines: DataFrame, t: int = 10) -> RatingsRepor
     return report
 
 
-def best_products_from_lines(spark: SparkSession, folder: str, t: int = 10) -> DataFrame:
-    """Top t products from the ``review_lines`` table, with the number of lines read."""
+def best_products_from_lines(spark: SparkSession, folder: str, t: int = 10,
+                             quarantine: str | None = None) -> DataFrame:
+    """Top t products from the ``review_lines`` table, with the number of lines
+    read; rejected lines are written with their reason to ``quarantine``."""
     lines = tables.read_table(spark, folder, "review_lines")
     report = best_products_from_line_table(lines, t)
+    storage.write_table(report.rejected,
+                        quarantine or storage.fresh_folder(spark, "review_line_quarantine"))
     return report.top.withColumn("n_lines", F.lit(report.n_lines).cast("bigint"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecluster import storage
 from ratecluster.operators import sampling, silhouette
 from ratecluster.sources import lines as line_sources
 from ratecluster.sources import tables
@@ -27,12 +28,15 @@ def evaluate_clustering(cl: DataFrame, t: int, seed: int = 42, id_col: str = "po
 
 
 def clustering_evaluation_from_lines(spark: SparkSession, folder: str, d: int = 2, t: int = 20,
-                                     seed: int = 42) -> DataFrame:
+                                     seed: int = 42, quarantine: str | None = None) -> DataFrame:
     """The evaluation job on raw labelled point lines (``pickup_lines``); the
-    line number is the point id, and rejected lines are counted."""
+    line number is the point id, and rejected lines are written with their
+    reason to ``quarantine`` and counted."""
     lines = line_sources.read_lines(spark, tables.table_path(folder, "pickup_lines"), "parquet")
     parsed = line_sources.parse_clustered_point_lines(lines, d)
-    n_rejected = parsed.rejected.count()
+    quarantine = quarantine or storage.fresh_folder(spark, "pickup_line_quarantine")
+    storage.write_table(parsed.rejected, quarantine)
+    n_rejected = spark.read.parquet(quarantine).count()
     result = evaluate_clustering(parsed.accepted, t, seed)
     return result.select(
         "approx_silhouette", "sample_silhouette", "n_points", "n_sampled",

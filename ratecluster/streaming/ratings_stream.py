@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from ratecluster import storage
 from ratecluster.operators import ratings as ops
+from ratecluster.plans.incremental import ProductScoreStore
 from ratecluster.sources.streams import table_stream
 from ratecluster.sources.tables import REVIEWS_SCHEMA
 
 USER_STATS_SCHEMA = "user_id STRING, rating_sum DOUBLE, n_ratings BIGINT, avg_rating DOUBLE"
-PAIRS_SCHEMA = "product_id STRING, user_id STRING, max_rating DOUBLE"
 TOP_SCHEMA = "position INT, product_id STRING, max_norm_rating DOUBLE"
 
 
@@ -53,41 +53,21 @@ def run_top_products(reviews: DataFrame, state_path: str, checkpoint: str, t: in
                      available_now: bool = True):
     """Start the stream that publishes the top t products after every batch.
 
-    A new review moves its user's mean and so every score that user touches, so
-    the state is kept as two tables — per-user sums and counts, and per
-    (product, user) best rating — and each batch folds its rows into both and
-    recomputes the scores from them with the skew-safe user join.
+    A new review moves its user's mean and so every score that user touches.
+    Each batch is merged into a :class:`ProductScoreStore` under its batch id —
+    only the products of the batch's users are rescored, and a batch merged
+    before is skipped — and the top t of the stored scores is then written as
+    that batch's snapshot.
     """
     if t < 1:
         raise ValueError("t must be at least 1")
     spark = reviews.sparkSession
-    users = storage.VersionedTable(spark, f"{state_path}/users")
-    pairs = storage.VersionedTable(spark, f"{state_path}/pairs")
+    store = ProductScoreStore(spark, f"{state_path}/scores")
     top = storage.VersionedTable(spark, f"{state_path}/top")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        valid = ops.valid_reviews(batch)
-        user_delta = valid.groupBy("user_id").agg(
-            F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings"))
-        pair_delta = valid.groupBy("product_id", "user_id").agg(F.max("rating").alias("max_rating"))
-        prev_users = users.read_latest(USER_STATS_SCHEMA, before=batch_id)
-        prev_pairs = pairs.read_latest(PAIRS_SCHEMA, before=batch_id)
-        if prev_users is not None:
-            user_delta = prev_users.select("user_id", "rating_sum", "n_ratings").unionByName(user_delta)
-        if prev_pairs is not None:
-            pair_delta = prev_pairs.unionByName(pair_delta)
-        new_users = user_delta.groupBy("user_id").agg(
-            F.sum("rating_sum").alias("rating_sum"), F.sum("n_ratings").alias("n_ratings")
-        ).withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings"))
-        new_pairs = pair_delta.groupBy("product_id", "user_id").agg(F.max("max_rating").alias("max_rating"))
-        users.write(batch_id, new_users)
-        pairs.write(batch_id, new_pairs)
-        stored_users = users.read(batch_id, USER_STATS_SCHEMA)
-        stored_pairs = pairs.read(batch_id, PAIRS_SCHEMA)
-        attached = ops.attach_user_stats(stored_pairs, stored_users)
-        scores = attached.groupBy("product_id").agg(
-            F.max(F.col("max_rating") - F.col("avg_rating")).alias("max_norm_rating"))
-        top.write(batch_id, ops.top_products(scores, t))
+        store.merge(batch, f"stream-{batch_id}")
+        top.write(batch_id, ops.top_products(store.products(), t))
 
     writer = reviews.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
