@@ -91,10 +91,18 @@ def inclusion_flag(profile: Profile, t: int, seed: int, id_col: str = "point_id"
     return uniform_draw(seed, F.col(id_col)) < probability_of_cluster(profile, t)
 
 
-def draw_flags(profile: Profile, draws: Sequence[tuple[int, int]], id_col: str = "point_id") -> list[Column]:
-    """One inclusion flag per (t, seed) draw; the hash is built once per seed."""
-    u_by_seed = {seed: uniform_draw(seed, F.col(id_col)) for seed in {s for _, s in draws}}
-    return [u_by_seed[seed] < probability_of_cluster(profile, t) for t, seed in draws]
+def with_draw_flags(cl: DataFrame, profile: Profile, draws: Sequence[tuple[int, int]],
+                    id_col: str = "point_id") -> DataFrame:
+    """``cl`` plus a boolean ``_in_<i>`` per (t, seed) draw. The hash of each
+    distinct seed is its own projected column, so it is computed once per row
+    however many draws share the seed."""
+    seeds = sorted({seed for _, seed in draws})
+    hashed = cl.select("*", *[uniform_draw(seed, F.col(id_col)).alias(f"_u_{j}")
+                              for j, seed in enumerate(seeds)])
+    slot = {seed: j for j, seed in enumerate(seeds)}
+    flags = [(F.col(f"_u_{slot[seed]}") < probability_of_cluster(profile, t)).alias(f"_in_{i}")
+             for i, (t, seed) in enumerate(draws)]
+    return hashed.select(*cl.columns, *flags)
 
 
 def sample_clusters(cl: DataFrame, t: int, seed: int = 42, id_col: str = "point_id",

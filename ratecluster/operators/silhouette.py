@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from ratecluster.functions.vectors import double_sql, sq_dist_sql
 from ratecluster.operators import sampling
-from ratecluster.operators.sampling import Profile, clustering_profile, draw_flags
+from ratecluster.operators.sampling import Profile, clustering_profile, with_draw_flags
 
 
 @dataclass(frozen=True)
@@ -76,9 +76,10 @@ def _moments(exploded: DataFrame, keys: list[str]) -> DataFrame:
 def sampled_stats(cl: DataFrame, draws: Sequence[tuple[int, int]], profile: Profile,
                   id_col: str = "point_id") -> list[list[ClusterStats]]:
     """Per draw, per cluster present: sampled count, mean and SSE, div = min(size, t)."""
-    flags = F.array(*draw_flags(profile, draws, id_col))
+    flags = F.array(*[F.col(f"_in_{i}") for i in range(len(draws))])
     indexes = F.sequence(F.lit(0), F.lit(len(draws) - 1))
-    flagged = cl.select("cluster", "features", flags.alias("_flags"))
+    flagged = with_draw_flags(cl.select(id_col, "cluster", "features"), profile, draws, id_col).select(
+        "cluster", "features", flags.alias("_flags"))
     members = flagged.select(
         "cluster", "features",
         F.explode(F.filter(indexes, lambda i: F.element_at(F.col("_flags"), i + 1))).alias("draw"),
@@ -209,8 +210,7 @@ def evaluate_draws(cl: DataFrame, draws: Sequence[tuple[int, int]], id_col: str
         sampling.check_t(t)
     profile = clustering_profile(cl) if profile is None else profile
     all_stats = sampled_stats(cl, draws, profile, id_col)
-    flags = draw_flags(profile, draws, id_col)
-    flagged = cl.select("features", "cluster", *[f.alias(f"_in_{i}") for i, f in enumerate(flags)])
+    flagged = with_draw_flags(cl.select(id_col, "features", "cluster"), profile, draws, id_col).drop(id_col)
     per_point = scored(flagged, all_stats, keep=[f"_in_{i}" for i in range(len(draws))])
     aggs = []
     for i in range(len(draws)):
