@@ -64,6 +64,15 @@ def lloyd(points: DataFrame, centers: Sequence[Sequence[float]], iterations: int
     return current
 
 
+def assignment_summary(points: DataFrame, centers: Centers) -> dict[int, tuple[int, float]]:
+    """Per non-empty center index: (points assigned, sum of squared distances),
+    from one pass with a per-cluster partial aggregate (k rows come back)."""
+    rows = assign_clusters(points, centers).groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("sq_distance").alias("cost")
+    ).collect()
+    return {int(r["cluster"]): (int(r["n"]), float(r["cost"])) for r in rows}
+
+
 @dataclass
 class FittedCenters:
     centers: Centers

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratecluster import storage
 from ratecluster.operators import kmeans, silhouette
-from ratecluster.operators.sampling import clustering_profile
+from ratecluster.operators.sampling import Profile, clustering_profile
 from ratecluster.sources import lines as line_sources
 from ratecluster.sources import tables
 
@@ -124,6 +124,16 @@ def _clustering_for(points: DataFrame, seeds: DataFrame, k: int, iterations: int
     return centers, assigned
 
 
+def _fitted_clustering(points: DataFrame, seeds: DataFrame, k: int, iterations: int):
+    """The final clustering for k, its profile and its cost. The pass that sizes
+    the final clusters also sums their costs, so no separate pass is needed."""
+    centers, assigned = _clustering_for(points, seeds, k, iterations)
+    summary = kmeans.assignment_summary(points, centers)
+    profile = Profile({c: n for c, (n, _) in summary.items()}, 2 if summary else None)
+    cost = sum(c for _, c in summary.values()) if summary else None
+    return assigned.select("point_id", "features", "cluster"), profile, cost
+
+
 def _with_points(spark: SparkSession, folder: str) -> DataFrame:
     """Valid points, read and validated once for the whole sweep."""
     return kmeans.persist_for_iterations(_valid(spark, folder))
@@ -139,14 +149,11 @@ def silhouette_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_KST
     store = store or _sweep_store(spark, "silhouette_sweep", folder, kstart, h, iterations, m, seed)
     points = _with_points(spark, folder)
     seeds = _seeds(spark, folder)
-    n_points = None
 
     def compute(k: int) -> dict:
-        nonlocal n_points
         t = _t_for(m, k)
-        _, assigned = _clustering_for(points, seeds, k, iterations)
-        clustering = assigned.select("point_id", "features", "cluster")
-        score = silhouette.evaluate_draws(clustering, [(t, seed)]).first()
+        clustering, profile, _ = _fitted_clustering(points, seeds, k, iterations)
+        score = silhouette.evaluate_draws(clustering, [(t, seed)], profile=profile).first()
         return {"k": k, "t": t, "silhouette": score["approx_silhouette"],
                 "n_points": int(score["n_points"])}
 
@@ -176,9 +183,7 @@ def exact_silhouette_sweep(spark: SparkSession, folder: str, kstart: int = DEFAU
     seeds = _seeds(spark, folder)
 
     def compute(k: int) -> dict:
-        _, assigned = _clustering_for(points, seeds, k, iterations)
-        clustering = assigned.select("point_id", "features", "cluster")
-        profile = clustering_profile(clustering)
+        clustering, profile, _ = _fitted_clustering(points, seeds, k, iterations)
         score = silhouette.exact_silhouette(clustering, profile=profile).first()
         return {"k": k, "silhouette": score["silhouette"], "n_points": int(score["n_points"]),
                 "n_clusters": profile.n_clusters}
@@ -199,10 +204,8 @@ def cost_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_KSTART, h
     seeds = _seeds(spark, folder)
 
     def compute(k: int) -> dict:
-        _, assigned = _clustering_for(points, seeds, k, iterations)
-        row = assigned.agg(F.sum("sq_distance").alias("cost"),
-                           F.count(F.lit(1)).alias("n")).first()
-        return {"k": k, "cost": row["cost"], "n_points": int(row["n"])}
+        _, profile, cost = _fitted_clustering(points, seeds, k, iterations)
+        return {"k": k, "cost": cost, "n_points": profile.n_points}
 
     try:
         rows = stored_sweep(spark, store, ks, "k INT, cost DOUBLE, n_points BIGINT", compute)
@@ -226,11 +229,8 @@ def cluster_count_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_
 
     def compute(k: int) -> dict:
         t = _t_for(m, k)
-        _, assigned = _clustering_for(points, seeds, k, iterations)
-        clustering = assigned.select("point_id", "features", "cluster", "sq_distance")
-        profile = clustering_profile(clustering)
+        clustering, profile, cost = _fitted_clustering(points, seeds, k, iterations)
         score = silhouette.evaluate_draws(clustering, [(t, seed)], profile=profile).first()
-        cost = clustering.agg(F.sum("sq_distance")).first()[0]
         return {"k": k, "t": t, "silhouette": score["approx_silhouette"], "cost": cost,
                 "n_clusters": profile.n_clusters}
 
