@@ -308,3 +308,26 @@ def cluster_summary(cl: DataFrame) -> DataFrame:
         F.sum("_d").alias("sse"),
         F.max("_d").alias("max_sq_dist"),
     )
+
+
+def cluster_pair_distances(cl: DataFrame) -> DataFrame:
+    """Mean squared distance between the points of every ordered pair of clusters.
+
+    From the k-row moments alone: for clusters i and j,
+    mean |p - q|^2 over p in i, q in j = |mean_i - mean_j|^2 + SSE_i/n_i + SSE_j/n_j
+    (for i = j the pairs include each point with itself). This is the quantity
+    the silhouette's b term minimizes, so it shows which clusters overlap.
+    """
+    clustering_profile(cl)
+    stats = exact_stats(cl)
+    rows = []
+    for a in stats:
+        for b in stats:
+            gap = sum((x - y) * (x - y) for x, y in zip(a.mean, b.mean))
+            rows.append(f"named_struct('cluster_a', {a.cluster}, 'cluster_b', {b.cluster}, "
+                        f"'mean_sq_distance', {double_sql(gap + a.sse / a.n + b.sse / b.n)}, "
+                        f"'n_pairs', CAST({a.n * b.n} AS BIGINT))")
+    if not rows:
+        return cl.sparkSession.createDataFrame(
+            [], "cluster_a INT, cluster_b INT, mean_sq_distance DOUBLE, n_pairs BIGINT")
+    return cl.sparkSession.range(1).select(F.expr(f"inline(array({', '.join(rows)}))"))

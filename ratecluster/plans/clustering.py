@@ -120,3 +120,8 @@ def silhouette_estimate_spread(spark: SparkSession, folder: str, t: int = DEFAUL
         F.max("approx_silhouette").alias("max_silhouette"),
         F.avg("n_sampled").alias("mean_sampled"),
     )
+
+
+def cluster_pair_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean squared distance between the points of every pair of clusters."""
+    return silhouette.cluster_pair_distances(_clustering(spark, folder))

@@ -21,6 +21,7 @@ KEYS = {
     "load_clustered_point_lines": ["point_id"], "load_point_lines": ["point_id"],
     "validate_product_reviews": ["check"], "validate_pickup_points": ["check"],
     "best_products_from_lines": ["position"],
+    "cluster_pair_distances": ["cluster_a", "cluster_b"],
     "cost_sweep": ["k"], "silhouette_sweep": ["k"], "cluster_count_sweep": ["k"],
 }
 
