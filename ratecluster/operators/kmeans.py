@@ -164,3 +164,14 @@ def cluster_costs(points: DataFrame, centers: Centers) -> DataFrame:
         F.try_divide(F.coalesce(F.col("size"), F.lit(0)), total).alias("share"),
         F.coalesce(F.col("cost"), F.lit(0.0)).alias("cost"),
     )
+
+
+def fit_kmeans(points: DataFrame, k: int, max_iter: int = 10, seed: int = 42,
+               initial_centers: Sequence[Sequence[float]] | None = None) -> FittedCenters:
+    """k-means centers and final sizes. Without ``initial_centers`` the starts
+    are MLlib's randomized k-means-parallel and max_iter bounds the rounds;
+    with them, exactly max_iter Lloyd rounds run from those centers."""
+    if initial_centers is not None:
+        return fit_from_centers(points, initial_centers, max_iter)
+    centers = fit_kmeans_parallel(points, k, max_iter, seed)
+    return FittedCenters(centers, centers_frame(points, centers))
