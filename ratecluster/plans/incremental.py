@@ -9,14 +9,18 @@ and the ids of the batches merged so far. Merging a batch
 2. finds the products touched by any user of the batch — a user's new mean
    moves every score that user contributes to — and recomputes only those
    products from the pair table with the skew-safe user join,
-3. writes the next version of all four tables and then one commit marker.
+3. writes the next version of all four tables into a new attempt folder and
+   then one commit marker naming that attempt.
 
 A batch id already merged is skipped, so re-applying a batch changes nothing;
-a merge cut short before its marker is simply redone.
+a merge cut short before its marker is simply redone in a new attempt, and
+nothing written before is replaced or removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +38,28 @@ class ProductScoreStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _table(self, name: str, version: int) -> str:
-        return f"{self.path}/{name}/v={version:012d}"
+    def _attempts(self) -> dict[int, str]:
+        """Committed versions and, per version, its committed attempt."""
+        found: dict[int, str] = {}
+        for name in storage.list_names(self.spark, f"{self.path}/commits"):
+            if name.startswith("v="):
+                version, attempt = name[2:].split("-", 1)
+                found.setdefault(int(version), attempt)
+                found[int(version)] = min(found[int(version)], attempt)
+        return found
+
+    def _table(self, name: str, version: int, attempt: str) -> str:
+        return f"{self.path}/v={version:012d}/{attempt}/{name}"
 
     def committed(self) -> int:
-        names = storage.list_names(self.spark, f"{self.path}/commits")
-        done = [int(n[2:]) for n in names if n.startswith("v=")]
-        return max(done) if done else 0
+        attempts = self._attempts()
+        return max(attempts) if attempts else 0
 
-    def _read(self, name: str, schema: str, version: int) -> DataFrame:
+    def _read(self, name: str, schema: str, version: int, attempt: str | None = None) -> DataFrame:
         if version == 0:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._table(name, version))
+        attempt = attempt or self._attempts()[version]
+        return self.spark.read.schema(schema).parquet(self._table(name, version, attempt))
 
     def products(self) -> DataFrame:
         return self._read("products", PRODUCTS_SCHEMA, self.committed())
@@ -60,23 +74,24 @@ class ProductScoreStore:
         if applied.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
             return False
         version = base + 1
+        attempt = uuid.uuid4().hex
         valid = ops.valid_reviews(batch)
 
         user_delta = valid.groupBy("user_id").agg(
             F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings"))
         users = self._read("users", USERS_SCHEMA, base).unionByName(user_delta).groupBy("user_id").agg(
             F.sum("rating_sum").alias("rating_sum"), F.sum("n_ratings").alias("n_ratings"))
-        self._write("users", version, users)
+        self._write("users", version, attempt, users)
 
         pair_delta = valid.groupBy("product_id", "user_id").agg(
             F.max("rating").alias("max_rating"), F.count(F.lit(1)).alias("n"))
         pairs = self._read("pairs", PAIRS_SCHEMA, base).unionByName(pair_delta).groupBy(
             "product_id", "user_id").agg(F.max("max_rating").alias("max_rating"),
                                          F.sum("n").alias("n"))
-        self._write("pairs", version, pairs)
+        self._write("pairs", version, attempt, pairs)
 
-        stored_users = self._read("users", USERS_SCHEMA, version)
-        stored_pairs = self._read("pairs", PAIRS_SCHEMA, version)
+        stored_users = self._read("users", USERS_SCHEMA, version, attempt)
+        stored_pairs = self._read("pairs", PAIRS_SCHEMA, version, attempt)
         touched_users = valid.select("user_id").distinct()
         touched = stored_pairs.join(touched_users, "user_id", "left_semi").select("product_id").distinct()
         rescored = ops.attach_user_stats(
@@ -86,12 +101,12 @@ class ProductScoreStore:
             F.sum("n").alias("n_reviews"),
         )
         kept = self._read("products", PRODUCTS_SCHEMA, base).join(touched, "product_id", "left_anti")
-        self._write("products", version, kept.unionByName(rescored))
+        self._write("products", version, attempt, kept.unionByName(rescored))
 
         ids = applied.unionByName(self.spark.range(1).select(F.lit(batch_id).alias("batch_id")))
-        self._write("applied", version, ids)
-        storage.write_marker(self.spark, f"{self.path}/commits/v={version:012d}")
+        self._write("applied", version, attempt, ids)
+        storage.write_marker(self.spark, f"{self.path}/commits/v={version:012d}-{attempt}")
         return True
 
-    def _write(self, name: str, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._table(name, version))
+    def _write(self, name: str, version: int, attempt: str, df: DataFrame) -> None:
+        storage.write_table(df, self._table(name, version, attempt))

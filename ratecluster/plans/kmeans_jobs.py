@@ -101,16 +101,14 @@ def _t_for(m: int, k: int) -> int:
 def stored_sweep(spark: SparkSession, store: str, ks: list[int], schema: str,
                  compute: Callable[[int], dict]) -> DataFrame:
     """One stored row per k: computes and writes the k not stored yet, then reads
-    all requested rows back. A k counts as stored once its marker is written."""
+    all requested rows back. A k counts as stored once its row is committed."""
     for k in ks:
         row_path = f"{store}/k={k}"
-        if storage.exists(spark, f"{row_path}/_DONE"):
+        if storage.committed(spark, row_path):
             continue
         row = compute(k)
-        spark.createDataFrame([Row(**row)], schema).coalesce(1).write.mode("overwrite").parquet(row_path)
-        storage.write_marker(spark, f"{row_path}/_DONE")
-    stored = spark.read.schema(schema).parquet(*[f"{store}/k={k}" for k in ks])
-    return stored
+        storage.write_committed(spark, row_path, spark.createDataFrame([Row(**row)], schema).coalesce(1))
+    return spark.read.schema(schema).parquet(*[storage.committed(spark, f"{store}/k={k}") for k in ks])
 
 
 def _sweep_store(spark: SparkSession, job: str, folder: str, *params) -> str:

@@ -89,7 +89,7 @@ def export_clustering_lines(spark: SparkSession, folder: str, out_path: str | No
                     F.col("cluster").cast("string")).alias("value"),
     )
     out_path = out_path or storage.fresh_folder(spark, "clustering_lines")
-    lines.select("value").write.mode("overwrite").text(out_path)
+    lines.select("value").write.mode("errorifexists").text(out_path)
     return lines
 
 
@@ -102,5 +102,5 @@ def export_point_lines(spark: SparkSession, folder: str, out_path: str | None =
         "point_id", F.array_join(F.transform("features", exact_decimal), " ").alias("value")
     )
     out_path = out_path or storage.fresh_folder(spark, "point_lines")
-    lines.select("value").write.mode("overwrite").option("compression", compression).text(out_path)
+    lines.select("value").write.mode("errorifexists").option("compression", compression).text(out_path)
     return lines

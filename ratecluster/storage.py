@@ -80,8 +80,32 @@ def persist_spread(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a new table; an existing path is an error, nothing is replaced."""
+    df.write.mode("errorifexists").parquet(path)
+
+
+DONE_PREFIX = "_DONE-"
+
+
+def write_committed(spark: SparkSession, folder: str, df: DataFrame) -> str:
+    """Write ``df`` as a new attempt under ``folder`` and then mark it committed.
+
+    Every attempt gets its own subfolder, so a step redone after a failure never
+    replaces or removes earlier output; readers take the committed attempt.
+    """
+    attempt = uuid.uuid4().hex
+    target = f"{folder}/{attempt}"
+    write_table(df, target)
+    write_marker(spark, f"{folder}/{DONE_PREFIX}{attempt}")
+    return target
+
+
+def committed(spark: SparkSession, folder: str) -> str | None:
+    """The committed attempt under ``folder`` (the first by name when a step was
+    redone; redone steps write the same rows), or None."""
+    done = sorted(n[len(DONE_PREFIX):] for n in list_names(spark, folder) if n.startswith(DONE_PREFIX))
+    return f"{folder}/{done[0]}" if done else None
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
@@ -92,9 +116,9 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 class VersionedTable:
     """A table kept as numbered snapshots ``v=<n>`` under one folder.
 
-    A snapshot counts once its ``_DONE`` marker exists. Writing version n again
-    replaces it, so a step that is re-run with the same input (a re-executed
-    stream batch, a re-applied merge) leaves the same table behind.
+    A snapshot counts once committed (:func:`write_committed`). Writing version
+    n again, as a re-run step with the same input does, adds an attempt and
+    leaves the same table behind.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -107,7 +131,7 @@ class VersionedTable:
     def versions(self) -> list[int]:
         done = []
         for name in list_names(self.spark, self.path):
-            if name.startswith("v=") and exists(self.spark, f"{self.path}/{name}/_DONE"):
+            if name.startswith("v=") and committed(self.spark, f"{self.path}/{name}"):
                 done.append(int(name[2:]))
         return sorted(done)
 
@@ -116,13 +140,14 @@ class VersionedTable:
         return found[-1] if found else None
 
     def read(self, version: int, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._version_path(version))
+        path = committed(self.spark, self._version_path(version))
+        if path is None:
+            raise FileNotFoundError(f"version {version} of {self.path} is not committed")
+        return self.spark.read.schema(schema).parquet(path)
 
     def read_latest(self, schema: str, before: int | None = None) -> DataFrame | None:
         version = self.latest(before)
         return None if version is None else self.read(version, schema)
 
     def write(self, version: int, df: DataFrame) -> None:
-        target = self._version_path(version)
-        df.write.mode("overwrite").parquet(target)
-        write_marker(self.spark, f"{target}/_DONE")
+        write_committed(self.spark, self._version_path(version), df)

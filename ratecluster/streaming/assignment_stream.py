@@ -1,9 +1,11 @@
 """Streaming nearest-center assignment with running per-cluster counts.
 
-Each micro-batch writes its points' assignments under ``assignments/batch=<id>``
-and a new snapshot of the k running counts. Both writes are keyed by the batch
-id, so a batch re-run after a restart replaces its own output and the counts
-are neither lost nor doubled.
+Two streaming queries read the same source. One writes every point's
+assignment as it arrives through Spark's file sink, whose commit log makes
+each batch's files appear exactly once. The other keeps the per-cluster size
+and distance sum as streaming aggregation state and publishes them after every
+batch as a numbered snapshot. Both keep their progress in their own checkpoint
+folder, so a restart neither loses nor double counts points.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ratecluster import storage
 from ratecluster.operators import kmeans
@@ -19,36 +22,44 @@ from ratecluster.sources import tables
 from ratecluster.sources.streams import table_stream
 
 COUNTS_SCHEMA = "cluster INT, size BIGINT, sum_sq_distance DOUBLE"
+ASSIGNMENT_COLUMNS = ["point_id", "features", "cluster", "sq_distance"]
 
 
 def run_cluster_assignment(points: DataFrame, centers: Sequence[Sequence[float]], work: str,
-                           available_now: bool = True):
+                           available_now: bool = True) -> list[StreamingQuery]:
+    """Start both queries; ``work`` receives assignments/, counts/ and checkpoints."""
     spark = points.sparkSession
-    counts = storage.VersionedTable(spark, f"{work}/counts")
-    k = len(centers)
+    assigned = kmeans.assign_clusters(kmeans.valid_points(points), centers).select(*ASSIGNMENT_COLUMNS)
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        assigned = kmeans.assign_clusters(kmeans.valid_points(batch), centers)
-        target = f"{work}/assignments/batch={batch_id:012d}"
-        assigned.select("point_id", "features", "cluster", "sq_distance").write.mode(
-            "overwrite").parquet(target)
-        stored = spark.read.parquet(target)
-        delta = stored.groupBy("cluster").agg(
-            F.count(F.lit(1)).alias("size"), F.sum("sq_distance").alias("sum_sq_distance"))
-        previous = counts.read_latest(COUNTS_SCHEMA, before=batch_id)
-        grid = spark.range(k).select(F.col("id").cast("int").alias("cluster"),
-                                     F.lit(0).cast("bigint").alias("size"),
-                                     F.lit(0.0).alias("sum_sq_distance"))
-        parts = grid.unionByName(delta)
-        if previous is not None:
-            parts = parts.unionByName(previous)
-        counts.write(batch_id, parts.groupBy("cluster").agg(
-            F.sum("size").cast("bigint").alias("size"),
-            F.sum("sum_sq_distance").alias("sum_sq_distance")))
+    sink = (assigned.writeStream.format("parquet")
+            .option("path", f"{work}/assignments")
+            .option("checkpointLocation", f"{work}/checkpoints/assignments"))
+    counts = assigned.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("size"), F.sum("sq_distance").alias("sum_sq_distance"))
+    table = storage.VersionedTable(spark, f"{work}/counts")
 
-    writer = points.writeStream.option("checkpointLocation", f"{work}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.foreachBatch(fold).start()
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        table.write(batch_id, totals.select("cluster", "size", "sum_sq_distance"))
+
+    publisher = (counts.writeStream.outputMode("complete")
+                 .option("checkpointLocation", f"{work}/checkpoints/counts"))
+    if available_now:
+        sink = sink.trigger(availableNow=True)
+        publisher = publisher.trigger(availableNow=True)
+    return [sink.start(), publisher.foreachBatch(publish).start()]
+
+
+def current_counts(spark: SparkSession, work: str, k: int) -> DataFrame:
+    """The latest published counts, one row per center index 0..k-1 (0 when empty)."""
+    listed = spark.range(k).select(F.col("id").cast("int").alias("cluster"))
+    found = storage.VersionedTable(spark, f"{work}/counts").read_latest(COUNTS_SCHEMA)
+    if found is None:
+        found = spark.createDataFrame([], COUNTS_SCHEMA)
+    return listed.join(F.broadcast(found), "cluster", "left").select(
+        "cluster",
+        F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("size"),
+        F.coalesce(F.col("sum_sq_distance"), F.lit(0.0)).alias("sum_sq_distance"),
+    )
 
 
 def streaming_cluster_assignment(spark: SparkSession, folder: str, k: int = 5,
@@ -59,10 +70,6 @@ def streaming_cluster_assignment(spark: SparkSession, folder: str, k: int = 5,
     work = work or storage.fresh_folder(spark, "streaming_cluster_assignment")
     centers = kmeans.seed_centers(tables.center_seeds(spark, folder), k)
     points = table_stream(spark, folder, "pickup_points", tables.POINTS_SCHEMA, max_files_per_trigger)
-    run_cluster_assignment(points, centers, work).awaitTermination()
-    found = storage.VersionedTable(spark, f"{work}/counts").read_latest(COUNTS_SCHEMA)
-    if found is None:
-        return spark.range(k).select(F.col("id").cast("int").alias("cluster"),
-                                     F.lit(0).cast("bigint").alias("size"),
-                                     F.lit(0.0).alias("sum_sq_distance"))
-    return found
+    for query in run_cluster_assignment(points, centers, work):
+        query.awaitTermination()
+    return current_counts(spark, work, k)

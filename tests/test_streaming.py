@@ -72,13 +72,13 @@ def test_cluster_counts_survive_a_restart(spark, sf001):
     source = f"{work}/source"
     move_in(spark, staged[:2], source)
     stream = spark.readStream.schema(POINTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-    assignment_stream.run_cluster_assignment(stream, centers, f"{work}/out").awaitTermination()
+    for query in assignment_stream.run_cluster_assignment(stream, centers, f"{work}/out"):
+        query.awaitTermination()
     move_in(spark, staged[2:], source)
     stream = spark.readStream.schema(POINTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-    assignment_stream.run_cluster_assignment(stream, centers, f"{work}/out").awaitTermination()
-    from ratecluster import storage
-
-    got = storage.VersionedTable(spark, f"{work}/out/counts").read_latest(assignment_stream.COUNTS_SCHEMA)
+    for query in assignment_stream.run_cluster_assignment(stream, centers, f"{work}/out"):
+        query.awaitTermination()
+    got = assignment_stream.current_counts(spark, f"{work}/out", 4)
     expected = kmeans.assign_clusters(kmeans.valid_points(points), centers).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size"), F.sum("sq_distance").alias("sum_sq_distance"))
     got_rows = {r["cluster"]: (r["size"], r["sum_sq_distance"]) for r in got.collect()}

@@ -31,11 +31,14 @@ def test_rerun_reads_stored_rows(spark, sf0001):
     store = tempfile.mkdtemp(prefix="sweep-") + "/store"
     first = kmeans_jobs.silhouette_sweep(spark, sf0001, kstart=2, h=2, iterations=2, m=50, store=store)
     first_rows = sorted(first.collect())
-    assert storage.exists(spark, f"{store}/k=2/_DONE") and storage.exists(spark, f"{store}/k=3/_DONE")
-    # A stored row is read back, not recomputed: overwrite k=2 with a marker value.
-    spark.createDataFrame([(2, 25, -5.0, 1)], "k INT, t INT, silhouette DOUBLE, n_points BIGINT") \
-        .write.mode("overwrite").parquet(f"{store}/k=2")
-    storage.write_marker(spark, f"{store}/k=2/_DONE")
+    assert storage.committed(spark, f"{store}/k=2") and storage.committed(spark, f"{store}/k=3")
+    # A stored row is read back, not recomputed: store a marker value for k=2
+    # in a separate store and copy k=3 from the first one.
+    other = tempfile.mkdtemp(prefix="sweep-") + "/store"
+    storage.write_committed(spark, f"{other}/k=2", spark.createDataFrame(
+        [(2, 25, -5.0, 1)], "k INT, t INT, silhouette DOUBLE, n_points BIGINT"))
+    storage.write_committed(spark, f"{other}/k=3", spark.read.parquet(storage.committed(spark, f"{store}/k=3")))
+    store = other
     again = {r["k"]: r["silhouette"] for r in
              kmeans_jobs.silhouette_sweep(spark, sf0001, kstart=2, h=2, iterations=2, m=50, store=store).collect()}
     assert again[2] == -5.0
