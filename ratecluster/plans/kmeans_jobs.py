@@ -247,7 +247,7 @@ def mark_best(rows: DataFrame) -> DataFrame:
     return ranked.select(
         *rows.columns,
         ((F.col("_rank") == 1) & F.col("silhouette").isNotNull()).alias("best"),
-    )
+    ).orderBy("k")
 
 
 def cluster_count_sweep_from_lines(spark: SparkSession, folder: str, kstart: int = DEFAULT_KSTART,
