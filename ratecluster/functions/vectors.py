@@ -22,15 +22,6 @@ def double_sql(x: float) -> str:
     return f"({repr(x).upper()}D)"
 
 
-def sq_dist(p: Column, q: Column) -> Column:
-    """Squared Euclidean distance between two array columns of equal length."""
-    return F.aggregate(
-        F.zip_with(p, q, lambda x, y: (x - y) * (x - y)),
-        F.lit(0.0).cast("double"),
-        lambda acc, x: acc + x,
-    )
-
-
 def sq_dist_sql(features: str, center: Sequence[float]) -> str:
     """SQL text of the squared distance from ``features`` to a fixed center."""
     terms = []
