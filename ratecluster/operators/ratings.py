@@ -82,9 +82,13 @@ def attach_user_stats(valid: DataFrame, stats: DataFrame | None = None,
         F.col("rating_sum").alias("_hot_sum"),
         F.col("n_ratings").alias("_hot_n"),
     )
+    # The join key is one struct (user, salt): cold users carry salt 0, hot
+    # users' rows a NULL user and a salt in 1..salt_buckets, so they match
+    # nothing and hash to salt_buckets different partitions. A struct keeps the
+    # salt in the shuffle key; a separate constant-salt column would be folded
+    # into a join condition and the hot rows would all share one partition.
     cold = stats.where(~is_hot).select(
-        F.col("user_id").alias("_cold_user"),
-        F.lit(0).alias("_cold_salt"),
+        F.struct(F.col("user_id").alias("user"), F.lit(0).cast("bigint").alias("salt")).alias("_cold_key"),
         F.col("rating_sum").alias("_cold_sum"),
         F.col("n_ratings").alias("_cold_n"),
     )
@@ -92,14 +96,13 @@ def attach_user_stats(valid: DataFrame, stats: DataFrame | None = None,
     with_hot = valid.join(F.broadcast(hot), F.col("user_id") == F.col("_hot_user"), "left")
     hot_row = F.col("_hot_n").isNotNull()
     row_hash = F.xxhash64(*[F.col(c) for c in valid.columns])
-    keyed = with_hot.withColumn("_key", F.when(~hot_row, F.col("user_id"))).withColumn(
-        "_salt", F.when(hot_row, F.pmod(row_hash, F.lit(salt_buckets)) + 1).otherwise(F.lit(0))
-    )
-    joined = keyed.join(
-        cold,
-        (F.col("_key") == F.col("_cold_user")) & (F.col("_salt") == F.col("_cold_salt")),
-        "left",
-    )
+    key = F.when(
+        hot_row,
+        F.struct(F.lit(None).cast("string").alias("user"),
+                 (F.pmod(row_hash, F.lit(salt_buckets)) + 1).cast("bigint").alias("salt")),
+    ).otherwise(F.struct(F.col("user_id").alias("user"), F.lit(0).cast("bigint").alias("salt")))
+    joined = with_hot.withColumn("_key", key).join(
+        cold, F.col("_key") == F.col("_cold_key"), "left")
     rating_sum = F.coalesce(F.col("_hot_sum"), F.col("_cold_sum"))
     n_ratings = F.coalesce(F.col("_hot_n"), F.col("_cold_n"))
     return joined.select(

@@ -82,3 +82,24 @@ def test_filters_reach_the_scan(spark, sf001):
     text = valid._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(product_id), IsNotNull(user_id), IsNotNull(rating)]" in text
     assert "ReadSchema: struct<product_id:string,user_id:string,rating:double>" in text
+
+
+def test_hot_users_spread_over_the_shuffle(spark, sf001):
+    valid = ratings.valid_reviews(tables.product_reviews(spark, sf001))
+    # As on a cluster: no runtime broadcast, no merging of small partitions.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        attached = ratings.attach_user_stats(valid, max_hot_users=100, salt_buckets=8)
+        attached.collect()
+        text = plan_text(attached)
+        # The salt is part of the shuffle key, not a condition after it.
+        assert "hashpartitioning(_key" in text
+        assert "(_salt" not in text
+        # The bulk account's rows reach many partitions of the join.
+        placed = attached.select("user_id", F.spark_partition_id().alias("p"))
+        hot = placed.where(F.col("user_id") == "A0HOTBULKREVW1")
+        assert hot.count() > 1000 and hot.select("p").distinct().count() >= 4
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
