@@ -106,8 +106,7 @@ def fit_from_centers(points: DataFrame, centers: Sequence[Sequence[float]], iter
     persisted = persist_for_iterations(points)
     try:
         final = lloyd(persisted, centers, iterations)
-        frame = centers_frame(points, final).persist()
-        frame.count()
+        frame = centers_frame(points, final)
     finally:
         persisted.unpersist()
     return FittedCenters(final, frame)
