@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecluster import storage
-from ratecluster.functions.vectors import is_finite_point, nearest_center
+from ratecluster.functions.vectors import is_finite_point, nearest_center, nearest_center_sql
 
 Centers = list[list[float]]
 
@@ -174,3 +174,69 @@ def fit_kmeans(points: DataFrame, k: int, max_iter: int = 10, seed: int = 42,
         return fit_from_centers(points, initial_centers, max_iter)
     centers = fit_kmeans_parallel(points, k, max_iter, seed)
     return FittedCenters(centers, centers_frame(points, centers))
+
+
+def _summaries_for_many(points: DataFrame, centers_by_k: dict[int, Centers],
+                        with_cost: bool) -> dict[tuple[int, int], dict[str, float]]:
+    """One pass over the points: every point is labelled for every k in one
+    projection, then a single keyless aggregation sums counts, coordinates and
+    (optionally) squared distances per (k, cluster). The result has one value
+    per k, cluster and statistic, so only those numbers leave the executors."""
+    dim = len(next(iter(centers_by_k.values()))[0])
+    labels = [F.expr(nearest_center_sql("features", cs)).alias(f"_n{k}")
+              for k, cs in sorted(centers_by_k.items())]
+    labelled = points.select(*[F.get(F.col("features"), i).alias(f"_x{i}") for i in range(dim)], *labels)
+    aggs, keys = [], []
+    for k, cs in sorted(centers_by_k.items()):
+        label = F.col(f"_n{k}.cluster")
+        for j in range(len(cs)):
+            mine = label == j
+            keys.append((k, j))
+            tag = f"{k}_{j}"
+            aggs.append(F.count(F.when(mine, F.lit(1))).alias(f"n_{tag}"))
+            aggs += [F.sum(F.when(mine, F.col(f"_x{i}"))).alias(f"s{i}_{tag}") for i in range(dim)]
+            if with_cost:
+                aggs.append(F.sum(F.when(mine, F.col(f"_n{k}.sq_distance"))).alias(f"c_{tag}"))
+    row = labelled.agg(*aggs).first()
+    out = {}
+    for k, j in keys:
+        tag = f"{k}_{j}"
+        n = int(row[f"n_{tag}"])
+        if n:
+            stats = {"n": n, **{f"s{i}": float(row[f"s{i}_{tag}"]) for i in range(dim)}}
+            if with_cost:
+                stats["cost"] = float(row[f"c_{tag}"])
+            out[(k, j)] = stats
+    return out
+
+
+def lloyd_many(points: DataFrame, starts: dict[int, Sequence[Sequence[float]]],
+               iterations: int) -> dict[int, Centers]:
+    """Lloyd's rounds for several k at once: each round is one pass over the
+    points that assigns every point for every k and sums per (k, cluster), so a
+    sweep over h values of k costs ``iterations`` passes, not h times that. A
+    center without points keeps its place."""
+    if iterations < 0:
+        raise ValueError("iter must be at least 0")
+    current = {k: [list(map(float, c)) for c in cs] for k, cs in starts.items()}
+    if not current:
+        return current
+    dim = len(next(iter(current.values()))[0])
+    for _ in range(iterations):
+        sums = _summaries_for_many(points, current, with_cost=False)
+        current = {
+            k: [[sums[(k, j)][f"s{i}"] / sums[(k, j)]["n"] for i in range(dim)] if (k, j) in sums else c
+                for j, c in enumerate(cs)]
+            for k, cs in current.items()
+        }
+    return current
+
+
+def assignment_summaries(points: DataFrame, centers_by_k: dict[int, Centers]) -> dict[int, dict[int, tuple[int, float]]]:
+    """Per k and non-empty center: (points assigned, sum of squared distances), one pass."""
+    out: dict[int, dict[int, tuple[int, float]]] = {k: {} for k in centers_by_k}
+    if not centers_by_k:
+        return out
+    for (k, j), stats in _summaries_for_many(points, centers_by_k, with_cost=True).items():
+        out[k][j] = (int(stats["n"]), stats["cost"])
+    return out

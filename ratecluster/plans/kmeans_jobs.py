@@ -99,15 +99,19 @@ def _t_for(m: int, k: int) -> int:
 
 
 def stored_sweep(spark: SparkSession, store: str, ks: list[int], schema: str,
-                 compute: Callable[[int], dict]) -> DataFrame:
+                 compute: Callable[[int], dict],
+                 prepare: Callable[[list[int]], None] | None = None) -> DataFrame:
     """One stored row per k: computes and writes the k not stored yet, then reads
-    all requested rows back. A k counts as stored once its row is committed."""
-    for k in ks:
-        row_path = f"{store}/k={k}"
-        if storage.committed(spark, row_path):
-            continue
+    all requested rows back. A k counts as stored once its row is committed.
+    ``prepare`` receives the missing k first, so work shared by them (the
+    Lloyd rounds) runs once."""
+    missing = [k for k in ks if not storage.committed(spark, f"{store}/k={k}")]
+    if prepare is not None and missing:
+        prepare(missing)
+    for k in missing:
         row = compute(k)
-        storage.write_committed(spark, row_path, spark.createDataFrame([Row(**row)], schema).coalesce(1))
+        storage.write_committed(spark, f"{store}/k={k}",
+                                spark.createDataFrame([Row(**row)], schema).coalesce(1))
     return spark.read.schema(schema).parquet(*[storage.committed(spark, f"{store}/k={k}") for k in ks])
 
 
@@ -115,21 +119,31 @@ def _sweep_store(spark: SparkSession, job: str, folder: str, *params) -> str:
     return storage.job_folder(spark, job, tables.table_path(folder, "pickup_points"), *params)
 
 
-def _clustering_for(points: DataFrame, seeds: DataFrame, k: int, iterations: int):
-    start = kmeans.seed_centers(seeds, k)
-    centers = kmeans.lloyd(points, start, iterations)
-    assigned = kmeans.assign_clusters(points, centers)
-    return centers, assigned
+class SweepFits:
+    """Final clusterings for several k from the stored seeds, fitted together:
+    every Lloyd round is one pass over the points for all k, and one more pass
+    sizes and costs every final clustering."""
+
+    def __init__(self, points: DataFrame, seeds: DataFrame, iterations: int):
+        self.points = points
+        self.seeds = seeds
+        self.iterations = iterations
+        self.centers: dict[int, list[list[float]]] = {}
+        self.summaries: dict[int, dict[int, tuple[int, float]]] = {}
 
+    def fit(self, ks: list[int]) -> None:
+        starts = {k: kmeans.seed_centers(self.seeds, k) for k in ks}
+        centers = kmeans.lloyd_many(self.points, starts, self.iterations)
+        self.centers.update(centers)
+        self.summaries.update(kmeans.assignment_summaries(self.points, centers))
 
-def _fitted_clustering(points: DataFrame, seeds: DataFrame, k: int, iterations: int):
-    """The final clustering for k, its profile and its cost. The pass that sizes
-    the final clusters also sums their costs, so no separate pass is needed."""
-    centers, assigned = _clustering_for(points, seeds, k, iterations)
-    summary = kmeans.assignment_summary(points, centers)
-    profile = Profile({c: n for c, (n, _) in summary.items()}, 2 if summary else None)
-    cost = sum(c for _, c in summary.values()) if summary else None
-    return assigned.select("point_id", "features", "cluster"), profile, cost
+    def clustering(self, k: int):
+        """(clustering, profile, cost) of the final clustering for k."""
+        summary = self.summaries[k]
+        profile = Profile({c: n for c, (n, _) in summary.items()}, 2 if summary else None)
+        cost = sum(c for _, c in summary.values()) if summary else None
+        assigned = kmeans.assign_clusters(self.points, self.centers[k])
+        return assigned.select("point_id", "features", "cluster"), profile, cost
 
 
 def _with_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,16 +162,18 @@ def silhouette_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_KST
     points = _with_points(spark, folder)
     seeds = _seeds(spark, folder)
 
+    fits = SweepFits(points, seeds, iterations)
+
     def compute(k: int) -> dict:
         t = _t_for(m, k)
-        clustering, profile, _ = _fitted_clustering(points, seeds, k, iterations)
+        clustering, profile, _ = fits.clustering(k)
         score = silhouette.evaluate_draws(clustering, [(t, seed)], profile=profile).first()
         return {"k": k, "t": t, "silhouette": score["approx_silhouette"],
                 "n_points": int(score["n_points"])}
 
     try:
         return stored_sweep(spark, store, ks, "k INT, t INT, silhouette DOUBLE, n_points BIGINT",
-                            compute)
+                            compute, fits.fit)
     finally:
         points.unpersist()
 
@@ -180,15 +196,18 @@ def exact_silhouette_sweep(spark: SparkSession, folder: str, kstart: int = DEFAU
     points = _with_points(spark, folder)
     seeds = _seeds(spark, folder)
 
+    fits = SweepFits(points, seeds, iterations)
+
     def compute(k: int) -> dict:
-        clustering, profile, _ = _fitted_clustering(points, seeds, k, iterations)
+        clustering, profile, _ = fits.clustering(k)
         score = silhouette.exact_silhouette(clustering, profile=profile).first()
         return {"k": k, "silhouette": score["silhouette"], "n_points": int(score["n_points"]),
                 "n_clusters": profile.n_clusters}
 
     try:
         return stored_sweep(spark, store, ks,
-                            "k INT, silhouette DOUBLE, n_points BIGINT, n_clusters INT", compute)
+                            "k INT, silhouette DOUBLE, n_points BIGINT, n_clusters INT", compute,
+                            fits.fit)
     finally:
         points.unpersist()
 
@@ -201,12 +220,14 @@ def cost_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_KSTART, h
     points = _with_points(spark, folder)
     seeds = _seeds(spark, folder)
 
+    fits = SweepFits(points, seeds, iterations)
+
     def compute(k: int) -> dict:
-        _, profile, cost = _fitted_clustering(points, seeds, k, iterations)
+        _, profile, cost = fits.clustering(k)
         return {"k": k, "cost": cost, "n_points": profile.n_points}
 
     try:
-        rows = stored_sweep(spark, store, ks, "k INT, cost DOUBLE, n_points BIGINT", compute)
+        rows = stored_sweep(spark, store, ks, "k INT, cost DOUBLE, n_points BIGINT", compute, fits.fit)
     finally:
         points.unpersist()
     previous = F.lag("cost").over(Window.orderBy("k"))
@@ -225,16 +246,19 @@ def cluster_count_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_
     points = _with_points(spark, folder)
     seeds = _seeds(spark, folder)
 
+    fits = SweepFits(points, seeds, iterations)
+
     def compute(k: int) -> dict:
         t = _t_for(m, k)
-        clustering, profile, cost = _fitted_clustering(points, seeds, k, iterations)
+        clustering, profile, cost = fits.clustering(k)
         score = silhouette.evaluate_draws(clustering, [(t, seed)], profile=profile).first()
         return {"k": k, "t": t, "silhouette": score["approx_silhouette"], "cost": cost,
                 "n_clusters": profile.n_clusters}
 
     try:
         rows = stored_sweep(spark, store, ks,
-                            "k INT, t INT, silhouette DOUBLE, cost DOUBLE, n_clusters INT", compute)
+                            "k INT, t INT, silhouette DOUBLE, cost DOUBLE, n_clusters INT", compute,
+                            fits.fit)
     finally:
         points.unpersist()
     return mark_best(rows)
