@@ -52,9 +52,14 @@ def top_products(spark: SparkSession, folder: str, t: int = 10) -> DataFrame:
 
 
 def top_products_with_ties(spark: SparkSession, folder: str, t: int = 10) -> DataFrame:
-    """The t best products and every product tied with the t-th."""
+    """The t best products and every product tied with the t-th.
+
+    The per-product scores are read three times (threshold, products above it,
+    products at it), so they are written once as a table in the shared
+    checkpoint folder: one row per product, and the normalization runs once.
+    """
     scores = ops.max_normalized_rating(ops.normalize_ratings(_valid(spark, folder)))
-    return ops.top_products_with_ties(scores, t)
+    return ops.top_products_with_ties(storage.materialize(spark, scores, "product_scores"), t)
 
 
 def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,6 +85,15 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as a table in a new folder under the checkpoint folder
+    and read it back: later passes read the table instead of recomputing
+    ``df``, and the plan's lineage ends there."""
+    path = fresh_folder(spark, job)
+    write_table(df, path)
+    return spark.read.parquet(path)
+
+
 DONE_PREFIX = "_DONE-"
 
 
