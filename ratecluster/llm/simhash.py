@@ -156,12 +156,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) ->
     """
     spark = docs.sparkSession
     marked = materialize(spark, fingerprints(docs, shingle), "fingerprints")
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first"))
+    distinct = materialize(spark, marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     links = materialize(spark, linked_fingerprints(distinct, max_distance), "fingerprint-links")
     roots = components(links).withColumnsRenamed({"node": "bits"})
     named = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     names = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = named.join(names, "root").select("bits", "component_id")
+    # A written table leaves Spark free to split the rows of a very common fingerprint in the last join.
+    groups = materialize(spark, named.join(names, "root").select("bits", "component_id"), "fingerprint-groups")
     return marked.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
