@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecluster.llm.text import window_hashes
+from ratecluster.llm.text import window_hashes, word_array
 from ratecluster.storage import materialize
 
 PHRASE = 8
@@ -146,16 +146,21 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         docs["doc_id"].cast("long").alias("doc_id"), F.md5(text).alias("digest"), F.xxhash64(text).alias("owner"), text.cast("binary").alias("text")
     )
     phrases = materialize(spark, _phrases_of_texts(texts, window), "phrases")
+    # Written tables, unlike aggregates, leave Spark free to split the rows of a very common key in the joins below.
     recurring = phrases.groupBy("phrase").agg(F.min("owner").alias("a"), F.max("owner").alias("b")).where("a != b")
-    of_texts = phrases.join(recurring.select("phrase"), "phrase").groupBy("owner").agg(F.collect_set("phrase").alias("phrases"))
+    recurring = materialize(spark, recurring.select("phrase"), "recurring-phrases")
+    of_texts = phrases.join(recurring, "phrase").groupBy("owner").agg(F.collect_set("phrase").alias("phrases"))
 
-    firsts = texts.groupBy("digest", "owner").agg(F.min("doc_id").alias("doc_id"))
+    n_words = F.size(word_array(F.decode("text", "UTF-8"))).cast("long")
+    marked = materialize(spark, texts.select("doc_id", "digest", "owner", n_words.alias("n_removed")), "text-digests")
+    firsts = materialize(spark, marked.groupBy("digest", "owner").agg(F.min("doc_id").alias("doc_id")), "distinct-texts")
     sought = firsts.join(of_texts, "owner").select("doc_id", "digest", "phrases")
     candidates = materialize(
         spark, texts.select("doc_id", "digest", "text").join(sought, ["doc_id", "digest"]), "texts-with-recurring-phrases"
     )
     windows = materialize(spark, _shared_windows(candidates, window), "shared-windows")
     earliest = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    earliest = materialize(spark, earliest.select("window", "first"), "earliest-windows")
     covered = (
         windows.join(earliest, "window")
         .where("first < doc_id")
@@ -164,9 +169,8 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     )
     parts = _cut_texts(candidates.select("doc_id", "digest", "text").join(covered, ["doc_id", "digest"]), window)
 
-    n_words = F.size(F.array_remove(F.split(F.decode("text", "UTF-8"), r"[\x20\x09-\x0D]+"), "")).cast("long")
     copies = (
-        texts.select("doc_id", "digest", n_words.alias("n_removed"))
+        marked.drop("owner")
         .join(firsts.select("digest", F.col("doc_id").alias("first")), "digest")
         .where((F.col("first") < F.col("doc_id")) & (F.col("n_removed") >= window))
         .select(F.lit("").alias("text"), "n_removed", "doc_id", "digest")
