@@ -7,14 +7,15 @@ result for a text is put together from those of its words.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache, reduce
 from operator import add
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
 
-MOST_WORDS = 500_000
+MOST_WORDS = 1_000_000
+MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def load(path: str) -> str:
@@ -41,8 +42,14 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(token.content.encode()) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(special) or rb"(?!)")
         self.pieces: dict[str, object] = {}
+        #: Whether letters are lower-cased and set apart from the marks after them.
+        self.plain = self.ids("Ab.,") == self.ids("ab") + self.ids(".,")
+
+    def ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def value(self, ids: list[int]) -> object:
         raise NotImplementedError
@@ -51,8 +58,13 @@ class WordTokens(dict):
         if len(self) >= MOST_WORDS:
             self.clear()
             self.pieces.clear()
-        if any(token in word for token in self.special):
-            found = self.value(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        if self.special.search(word):
+            found = self.value(self.ids(word.decode()))
+        elif self.plain and word.isalpha():  # only ASCII letters
+            found = self.piece(word.lower().decode())
+        elif self.plain and self.ends_in_marks(word):
+            letters = word.rstrip(MARKS)
+            found = self[letters] + self[word[len(letters) :]]
         else:
             normal = self.tokenizer.normalizer.normalize_str(word.decode())
             parts = [self.piece(piece) for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
@@ -60,6 +72,13 @@ class WordTokens(dict):
         self[word] = found
         return found
 
+    def ends_in_marks(self, word: bytes) -> bool:
+        """Whether the word is letters, also after normalizing, and then marks."""
+        letters = word.rstrip(MARKS)
+        if len(letters) in (0, len(word)):
+            return False
+        return letters.isalpha() or self.tokenizer.normalizer.normalize_str(letters.decode()).isalpha()
+
     def piece(self, piece: str) -> object:
         if piece not in self.pieces:
             self.pieces[piece] = self.value([token.id for token in self.tokenizer.model.tokenize(piece)])
@@ -77,7 +96,7 @@ class WordIds(WordTokens):
     """By word, its ids as little-endian unsigned 32-bit numbers."""
 
     def value(self, ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+        return b"".join([number.to_bytes(4, "little") for number in ids])
 
 
 @lru_cache(maxsize=1)
