@@ -82,6 +82,8 @@ class FittedCenters:
 def centers_frame(points: DataFrame, centers: Centers) -> DataFrame:
     """cluster, center and the size of the final assignment (0 for an empty center)."""
     spark = points.sparkSession
+    if not centers:
+        return spark.createDataFrame([], "cluster INT, center ARRAY<DOUBLE>, size BIGINT")
     listed = spark.range(1).select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("cluster"),
                  F.array(*[F.lit(float(x)) for x in c]).alias("center"))
@@ -95,10 +97,9 @@ def centers_frame(points: DataFrame, centers: Centers) -> DataFrame:
     )
 
 
-def persist_for_iterations(points: DataFrame) -> DataFrame:
-    """Persist points that every Lloyd round reads (spread over all cores first
-    when the input has fewer partitions than cores)."""
-    return storage.persist_spread(points)
+def persist_for_iterations(points: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Persist points that every Lloyd round reads, spread over ``partitions``."""
+    return storage.persist_spread(points, partitions)
 
 
 def fit_from_centers(points: DataFrame, centers: Sequence[Sequence[float]], iterations: int) -> FittedCenters:
@@ -133,10 +134,13 @@ def first_point_centers(points: DataFrame, k: int, id_col: str = "point_id") ->
 
 def fit_kmeans_parallel(points: DataFrame, k: int, max_iter: int = 10, seed: int = 42) -> Centers:
     """MLlib k-means with randomized k-means-parallel starts, at most max_iter
-    Lloyd rounds. k = 1 returns the mean of all points."""
+    Lloyd rounds. k = 1 returns the mean of all points; no points, no centers."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    dim = len(points.select("features").first()["features"])
+    first = points.select("features").first()
+    if first is None:
+        return []
+    dim = len(first["features"])
     if k == 1:
         means = _means(points.withColumn("cluster", F.lit(0)), dim)
         return [means[0][1]] if means else []

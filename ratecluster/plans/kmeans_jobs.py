@@ -116,7 +116,9 @@ def stored_sweep(spark: SparkSession, store: str, ks: list[int], schema: str,
 
 
 def _sweep_store(spark: SparkSession, job: str, folder: str, *params) -> str:
-    return storage.job_folder(spark, job, tables.table_path(folder, "pickup_points"), *params)
+    """The folder of a sweep's finished k, which other input files or parameters change."""
+    inputs = [tables.table_path(folder, name) for name in ("pickup_points", "center_seeds")]
+    return storage.job_folder(spark, job, [(path, storage.table_signature(spark, path)) for path in inputs], *params)
 
 
 class SweepFits:
@@ -158,7 +160,7 @@ def silhouette_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_KST
     ks = _ks(kstart, h)
     for k in ks:
         _t_for(m, k)
-    store = store or _sweep_store(spark, "silhouette_sweep", folder, kstart, h, iterations, m, seed)
+    store = store or _sweep_store(spark, "silhouette_sweep", folder, iterations, m, seed)
     points = _with_points(spark, folder)
     seeds = _seeds(spark, folder)
 
@@ -192,7 +194,7 @@ def exact_silhouette_sweep(spark: SparkSession, folder: str, kstart: int = DEFAU
                            store: str | None = None) -> DataFrame:
     """Per k: Lloyd from the stored seeds, then the exact silhouette."""
     ks = _ks(kstart, h)
-    store = store or _sweep_store(spark, "exact_silhouette_sweep", folder, kstart, h, iterations)
+    store = store or _sweep_store(spark, "exact_silhouette_sweep", folder, iterations)
     points = _with_points(spark, folder)
     seeds = _seeds(spark, folder)
 
@@ -216,7 +218,7 @@ def cost_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_KSTART, h
                iterations: int = DEFAULT_ITER, store: str | None = None) -> DataFrame:
     """Per k: the k-means cost from the stored seeds and its drop from the previous k."""
     ks = _ks(kstart, h)
-    store = store or _sweep_store(spark, "cost_sweep", folder, kstart, h, iterations)
+    store = store or _sweep_store(spark, "cost_sweep", folder, iterations)
     points = _with_points(spark, folder)
     seeds = _seeds(spark, folder)
 
@@ -231,7 +233,7 @@ def cost_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_KSTART, h
     finally:
         points.unpersist()
     previous = F.lag("cost").over(Window.orderBy("k"))
-    return rows.select("k", "cost", "n_points", (F.lit(1.0) - F.col("cost") / previous).alias("drop"))
+    return rows.select("k", "cost", "n_points", (F.lit(1.0) - F.try_divide(F.col("cost"), previous)).alias("drop"))
 
 
 def cluster_count_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_KSTART,
@@ -242,7 +244,7 @@ def cluster_count_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_
     ks = _ks(kstart, h)
     for k in ks:
         _t_for(m, k)
-    store = store or _sweep_store(spark, "cluster_count_sweep", folder, kstart, h, iterations, m, seed)
+    store = store or _sweep_store(spark, "cluster_count_sweep", folder, iterations, m, seed)
     points = _with_points(spark, folder)
     seeds = _seeds(spark, folder)
 

@@ -33,10 +33,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, *key_parts: object) -> str:
-    """A folder for one job's state; the same key parts give the same folder,
-    so a rerun of the same job on the same input resumes where it stopped."""
+    """A folder for one job's state; the same key parts give the same folder, also
+    in a later session, so a rerun on the same input resumes where it stopped.
+
+    Spark puts every session's checkpoints into a subfolder of its own, so this is
+    under the configured folder itself."""
     digest = hashlib.sha1(repr(key_parts).encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_dir(spark)}/ratecluster/{job}/{digest}"
+    base = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    return f"{(base or checkpoint_dir(spark)).rstrip('/')}/ratecluster/{job}/{digest}"
 
 
 def fresh_folder(spark: SparkSession, job: str) -> str:
@@ -55,6 +59,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_signature(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and change time of every file of a table: another list means other data."""
+    fs, hpath = _fs_path(spark, path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((str(status.getPath().getName()), int(status.getLen()), int(status.getModificationTime())))
+    return sorted(found)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is missing)."""
     fs, hpath = _fs_path(spark, path)
@@ -69,15 +83,12 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-def persist_spread(df: DataFrame) -> DataFrame:
-    """Persist a DataFrame that several passes will read. An input with fewer
-    partitions than the session has cores (one small file, a gzipped text
-    file) is spread out once first, so every pass uses all cores; a large
-    input keeps its partitioning and is not shuffled."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        df = df.repartition(parallelism)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def persist_spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a DataFrame that several passes will read over ``partitions``
+    (default: the session's ``spark.sql.shuffle.partitions``) and persist it.
+    The number of cores plays no part, so randomized fits don't depend on it."""
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def write_table(df: DataFrame, path: str) -> None:
