@@ -224,14 +224,13 @@ def collapse_repeats(reviews: DataFrame) -> DataFrame:
 def latest_reviews(valid: DataFrame) -> DataFrame:
     """Per (product, user): the newest review (NULL ts oldest, ties to the higher
     rating) and the number of valid reviews of the pair."""
-    newest = F.max(F.struct(F.col("ts"), F.col("rating")))
-    return valid.groupBy("product_id", "user_id").agg(
-        newest.alias("_newest"), F.count(F.lit(1)).alias("n_versions")
-    ).select(
-        "product_id", "user_id",
-        F.col("_newest.rating").alias("rating"),
-        F.col("_newest.ts").alias("ts"),
-        "n_versions",
+    # Two hash aggregates on one shuffle; the maximum of a struct would make Spark sort all reviews.
+    by_time = valid.repartition("product_id", "user_id").groupBy("product_id", "user_id", "ts").agg(
+        F.max("rating").alias("rating"), F.count(F.lit(1)).alias("n")
+    )
+    age = F.coalesce(F.col("ts"), F.lit(-(2**63)))
+    return by_time.groupBy("product_id", "user_id").agg(
+        F.max_by("rating", age).alias("rating"), F.max("ts").alias("ts"), F.sum("n").alias("n_versions")
     )
 
 

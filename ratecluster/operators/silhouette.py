@@ -193,6 +193,9 @@ def cluster_distance_sums(cl: DataFrame, t: int, seed: int = 42, id_col: str = "
     sampling.check_t(t)
     profile = clustering_profile(cl)
     stats = sampled_stats(cl, [(t, seed)], profile, id_col)[0]
+    if not stats:
+        nothing = "CAST(NULL AS INT) AS target_cluster", "CAST(NULL AS DOUBLE) AS dist_sum", "CAST(NULL AS BIGINT) AS n_sampled"
+        return cl.where("false").select(id_col, "cluster", *[F.expr(column) for column in nothing])
     rows = ", ".join(
         f"named_struct('target_cluster', {st.cluster}, 'dist_sum', {distance_sum('features', st)}, "
         f"'n_sampled', CAST({st.n} AS BIGINT))"
@@ -302,12 +305,10 @@ def cluster_summary(cl: DataFrame) -> DataFrame:
         dist_cases.append(f"WHEN cluster = {st.cluster} THEN {distance_sum('features', point)}")
     centroid = F.expr("CASE " + " ".join(centroid_cases) + " END")
     sq = F.expr("CASE " + " ".join(dist_cases) + " END")
-    return cl.select("cluster", centroid.alias("_c"), sq.alias("_d")).groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("size"),
-        F.first("_c").alias("centroid"),
-        F.sum("_d").alias("sse"),
-        F.max("_d").alias("max_sq_dist"),
-    )
+    # Centroids are attached to the k rows: an array inside the aggregate would make Spark sort all points.
+    return cl.select("cluster", sq.alias("_d")).groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("size"), F.sum("_d").alias("sse"), F.max("_d").alias("max_sq_dist"),
+    ).select("cluster", "size", centroid.alias("centroid"), "sse", "max_sq_dist")
 
 
 def cluster_pair_distances(cl: DataFrame) -> DataFrame:

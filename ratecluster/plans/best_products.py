@@ -1,9 +1,7 @@
 """The whole ratings job: normalize by user means, score products, report the best.
 
-The job returns every intermediate it promises — the review (or line) count,
-each review's normalized rating, each product's score and the top-t list — so
-a caller can persist or inspect any of them. Only the count is computed
-eagerly; the rest are lazy DataFrames sharing one plan.
+Each review's normalized rating and each product's score are written as tables
+under the checkpoint folder, and the top list is taken from the stored scores.
 """
 
 from __future__ import annotations
@@ -27,21 +25,15 @@ class RatingsReport:
     top: DataFrame
     n_lines: int | None = None
     rejected: DataFrame | None = None
-    persisted: DataFrame | None = None
-
-    def release(self) -> None:
-        """Drop the cached parsed reviews once the outputs are no longer needed."""
-        if self.persisted is not None:
-            self.persisted.unpersist()
 
 
 def best_products_from_reviews(reviews: DataFrame, t: int = 10) -> RatingsReport:
     """Run the ratings job on typed reviews (invalid rows are left out)."""
-    valid = ops.valid_reviews(reviews)
-    n_reviews = valid.count()
-    normalized = ops.normalize_ratings(valid)
-    scores = ops.max_normalized_rating(normalized)
-    return RatingsReport(n_reviews, normalized, scores, ops.top_products(scores, t))
+    spark = reviews.sparkSession
+    normalized = ops.normalize_ratings(ops.valid_reviews(reviews))
+    normalized = storage.materialize(spark, normalized, "normalized_ratings")
+    scores = storage.materialize(spark, ops.max_normalized_rating(normalized), "product_scores")
+    return RatingsReport(normalized.count(), normalized, scores, ops.top_products(scores, t))
 
 
 def best_products_from_line_table(lines: DataFrame, t: int = 10) -> RatingsReport:
@@ -49,11 +41,10 @@ def best_products_from_line_table(lines: DataFrame, t: int = 10) -> RatingsRepor
     n_lines = lines.count()
     parsed = line_sources.parse_review_lines(lines)
     # Parsing is the costly per-row step; parse once and reuse the typed rows.
-    accepted = storage.persist_spread(parsed.accepted)
+    accepted = storage.materialize(lines.sparkSession, parsed.accepted, "parsed_reviews")
     report = best_products_from_reviews(accepted, t)
     report.n_lines = n_lines
     report.rejected = parsed.rejected
-    report.persisted = accepted
     return report
 
 
