@@ -16,12 +16,12 @@ def test_read_reviews_from_text(spark):
     folder = tempfile.mkdtemp(prefix="reviews-")
     # Made-up review lines in the headerless text format.
     with open(os.path.join(folder, "part-0.csv"), "w") as out:
-        out.write("B00005N7P0,AH2IFH762VY5U,5.0,1005177600\nProductID,UserID,Rating,Timestamp\n"
-                  "B00005N7P0,A2,3.0\n\n")
+        out.write("B0TESTITEM,AMADEUPUSER01,5.0,1200000000\nProductID,UserID,Rating,Timestamp\n"
+                  "B0TESTITEM,A2,3.0\n\n")
     parsed = L.read_reviews(spark, folder, partitions=2, cache=True)
     rows = sorted(parsed.accepted.collect(), key=lambda r: r["user_id"])
     assert [(r["user_id"], r["rating"], r["ts"]) for r in rows] == [
-        ("A2", 3.0, None), ("AH2IFH762VY5U", 5.0, 1005177600)]
+        ("A2", 3.0, None), ("AMADEUPUSER01", 5.0, 1200000000)]
     assert parsed.rejected.count() == 2
     assert L.count_rows(parsed.accepted).first()["n_rows"] == 2
 
@@ -29,14 +29,14 @@ def test_read_reviews_from_text(spark):
 def test_read_points_and_clustered_points(spark):
     folder = tempfile.mkdtemp(prefix="points-")
     with open(os.path.join(folder, "a.txt"), "w") as out:
-        out.write("1.3 -2.7\n 4 5 \n")
+        out.write("0.5 -8.25\n 4 5 \n")
     assert [r["features"] for r in L.read_points(spark, folder, 2).accepted.orderBy("point_id").collect()] == [
-        [1.3, -2.7], [4.0, 5.0]]
+        [0.5, -8.25], [4.0, 5.0]]
     folder = tempfile.mkdtemp(prefix="clustered-")
     with open(os.path.join(folder, "a.txt"), "w") as out:
-        out.write("1.3,-2.7,3\n")
+        out.write("0.5,-8.25,3\n")
     row = L.read_clustered_points(spark, folder, 2).accepted.first()
-    assert row["features"] == [1.3, -2.7] and row["cluster"] == 3
+    assert row["features"] == [0.5, -8.25] and row["cluster"] == 3
 
 
 def test_sweep_on_any_points(spark, sf0001):
