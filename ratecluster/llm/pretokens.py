@@ -8,8 +8,8 @@ result for a text is put together from those of its words.
 from __future__ import annotations
 
 import re
-from functools import lru_cache, reduce
-from operator import add
+import struct
+from functools import lru_cache
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -42,11 +42,12 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = [re.escape(token.content.encode()) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile(b"|".join(special) or rb"(?!)")
+        special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(map(re.escape, special)) or rb"(?!)")
         self.pieces: dict[str, object] = {}
-        #: Whether letters are lower-cased and set apart from the marks after them.
-        self.plain = self.ids("Ab.,") == self.ids("ab") + self.ids(".,")
+        #: Whether letters are lower-cased and set apart from the marks after them,
+        #: and no special token is made of letters.
+        self.plain = self.ids("Ab.,") == self.ids("ab") + self.ids(".,") and not any(token.isalpha() for token in special)
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -58,26 +59,22 @@ class WordTokens(dict):
         if len(self) >= MOST_WORDS:
             self.clear()
             self.pieces.clear()
-        if self.special.search(word):
-            found = self.value(self.ids(word.decode()))
-        elif self.plain and word.isalpha():  # only ASCII letters
+        if self.plain and word.isalpha():  # only ASCII letters
             found = self.piece(word.lower().decode())
-        elif self.plain and self.ends_in_marks(word):
+        elif self.plain and not self.special.search(word) and self.ends_in_marks(word):
             letters = word.rstrip(MARKS)
             found = self[letters] + self[word[len(letters) :]]
         else:
-            normal = self.tokenizer.normalizer.normalize_str(word.decode())
-            parts = [self.piece(piece) for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-            found = reduce(add, parts, self.value([]))
+            found = self.value(self.ids(word.decode()))
         self[word] = found
         return found
 
     def ends_in_marks(self, word: bytes) -> bool:
-        """Whether the word is letters, also after normalizing, and then marks."""
+        """Whether marks end the word and follow a letter, also after normalizing."""
         letters = word.rstrip(MARKS)
         if len(letters) in (0, len(word)):
             return False
-        return letters.isalpha() or self.tokenizer.normalizer.normalize_str(letters.decode()).isalpha()
+        return letters[-1:].isalpha() or self.tokenizer.normalizer.normalize_str(letters.decode()).isalpha()
 
     def piece(self, piece: str) -> object:
         if piece not in self.pieces:
@@ -96,7 +93,7 @@ class WordIds(WordTokens):
     """By word, its ids as little-endian unsigned 32-bit numbers."""
 
     def value(self, ids: list[int]) -> bytes:
-        return b"".join([number.to_bytes(4, "little") for number in ids])
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
