@@ -1,18 +1,24 @@
 """Squared Euclidean distances and nearest-center search over array columns.
 
-Fixed centers are compiled into one SQL expression of plain arithmetic (exact
-double literals), which Spark keeps inside generated code; building it costs
-one call into the JVM however many centers and coordinates there are.
+Fixed centers travel to the tasks as data, and whole Arrow batches of points are
+compared with them at once. So a plan has the same size for any number of
+centers and coordinates, and rounds with new centers reuse compiled code.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Distances that are held in memory at once.
+MOST_DISTANCES = 1_000_000
+
 
 def double_sql(x: float) -> str:
     """A SQL double literal that parses back to exactly ``x``."""
@@ -22,28 +28,50 @@ def double_sql(x: float) -> str:
     return f"({repr(x).upper()}D)"
 
 
-def sq_dist_sql(features: str, center: Sequence[float]) -> str:
-    """SQL text of the squared distance from ``features`` to a fixed center."""
-    terms = []
-    for i, c in enumerate(center):
-        diff = f"(get({features}, {i}) - {double_sql(c)})"
-        terms.append(f"{diff} * {diff}")
-    return "(" + " + ".join(terms) + ")"
+def coordinates(features: pa.Array, dim: int) -> np.ndarray:
+    """One row of ``dim`` numbers for each array. Null coordinates, null arrays
+    and those of another length become NaN."""
+    fits = pc.fill_null(pc.equal(pc.list_value_length(features), dim), False)
+    rows = np.full((len(features), dim), np.nan)
+    values = features.filter(fits).flatten().to_numpy(zero_copy_only=False)
+    rows[fits.to_numpy(zero_copy_only=False)] = values.reshape(-1, dim) if dim else 0
+    return rows
+
+
+def blocks(rows: np.ndarray, n_centers: int) -> Iterator[slice]:
+    """Slices of the rows whose distances to all centers fit in memory together."""
+    step = max(1, MOST_DISTANCES // max(1, n_centers))
+    return (slice(start, start + step) for start in range(0, len(rows), step))
 
 
-def nearest_center_sql(features: str, centers: Sequence[Sequence[float]]) -> str:
-    """SQL text of struct(sq_distance, cluster) of the nearest center.
+def sq_distances(rows: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distance from every row to every center, summed coordinate by coordinate."""
+    total = np.zeros((len(rows), len(centers)))
+    for values, center_values in zip(rows.T, centers.T):
+        total += (values[:, None] - center_values) ** 2
+    return total
 
-    Struct ordering compares the distance first and the index second, so
-    ``array_min`` settles ties on the lower cluster index.
-    """
-    candidates = [f"named_struct('sq_distance', {sq_dist_sql(features, c)}, 'cluster', {i})"
-                  for i, c in enumerate(centers)]
-    return f"array_min(array({', '.join(candidates)}))"
+
+def nearest(rows: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of every row's nearest center (ties to the lower one) and the squared distance."""
+    index, distance = np.zeros(len(rows), np.int32), np.zeros(len(rows))
+    for block in blocks(rows, len(centers)):
+        found = sq_distances(rows[block], centers)
+        index[block] = found.argmin(axis=1)
+        distance[block] = found.min(axis=1)
+    return index, distance
 
 
 def nearest_center(features: str, centers: Sequence[Sequence[float]]) -> Column:
-    return F.expr(nearest_center_sql(features, centers))
+    """``struct(cluster, sq_distance)`` of the nearest center."""
+    table = np.array(centers, float)
+
+    @F.arrow_udf("cluster int, sq_distance double")
+    def find(batch: pa.Array) -> pa.Array:
+        index, distance = nearest(coordinates(batch, table.shape[1]), table)
+        return pa.StructArray.from_arrays([pa.array(index), pa.array(distance)], names=["cluster", "sq_distance"])
+
+    return find(F.col(features))
 
 
 def is_finite_point(features: Column, dim: int) -> Column:

@@ -1,10 +1,10 @@
 """Lloyd's k-means and nearest-center assignment.
 
 Centers are few (k rows of d numbers), so each Lloyd round works like MLlib's:
-the current centers are compiled into the assignment expression, one pass over
-the (persisted) points assigns and partially aggregates per cluster, and the k
-new means come back to the driver for the next round. The plan never grows
-with the number of rounds, and the points are never shuffled.
+the current centers go to the tasks as data, one pass over the (persisted) points
+assigns them and sums up each cluster within its task, and the k new means come
+back to the driver for the next round. The plan never grows with the number of
+rounds, centers or coordinates, and the points are never shuffled.
 
 Randomized k-means-parallel starts come from ``pyspark.ml.clustering.KMeans``;
 fixed starts (stored seeds, or the points with the lowest ids) use the plain
@@ -13,14 +13,16 @@ Lloyd loop here so that every round is exactly the documented update.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecluster import storage
-from ratecluster.functions.vectors import is_finite_point, nearest_center, nearest_center_sql
+from ratecluster.functions.vectors import coordinates, is_finite_point, nearest, nearest_center
 
 Centers = list[list[float]]
 
@@ -43,34 +45,47 @@ def assign_clusters(points: DataFrame, centers: Sequence[Sequence[float]]) -> Da
     )
 
 
-def _means(assigned: DataFrame, dim: int) -> dict[int, tuple[int, list[float]]]:
-    rows = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(F.get(F.col("features"), i)).alias(f"m{i}") for i in range(dim)],
-    ).collect()
-    return {int(r["cluster"]): (int(r["n"]), [float(r[f"m{i}"]) for i in range(dim)]) for r in rows}
+def cluster_sums(points: DataFrame, centers_by_k: dict[int, Centers]) -> dict[tuple[int, int], list[float]]:
+    """Number of points, cost and summed coordinates of every non-empty cluster,
+    by (k, center index), from one pass over the points for all k.
+
+    Each task sends one number per k, cluster and sum, whatever its number of
+    points, and Spark adds these up."""
+    tables = {k: np.array(centers, float) for k, centers in centers_by_k.items() if len(centers)}
+    if not tables:
+        return {}
+    dim = next(iter(tables.values())).shape[1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {k: np.zeros((len(table), dim + 2)) for k, table in tables.items()}
+        for batch in batches:
+            rows = coordinates(batch.column(0), dim)
+            for k, table in tables.items():
+                index, distance = nearest(rows, table)
+                for place, values in enumerate((np.ones(len(rows)), distance, *rows.T)):
+                    sums[k][:, place] += np.bincount(index, values, len(table))
+        for k, found in sums.items():
+            cluster, place = np.indices(found.shape, np.int32).reshape(2, -1)
+            kept = np.repeat(found[:, 0] > 0, dim + 2)
+            columns = [np.full(kept.sum(), k, np.int32), cluster[kept], place[kept], found.ravel()[kept]]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["k", "cluster", "place", "value"])
+
+    partial = points.select("features").mapInArrow(run, "k int, cluster int, place int, value double")
+    out: dict[tuple[int, int], list[float]] = {}
+    for row in partial.groupBy("k", "cluster", "place").agg(F.sum("value").alias("value")).collect():
+        out.setdefault((row["k"], row["cluster"]), [0.0] * (dim + 2))[row["place"]] = row["value"]
+    return out
 
 
 def lloyd(points: DataFrame, centers: Sequence[Sequence[float]], iterations: int) -> Centers:
     """``iterations`` Lloyd updates from the given centers; a center without
     points keeps its place. ``points`` should be persisted by the caller."""
-    if iterations < 0:
-        raise ValueError("iter must be at least 0")
-    current = [list(map(float, c)) for c in centers]
-    dim = len(current[0]) if current else 0
-    for _ in range(iterations):
-        means = _means(assign_clusters(points, current), dim)
-        current = [means[i][1] if i in means else c for i, c in enumerate(current)]
-    return current
+    return lloyd_many(points, {len(centers): centers}, iterations)[len(centers)]
 
 
 def assignment_summary(points: DataFrame, centers: Centers) -> dict[int, tuple[int, float]]:
-    """Per non-empty center index: (points assigned, sum of squared distances),
-    from one pass with a per-cluster partial aggregate (k rows come back)."""
-    rows = assign_clusters(points, centers).groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("sq_distance").alias("cost")
-    ).collect()
-    return {int(r["cluster"]): (int(r["n"]), float(r["cost"])) for r in rows}
+    """Per non-empty center index: (points assigned, sum of squared distances)."""
+    return assignment_summaries(points, {len(centers): centers})[len(centers)]
 
 
 @dataclass
@@ -84,11 +99,8 @@ def centers_frame(points: DataFrame, centers: Centers) -> DataFrame:
     spark = points.sparkSession
     if not centers:
         return spark.createDataFrame([], "cluster INT, center ARRAY<DOUBLE>, size BIGINT")
-    listed = spark.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("cluster"),
-                 F.array(*[F.lit(float(x)) for x in c]).alias("center"))
-        for i, c in enumerate(centers)
-    ])))
+    listed = spark.createDataFrame(
+        [(i, [float(x) for x in c]) for i, c in enumerate(centers)], "cluster INT, center ARRAY<DOUBLE>")
     sizes = assign_clusters(points, centers).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size")
     )
@@ -142,8 +154,7 @@ def fit_kmeans_parallel(points: DataFrame, k: int, max_iter: int = 10, seed: int
         return []
     dim = len(first["features"])
     if k == 1:
-        means = _means(points.withColumn("cluster", F.lit(0)), dim)
-        return [means[0][1]] if means else []
+        return lloyd(points, [[0.0] * dim], 1)
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
@@ -180,40 +191,6 @@ def fit_kmeans(points: DataFrame, k: int, max_iter: int = 10, seed: int = 42,
     return FittedCenters(centers, centers_frame(points, centers))
 
 
-def _summaries_for_many(points: DataFrame, centers_by_k: dict[int, Centers],
-                        with_cost: bool) -> dict[tuple[int, int], dict[str, float]]:
-    """One pass over the points: every point is labelled for every k in one
-    projection, then a single keyless aggregation sums counts, coordinates and
-    (optionally) squared distances per (k, cluster). The result has one value
-    per k, cluster and statistic, so only those numbers leave the executors."""
-    dim = len(next(iter(centers_by_k.values()))[0])
-    labels = [F.expr(nearest_center_sql("features", cs)).alias(f"_n{k}")
-              for k, cs in sorted(centers_by_k.items())]
-    labelled = points.select(*[F.get(F.col("features"), i).alias(f"_x{i}") for i in range(dim)], *labels)
-    aggs, keys = [], []
-    for k, cs in sorted(centers_by_k.items()):
-        label = F.col(f"_n{k}.cluster")
-        for j in range(len(cs)):
-            mine = label == j
-            keys.append((k, j))
-            tag = f"{k}_{j}"
-            aggs.append(F.count(F.when(mine, F.lit(1))).alias(f"n_{tag}"))
-            aggs += [F.sum(F.when(mine, F.col(f"_x{i}"))).alias(f"s{i}_{tag}") for i in range(dim)]
-            if with_cost:
-                aggs.append(F.sum(F.when(mine, F.col(f"_n{k}.sq_distance"))).alias(f"c_{tag}"))
-    row = labelled.agg(*aggs).first()
-    out = {}
-    for k, j in keys:
-        tag = f"{k}_{j}"
-        n = int(row[f"n_{tag}"])
-        if n:
-            stats = {"n": n, **{f"s{i}": float(row[f"s{i}_{tag}"]) for i in range(dim)}}
-            if with_cost:
-                stats["cost"] = float(row[f"c_{tag}"])
-            out[(k, j)] = stats
-    return out
-
-
 def lloyd_many(points: DataFrame, starts: dict[int, Sequence[Sequence[float]]],
                iterations: int) -> dict[int, Centers]:
     """Lloyd's rounds for several k at once: each round is one pass over the
@@ -223,14 +200,10 @@ def lloyd_many(points: DataFrame, starts: dict[int, Sequence[Sequence[float]]],
     if iterations < 0:
         raise ValueError("iter must be at least 0")
     current = {k: [list(map(float, c)) for c in cs] for k, cs in starts.items()}
-    if not current:
-        return current
-    dim = len(next(iter(current.values()))[0])
     for _ in range(iterations):
-        sums = _summaries_for_many(points, current, with_cost=False)
+        sums = cluster_sums(points, current)
         current = {
-            k: [[sums[(k, j)][f"s{i}"] / sums[(k, j)]["n"] for i in range(dim)] if (k, j) in sums else c
-                for j, c in enumerate(cs)]
+            k: [[x / sums[k, j][0] for x in sums[k, j][2:]] if (k, j) in sums else c for j, c in enumerate(cs)]
             for k, cs in current.items()
         }
     return current
@@ -239,8 +212,6 @@ def lloyd_many(points: DataFrame, starts: dict[int, Sequence[Sequence[float]]],
 def assignment_summaries(points: DataFrame, centers_by_k: dict[int, Centers]) -> dict[int, dict[int, tuple[int, float]]]:
     """Per k and non-empty center: (points assigned, sum of squared distances), one pass."""
     out: dict[int, dict[int, tuple[int, float]]] = {k: {} for k in centers_by_k}
-    if not centers_by_k:
-        return out
-    for (k, j), stats in _summaries_for_many(points, centers_by_k, with_cost=True).items():
-        out[k][j] = (int(stats["n"]), stats["cost"])
+    for (k, j), (n, cost, *_) in cluster_sums(points, centers_by_k).items():
+        out[k][j] = (int(n), cost)
     return out

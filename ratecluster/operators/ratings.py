@@ -14,7 +14,8 @@ more than ``1 / max_hot_users`` of all valid reviews, number at most
 ``max_hot_users`` by construction, so their statistics are broadcast and their
 reviews never move. The rest go through an ordinary shuffle join in which the
 hot users' rows carry a NULL key and a salt, so they spread over every
-partition instead of landing on one.
+partition instead of landing on one. The statistics are written once as a table,
+since the total, the hot users and the others are all read from them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratecluster.storage import materialize
+
 REVIEW_COLUMNS = ["product_id", "user_id", "rating", "ts"]
 
 # Hot users are those holding more than 1/MAX_HOT_USERS of all valid reviews,
@@ -65,12 +68,12 @@ def attach_user_stats(valid: DataFrame, stats: DataFrame | None = None,
                       salt_buckets: int | None = None) -> DataFrame:
     """Every valid review with its user's rating_sum, n_ratings and avg_rating.
 
-    ``valid`` must hold validated reviews with a ``user_id`` column; all of its
-    columns are kept and the row count is unchanged. ``stats`` defaults to
-    :func:`user_rating_stats` of ``valid``.
+    ``valid`` must hold validated reviews; all of its columns are kept and the
+    row count is unchanged. ``stats`` defaults to :func:`user_rating_stats` of
+    ``valid``, written to the checkpoint folder.
     """
     if stats is None:
-        stats = user_rating_stats(valid)
+        stats = materialize(valid.sparkSession, user_rating_stats(valid), "user-rating-stats")
     stats = stats.select("user_id", "rating_sum", "n_ratings")
     if salt_buckets is None:
         salt_buckets = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -95,7 +98,7 @@ def attach_user_stats(valid: DataFrame, stats: DataFrame | None = None,
     # At most max_hot_users rows: each hot user has more than total/max_hot_users.
     with_hot = valid.join(F.broadcast(hot), F.col("user_id") == F.col("_hot_user"), "left")
     hot_row = F.col("_hot_n").isNotNull()
-    row_hash = F.xxhash64(*[F.col(c) for c in valid.columns])
+    row_hash = F.xxhash64("product_id", "rating")
     key = F.when(
         hot_row,
         F.struct(F.lit(None).cast("string").alias("user"),

@@ -18,9 +18,9 @@ The sum over S_j never runs pairwise. Because the distance is squared,
 with n_j, mean_j and SSE_j the count, mean and sum of squared deviations of
 S_j. A job therefore makes one aggregation pass for the per-cluster summary
 (k rows of d + 3 numbers, brought to the driver like k-means centers), and one
-narrow scoring pass in which the summary is compiled into plain arithmetic, so
-the scoring stays inside whole-stage code generation: O(n k d) work, no join,
-no shuffle of the points, for any sample size. Means of identical values are
+narrow scoring pass that compares Arrow batches of points with the summary:
+O(n k d) work, no join, no shuffle of the points, for any sample size, and a plan
+of the same size for any number of clusters and coordinates. Means of identical values are
 taken as that value exactly, so a cluster of equal points gives a = 0 and the
 a = b = 0 rule applies.
 
@@ -33,10 +33,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecluster.functions.vectors import double_sql, sq_dist_sql
+from ratecluster.functions.vectors import blocks, coordinates, sq_distances
 from ratecluster.operators import sampling
 from ratecluster.operators.sampling import Profile, clustering_profile, with_draw_flags
 
@@ -116,65 +118,60 @@ def exact_stats(cl: DataFrame) -> list[ClusterStats]:
 
 # -------------------------------------------------------------- scoring
 
-def distance_sum(features: str, s: ClusterStats) -> str:
-    """SQL text of D_j(p) = n |p - mean|^2 + SSE (0 when n = 0)."""
-    if s.n == 0 or s.mean is None:
-        return "(0.0D)"
-    return f"({double_sql(s.n)} * {sq_dist_sql(features, s.mean)} + {double_sql(s.sse)})"
-
-
-def silhouette_value(a: str, b: str, singleton: str | None = None) -> str:
-    """SQL text: (b - a) / max(a, b); 0 when a = b = 0 (or for a singleton); NULL without b."""
-    value = (f"CASE WHEN {b} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {a} = 0 AND {b} = 0 THEN 0.0D "
-             f"ELSE ({b} - {a}) / greatest({a}, {b}) END")
-    if singleton is not None:
-        value = f"CASE WHEN {b} IS NOT NULL AND {singleton} THEN 0.0D ELSE {value} END"
-    return value
-
-
-def a_and_b(dists: list[str], stats: list[ClusterStats], cluster: str = "cluster",
-            include_self: bool = True) -> tuple[str, str, str]:
-    """SQL text of a, b and the singleton flag from the per-cluster distance sums."""
-    if not stats:
-        return "CAST(NULL AS DOUBLE)", "CAST(NULL AS DOUBLE)", "false"
-    own, single, others = [], [], []
-    for d, st in zip(dists, stats):
-        if include_self:
-            mine = f"{d} / {double_sql(st.div)}"
-        else:
-            mine = f"{d} / {double_sql(st.size - 1)}" if st.size > 1 else "0.0D"
-        own.append(f"WHEN {cluster} = {st.cluster} THEN {mine}")
-        single.append(f"WHEN {cluster} = {st.cluster} THEN {'true' if st.size <= 1 else 'false'}")
-        others.append(f"CASE WHEN {cluster} <> {st.cluster} THEN {d} / {double_sql(st.div)} END")
-    a = "CASE " + " ".join(own) + " END"
-    b = others[0] if len(others) == 1 else "least(" + ", ".join(others) + ")"
-    return a, b, "CASE " + " ".join(single) + " END"
+class Summary:
+    """The summaries of all clusters, in cluster order, as arrays."""
+
+    def __init__(self, stats: Sequence[ClusterStats], include_self: bool = True):
+        self.dim = max((len(st.mean) for st in stats if st.mean is not None), default=0)
+        self.clusters = np.array([st.cluster for st in stats], np.int64)
+        self.n = np.array([st.n if st.mean is not None else 0 for st in stats], float)
+        self.means = np.array([st.mean or [0.0] * self.dim for st in stats], float).reshape(len(stats), self.dim)
+        self.sse = np.array([st.sse for st in stats], float)
+        self.div = np.array([st.div for st in stats], float)
+        self.alone = np.array([st.size <= 1 and not include_self for st in stats], bool)
+        own = self.div if include_self else np.array([st.size - 1 for st in stats], float)
+        self.own_div = np.where(self.alone, 1.0, own)
+
+    def distance_sums(self, rows: np.ndarray) -> np.ndarray:
+        """D_j(p) = n |p - mean|^2 + SSE for every row and cluster (0 when n = 0)."""
+        return self.n * sq_distances(rows, self.means) + self.sse
+
+    def scores(self, rows: np.ndarray, cluster: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """a, b and the silhouette of every row; b and the silhouette are NaN with one cluster."""
+        sums, own, each = self.distance_sums(rows), np.searchsorted(self.clusters, cluster), np.arange(len(rows))
+        a = np.where(self.alone[own], 0.0, sums[each, own] / self.own_div[own])
+        if len(self.clusters) < 2:
+            return a, np.full(len(rows), np.nan), np.full(len(rows), np.nan)
+        others = sums / self.div
+        others[each, own] = np.inf
+        b = others.min(axis=1)
+        most = np.maximum(a, b)
+        s = np.where(self.alone[own] | (most == 0), 0.0, (b - a) / np.where(most == 0, 1.0, most))
+        return a, b, s
+
+
+def _score_column(stats: Sequence[ClusterStats], include_self: bool):
+    summary = Summary(stats, include_self)
+
+    @F.arrow_udf("a double, b double, s double")
+    def score(features: pa.Array, cluster: pa.Array) -> pa.Array:
+        rows, own = coordinates(features, summary.dim), cluster.to_numpy(zero_copy_only=False)
+        found = np.empty((3, len(rows)))
+        for block in blocks(rows, len(summary.clusters)):
+            found[:, block] = summary.scores(rows[block], own[block])
+        # What has no value is NaN up to here and null from here on.
+        return pa.StructArray.from_arrays([pa.array(x, from_pandas=True) for x in found], names=["a", "b", "s"])
+
+    return score("features", "cluster")
 
 
 def scored(cl: DataFrame, stats_by_draw: list[list[ClusterStats]], keep: Sequence[str] = (),
            include_self: bool = True) -> DataFrame:
-    """``keep`` plus a_i, b_i and s_i for every summary i, in three projections
-    (distances, then a and b, then s) so each value is computed once per row."""
-    kept = list(cl.columns)
-    dist_cols, names = [], []
-    for i, stats in enumerate(stats_by_draw):
-        for j, st in enumerate(stats):
-            dist_cols.append(F.expr(distance_sum("features", st)).alias(f"_d{i}_{j}"))
-        names.append([f"_d{i}_{j}" for j in range(len(stats))])
-    dists = cl.select(*kept, *dist_cols)
-    ab_cols = []
-    for i, stats in enumerate(stats_by_draw):
-        a, b, single = a_and_b(names[i], stats, "cluster", include_self)
-        ab_cols += [F.expr(a).alias(f"a_{i}"), F.expr(b).alias(f"b_{i}"),
-                    F.expr(single).alias(f"_single_{i}")]
-    ab = dists.select(*kept, *ab_cols)
-    s_cols = []
-    for i in range(len(stats_by_draw)):
-        single = None if include_self else f"_single_{i}"
-        s_cols += [F.col(f"a_{i}"), F.col(f"b_{i}"),
-                   F.expr(silhouette_value(f"a_{i}", f"b_{i}", single)).alias(f"s_{i}")]
-    outputs = [f"{p}_{i}" for i in range(len(stats_by_draw)) for p in ("a", "b", "s")]
-    return ab.select(*kept, *s_cols).select(*keep, *outputs)
+    """``keep`` plus a_i, b_i and s_i for every summary i."""
+    found = cl.select(*keep, *[_score_column(stats, include_self).alias(f"_score_{i}")
+                               for i, stats in enumerate(stats_by_draw)])
+    return found.select(*keep, *[F.col(f"_score_{i}.{part}").alias(f"{part}_{i}")
+                                 for i in range(len(stats_by_draw)) for part in ("a", "b", "s")])
 
 
 def point_silhouettes(cl: DataFrame, t: int, seed: int = 42, id_col: str = "point_id") -> DataFrame:
@@ -196,12 +193,20 @@ def cluster_distance_sums(cl: DataFrame, t: int, seed: int = 42, id_col: str = "
     if not stats:
         nothing = "CAST(NULL AS INT) AS target_cluster", "CAST(NULL AS DOUBLE) AS dist_sum", "CAST(NULL AS BIGINT) AS n_sampled"
         return cl.where("false").select(id_col, "cluster", *[F.expr(column) for column in nothing])
-    rows = ", ".join(
-        f"named_struct('target_cluster', {st.cluster}, 'dist_sum', {distance_sum('features', st)}, "
-        f"'n_sampled', CAST({st.n} AS BIGINT))"
-        for st in stats
-    )
-    return cl.select(id_col, "cluster", F.expr(f"inline(array({rows}))"))
+    summary = Summary(stats)
+    target = pa.array(summary.clusters.astype(np.int32))
+    n_sampled = pa.array(summary.n.astype(np.int64))
+
+    @F.arrow_udf("array<struct<target_cluster: int, dist_sum: double, n_sampled: bigint>>")
+    def sums(features: pa.Array) -> pa.Array:
+        rows = coordinates(features, summary.dim)
+        values = pa.array(summary.distance_sums(rows).ravel(), from_pandas=True)
+        at = pa.array(np.tile(np.arange(len(target)), len(rows)))
+        entries = pa.StructArray.from_arrays(
+            [target.take(at), values, n_sampled.take(at)], names=["target_cluster", "dist_sum", "n_sampled"])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * len(target)), entries)
+
+    return cl.select(id_col, "cluster", sums("features").alias("_sums")).select(id_col, "cluster", F.inline("_sums"))
 
 
 def evaluate_draws(cl: DataFrame, draws: Sequence[tuple[int, int]], id_col: str = "point_id",
@@ -297,18 +302,14 @@ def cluster_summary(cl: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("size"), F.lit(None).cast("array<double>").alias("centroid"),
             F.lit(None).cast("double").alias("sse"), F.lit(None).cast("double").alias("max_sq_dist"),
         )
-    centroid_cases, dist_cases = [], []
-    for st in stats:
-        point = ClusterStats(st.cluster, 1, 1, st.mean, 0.0, 1.0)
-        coords = ", ".join(double_sql(m) for m in st.mean)
-        centroid_cases.append(f"WHEN cluster = {st.cluster} THEN array({coords})")
-        dist_cases.append(f"WHEN cluster = {st.cluster} THEN {distance_sum('features', point)}")
-    centroid = F.expr("CASE " + " ".join(centroid_cases) + " END")
-    sq = F.expr("CASE " + " ".join(dist_cases) + " END")
+    # With one point at its mean, a cluster's distance sum is the squared distance to the centroid.
+    centers = [ClusterStats(st.cluster, 1, 1, st.mean, 0.0, 1.0) for st in stats]
+    centroids = cl.sparkSession.createDataFrame(
+        [(st.cluster, list(st.mean)) for st in stats], "cluster INT, centroid ARRAY<DOUBLE>")
     # Centroids are attached to the k rows: an array inside the aggregate would make Spark sort all points.
-    return cl.select("cluster", sq.alias("_d")).groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("size"), F.sum("_d").alias("sse"), F.max("_d").alias("max_sq_dist"),
-    ).select("cluster", "size", centroid.alias("centroid"), "sse", "max_sq_dist")
+    return scored(cl, [centers], keep=["cluster"]).groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("size"), F.sum("a_0").alias("sse"), F.max("a_0").alias("max_sq_dist"),
+    ).join(centroids, "cluster").select("cluster", "size", "centroid", "sse", "max_sq_dist")
 
 
 def cluster_pair_distances(cl: DataFrame) -> DataFrame:
@@ -325,10 +326,6 @@ def cluster_pair_distances(cl: DataFrame) -> DataFrame:
     for a in stats:
         for b in stats:
             gap = sum((x - y) * (x - y) for x, y in zip(a.mean, b.mean))
-            rows.append(f"named_struct('cluster_a', {a.cluster}, 'cluster_b', {b.cluster}, "
-                        f"'mean_sq_distance', {double_sql(gap + a.sse / a.n + b.sse / b.n)}, "
-                        f"'n_pairs', CAST({a.n * b.n} AS BIGINT))")
-    if not rows:
-        return cl.sparkSession.createDataFrame(
-            [], "cluster_a INT, cluster_b INT, mean_sq_distance DOUBLE, n_pairs BIGINT")
-    return cl.sparkSession.range(1).select(F.expr(f"inline(array({', '.join(rows)}))"))
+            rows.append((a.cluster, b.cluster, gap + a.sse / a.n + b.sse / b.n, a.n * b.n))
+    return cl.sparkSession.createDataFrame(
+        rows, "cluster_a INT, cluster_b INT, mean_sq_distance DOUBLE, n_pairs BIGINT")

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratecluster.storage import materialize
+
 DEFAULT_QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 # log2 of the HyperLogLog register count: relative standard error about 0.8%.
@@ -99,7 +101,8 @@ def heavy_hitters(df: DataFrame, column: str, s: float = 0.001,
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _misra_gries(column, capacity), "_key STRING, _count BIGINT"
     )
-    merged = summaries.groupBy("_key").agg(F.sum("_count").alias("_count"))
+    # Written once, as both the row total and the candidates are read from it.
+    merged = materialize(df.sparkSession, summaries.groupBy("_key").agg(F.sum("_count").alias("_count")), "heavy-hitters")
     n = merged.where(F.col("_key").isNull()).agg(F.sum("_count")).scalar()
     return merged.where(
         F.col("_key").isNotNull() & (F.col("_count") > F.lit(s - eps) * n)

@@ -36,13 +36,17 @@ def run_user_rating_stats(reviews: DataFrame, table_path: str, checkpoint: str,
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings"))
+        # Read twice below; without this the streaming state would be updated twice.
+        changed = changed.withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings")).persist()
         previous = table.read_latest(USER_STATS_SCHEMA, before=batch_id)
         if previous is None:
             merged = changed
         else:
             merged = previous.join(changed.select("user_id"), "user_id", "left_anti").unionByName(changed)
-        table.write(batch_id, merged.select("user_id", "rating_sum", "n_ratings", "avg_rating"))
+        try:
+            table.write(batch_id, merged.select("user_id", "rating_sum", "n_ratings", "avg_rating"))
+        finally:
+            changed.unpersist()
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
