@@ -98,7 +98,7 @@ def attach_user_stats(valid: DataFrame, stats: DataFrame | None = None,
     # At most max_hot_users rows: each hot user has more than total/max_hot_users.
     with_hot = valid.join(F.broadcast(hot), F.col("user_id") == F.col("_hot_user"), "left")
     hot_row = F.col("_hot_n").isNotNull()
-    row_hash = F.xxhash64("product_id", "rating")
+    row_hash = F.xxhash64(*[F.col(c) for c in valid.columns if c != "ts"])
     key = F.when(
         hot_row,
         F.struct(F.lit(None).cast("string").alias("user"),
