@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecluster.llm.text import window_hashes
@@ -75,14 +75,16 @@ def measured(docs: DataFrame) -> DataFrame:
     return chosen.mapInPandas(run, f"doc_id long, lang string, source string, {', '.join(columns)}")
 
 
-def limits(found: DataFrame, distance: float = 6.0, least_docs: int = 200, sketch_size: int = 800) -> DataFrame:
+def limits(found: DataFrame, distance: float = 6.0, least_docs: int = 200, most_above: float = 2.0, sketch_size: int = 800) -> DataFrame:
     """The highest usual share of each kind, by ``lang`` and ``source``.
 
-    A limit is the median plus ``distance`` times the way from there to the
-    upper quartile, at least the measure's own least distance. So up to a
-    quarter of a group may be junk without moving its limits much. Groups with
-    under ``least_docs`` documents take the limits of their language, and small
-    languages those of all documents.
+    A limit is the median plus ``distance`` times the way to it from the lower
+    quartile, at least the measure's own least distance. Junk has high shares, so
+    it hardly moves a limit until it is near half of a group. For sources with
+    more junk than that, a limit is at most ``most_above`` times that of the
+    language. Groups with under ``least_docs`` documents take the limits of their
+    language, and small languages those of all documents. A language that is
+    mostly junk can't be told from one with a style of its own.
     """
     by_source = found.groupBy("lang", "source").agg(
         F.count("*").alias("docs"), *[F.kll_sketch_agg_double(name, F.lit(sketch_size)).alias(name) for name in SHARES]
@@ -103,11 +105,14 @@ def limits(found: DataFrame, distance: float = 6.0, least_docs: int = 200, sketc
         .join(overall, F.lit(True))
     )
 
-    def limit(name: str):
-        sketch = F.when(F.col("docs") >= least_docs, F.col(name)).when(F.col("lang_docs") >= least_docs, F.col(f"lang_{name}"))
-        sketch = sketch.otherwise(F.col(f"all_{name}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(at)) for at in (0.5, 0.75))
-        return (middle + F.greatest(distance * (upper - middle), F.lit(SHARES[name]))).alias(f"most_{name}")
+    def highest(name: str, prefix: str = "") -> Column:
+        lower, middle = (F.kll_sketch_get_quantile_double(F.col(prefix + name), F.lit(at)) for at in (0.25, 0.5))
+        return middle + F.greatest(distance * (middle - lower), F.lit(SHARES[name]))
+
+    def limit(name: str) -> Column:
+        of_lang = F.when(F.col("lang_docs") >= least_docs, highest(name, "lang_")).otherwise(highest(name, "all_"))
+        own = F.least(highest(name), most_above * of_lang)
+        return F.when(F.col("docs") >= least_docs, own).otherwise(of_lang).alias(f"most_{name}")
 
     return joined.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[limit(name) for name in SHARES])
 

@@ -36,6 +36,24 @@ def test_rules_keep_usual_texts_and_drop_odd_ones(spark, make_docs):
     assert quality_rules.judge(docs.limit(0)).count() == 0
 
 
+def test_junk_does_not_lift_the_limits_that_reject_it(spark):
+    rng = random.Random(12)  # made-up texts: junk shouts or is full of symbols
+    words = "river stone cloud window garden letter music winter".split()
+
+    def texts(junk_share):
+        for number in range(400):
+            text = " ".join(rng.choice(words) + str(rng.randint(0, 999)) for _ in range(rng.randint(20, 60)))
+            junk = text.upper() if number % 2 else text.replace(" ", " #|$ ")
+            yield junk if number < 400 * junk_share else text.capitalize() + "."
+
+    shares = {"clean": 0.0, "mixed": 0.4, "spam": 0.9, "tidy": 0.05, "neat": 0.0}
+    rows = [(text, source) for source, share in shares.items() for text in texts(share)]
+    docs = spark.createDataFrame([(i, text, "en", source) for i, (text, source) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    kept = {row.doc_id: row.kept for row in quality_rules.judge(docs).collect()}
+    for place, share in enumerate(shares.values()):
+        assert [kept[400 * place + number] for number in range(400)] == [number >= 400 * share for number in range(400)]
+
+
 def test_classifier_on_held_out_texts(spark, make_docs):
     rng = random.Random(7)  # made-up texts: bad ones shout
     words = "river stone cloud window garden letter music winter".split()
