@@ -34,11 +34,23 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.decode().lower().encode().translate(MARKS).split()
 
 
-def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
-    width = min(SHINGLE, len(words))
+def shingles(words: list[bytes], width: int = SHINGLE) -> set[tuple[bytes, ...]]:
+    """All runs of ``width`` words; of fewer words, the one run that they are."""
+    width = min(width, len(words))
     return set(zip(*(words[i:] for i in range(width)))) if words else set()
 
 
+def share_held(part: set[tuple[bytes, ...]], words: list[bytes], held: dict[int, set[tuple[bytes, ...]]]) -> float:
+    """The share of a part's shingles that are in a passage's ``words``, whose
+    shingles ``held`` keeps by width. A part without words is held."""
+    if not part:
+        return 1.0
+    width = len(next(iter(part)))
+    if width not in held:
+        held[width] = shingles(words, width)
+    return len(part & held[width]) / len(part)
+
+
 class Postings:
     """A word's items in order, its weight in each, and the blocks' highest weights."""
 
@@ -159,10 +171,9 @@ class ItemIndex:
         best: dict[int, tuple[float, float, float]] = {}
         for section in self.passages(sections, terms):
             low, high = np.searchsorted(sections, [section, section + 2])
-            held = None
+            passage, held = words[section * self.longest : (section + 2) * self.longest], {}
             for item, score in self.search(np.unique(terms[low:high])):
-                held = held or shingles(words[section * self.longest : (section + 2) * self.longest])
-                shares = [len(part & held) / len(part) if part else 1.0 for part in (self.questions[item], self.answers[item])]
+                shares = [share_held(part, passage, held) for part in (self.questions[item], self.answers[item])]
                 if min(shares) >= overlap:
                     best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (score, *shares))
         return best
@@ -182,7 +193,8 @@ def contaminated(
     ``answer_overlap`` for each benchmark item found in a document.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Overlaps are shares of
-    the item's 5-word shingles. Null and empty texts match nothing, nor do items
+    the item's 5-word shingles; a question or answer of fewer words is one shingle,
+    found where all its words stand in a row. Null and empty texts match nothing, nor do items
     without words; an item without an answer is judged by its question. Indexes
     hold ``items_per_index`` items at most, which bounds what a task keeps in
     memory; more items mean more passes over the documents.

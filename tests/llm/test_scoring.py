@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecluster.llm import language_id, quality_classifier, quality_rules
-from ratecluster.llm.decontamination import ItemIndex, contaminated, remove_contaminated
+from ratecluster.llm.decontamination import ItemIndex, contaminated, halves, remove_contaminated
 
 ODD = [None, "", " \n\t", "word", "é " * 30, "ab " * 9000]
 
@@ -118,3 +118,22 @@ def test_documents_with_benchmark_items(spark, make_docs):
     assert {(row.doc_id, row.item_id) for row in contaminated(docs, items, items_per_index=15).collect()} == found
     assert remove_contaminated(docs, items).count() == len(texts) - 40
     assert contaminated(docs, items.limit(0)).count() == contaminated(docs.limit(0), items).count() == 0
+
+
+def test_short_questions_and_answers_are_found(spark, make_docs):
+    pairs = [
+        ("Which city on the river Seine is the capital of France?", "Paris"), ("What is six times seven?", "42"),
+        ("Who wrote the novel about the white whale and its captain?", "Herman Melville of Manhattan"), ("Largest planet?", "Jupiter"),
+    ]
+    items = spark.createDataFrame([(i, q, a) for i, (q, a) in enumerate(pairs)], "item_id long, question string, answer string")
+    filler = " ".join(f"t{i}" for i in range(90))
+    texts = [f"{filler} {q} {a}. {filler}" for q, a in pairs] + [f"{filler} {q} {filler}" for q, _ in pairs]
+    texts += [pairs[2][0] + " Melville Herman Manhattan of", " ".join(pairs[3])]
+    found = {(row.doc_id, row.item_id, row.question_overlap, row.answer_overlap) for row in contaminated(make_docs(texts), items).collect()}
+    assert found == {(0, 0, 1.0, 1.0), (1, 1, 1.0, 1.0), (2, 2, 1.0, 1.0), (3, 3, 1.0, 1.0), (9, 3, 1.0, 1.0)}
+
+    whole = spark.createDataFrame([(0, "seven short words make up this item")], "item_id long, text string")
+    question, answer = halves(F.col("text"))
+    short = whole.select("item_id", question.alias("question"), answer.alias("answer"))
+    texts = [f"{filler} Seven short words make up this item. {filler}", f"{filler} seven words {filler}"]
+    assert [row.doc_id for row in contaminated(make_docs(texts), short).collect()] == [0]
