@@ -14,7 +14,7 @@ must be in the passage.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -61,11 +61,33 @@ class Postings:
         self.top = float(self.tops.max())
 
 
+Item = tuple[int, str | None, str | None]
+
+
+class Benchmark:
+    """What scores need to know of all items: how many have words, their total and
+    greatest length, and the number of items with each word."""
+
+    def __init__(self):
+        self.items, self.words, self.longest, self.spread = 0, 0, 1, Counter()
+
+    def add(self, items: Iterable[Item]) -> Benchmark:
+        for _, question, answer in items:
+            words = plain_words((question or "").encode()) + plain_words((answer or "").encode())
+            self.items += bool(words)
+            self.words += len(words)
+            self.longest = max(self.longest, len(words))
+            self.spread.update(set(words))
+        return self
+
+
 class ItemIndex:
     """BM25 postings of the items, given as ``(item_id, question, answer)``, for
-    searches with one ``threshold``."""
+    searches with one ``threshold``. If they are a part of a benchmark, ``whole``
+    describes all of it, and scores are the same in whatever part an item is."""
 
-    def __init__(self, items: list[tuple[int, str | None, str | None]], threshold: float, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[Item], threshold: float, k1: float = 1.2, b: float = 0.75, whole: Benchmark | None = None):
+        whole = whole or Benchmark().add(items)
         self.threshold = threshold - 1e-9
         parts = [(item, plain_words((q or "").encode()), plain_words((a or "").encode())) for item, q, a in items]
         parts = [part for part in parts if part[1] or part[2]]
@@ -74,18 +96,17 @@ class ItemIndex:
         self.answers = [shingles(answer) for _, _, answer in parts]
         counts = [Counter(question + answer) for _, question, answer in parts]
         lengths = [sum(count.values()) for count in counts]
-        self.longest = max(lengths, default=1)
-        mean = sum(lengths) / max(1, len(lengths))
-        spread = Counter(word for count in counts for word in count)
+        self.longest = whole.longest
+        mean, spread = whole.words / max(1, whole.items), whole.spread
         found: dict[bytes, list[tuple[int, float]]] = defaultdict(list)
         for item, (count, length) in enumerate(zip(counts, lengths)):
             weights = {
-                word: np.log(1 + (len(parts) - spread[word] + 0.5) / (spread[word] + 0.5)) * n * (k1 + 1) / (n + k1 * (1 - b + b * length / mean))
+                word: np.log(1 + (whole.items - spread[word] + 0.5) / (spread[word] + 0.5)) * n * (k1 + 1) / (n + k1 * (1 - b + b * length / mean))
                 for word, n in count.items()
             }
-            whole = sum(weights.values())
+            total = sum(weights.values())
             for word, weight in weights.items():
-                found[word].append((item, weight / whole))
+                found[word].append((item, weight / total))
         self.numbers = {word: number for number, word in enumerate(found)}
         self.postings = [Postings(found[word]) for word in found]
         #: What common words can add to each item, less than half the threshold.
@@ -194,21 +215,22 @@ def contaminated(
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Overlaps are shares of
     the item's 5-word shingles; a question or answer of fewer words is one shingle,
-    found where all its words stand in a row. Null and empty texts match nothing, nor do items
-    without words; an item without an answer is judged by its question. Indexes
-    hold ``items_per_index`` items at most, which bounds what a task keeps in
-    memory; more items mean more passes over the documents.
+    found where all its words stand in a row. Null and empty texts match nothing,
+    nor do items without words; an item without an answer is judged by its question.
+    Indexes hold ``items_per_index`` items at most, which bounds what a task keeps in
+    memory; more items mean more passes over the documents, with the same result.
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     numbered = items.select(F.col("item_id").cast("long").alias("item_id"), "question", "answer").distinct()
     parts = max(1, -(-numbered.count() // items_per_index))
-    numbered = numbered.withColumn("part", F.pmod(F.xxhash64("question", "answer"), F.lit(parts)))
+    in_parts = numbered.withColumn("part", F.pmod(F.xxhash64("question", "answer"), F.lit(parts)))
+    whole = Benchmark().add(numbered.toLocalIterator()) if parts > 1 else None
     texts = ids_and_bytes(docs)
     found = []
     for part in range(parts):
-        rows = numbered.where(F.col("part") == part).orderBy("item_id", "question", "answer").drop("part").collect()
-        index = spark.sparkContext.broadcast(ItemIndex([tuple(row) for row in rows], threshold))
+        rows = in_parts.where(F.col("part") == part).orderBy("item_id", "question", "answer").drop("part").collect()
+        index = spark.sparkContext.broadcast(ItemIndex([tuple(row) for row in rows], threshold, whole=whole))
 
         def run(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             ids = index.value.ids
@@ -221,10 +243,10 @@ def contaminated(
                 yield pd.DataFrame(rows, columns=[column.split()[0] for column in schema.split(", ")])
 
         found.append(texts.mapInPandas(run, schema))
-    whole = found[0]
+    matches = found[0]
     for more in found[1:]:
-        whole = whole.union(more)
-    return whole
+        matches = matches.union(more)
+    return matches
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.5) -> DataFrame:

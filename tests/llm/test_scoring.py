@@ -137,3 +137,19 @@ def test_short_questions_and_answers_are_found(spark, make_docs):
     short = whole.select("item_id", question.alias("question"), answer.alias("answer"))
     texts = [f"{filler} Seven short words make up this item. {filler}", f"{filler} seven words {filler}"]
     assert [row.doc_id for row in contaminated(make_docs(texts), short).collect()] == [0]
+
+
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, make_docs):
+    rng = random.Random(14)
+    words = [f"w{i}" for i in range(400)]
+    text = lambda n: " ".join(rng.choices(words, [1 / (i + 1) for i in range(400)], k=n))
+    pairs = [(text(rng.randint(8, 40)), text(rng.randint(6, 20))) for _ in range(60)]
+    items = spark.createDataFrame([(i, q, a) for i, (q, a) in enumerate(pairs)], "item_id long, question string, answer string")
+    part = lambda text: " ".join(text.split()[: rng.randint(5, 40)])
+    docs = make_docs([f"{text(60)} {part(q)} {part(a)} {text(60)}" for q, a in pairs])
+    one, many = (
+        {(row.doc_id, row.item_id): (row.score, row.question_overlap, row.answer_overlap) for row in contaminated(docs, items, items_per_index=size).collect()}
+        for size in (60, 7)
+    )
+    assert len(one) > 20 and one.keys() == many.keys()
+    assert all(many[key] == pytest.approx(one[key]) for key in one)
