@@ -3,8 +3,8 @@
 Fixed cutoffs suit one kind of text and throw out another. Here each measure of
 a text is compared with the usual spread of that measure among documents of the
 same language and source, read from quantile sketches. Sketches merge, so a
-language's sketch is made from those of its sources; it serves sources with few
-documents.
+language's sketch is made from those of its sources; the fewer documents a source
+has, the more its language's counts.
 """
 
 from __future__ import annotations
@@ -75,16 +75,17 @@ def measured(docs: DataFrame) -> DataFrame:
     return chosen.mapInPandas(run, f"doc_id long, lang string, source string, {', '.join(columns)}")
 
 
-def limits(found: DataFrame, distance: float = 6.0, least_docs: int = 200, most_above: float = 2.0, sketch_size: int = 800) -> DataFrame:
+def limits(found: DataFrame, distance: float = 6.0, half_docs: int = 20, most_above: float = 2.0, sketch_size: int = 800) -> DataFrame:
     """The highest usual share of each kind, by ``lang`` and ``source``.
 
     A limit is the median plus ``distance`` times the way to it from the lower
     quartile, at least the measure's own least distance. Junk has high shares, so
     it hardly moves a limit until it is near half of a group. For sources with
     more junk than that, a limit is at most ``most_above`` times that of the
-    language. Groups with under ``least_docs`` documents take the limits of their
-    language, and small languages those of all documents. A language that is
-    mostly junk can't be told from one with a style of its own.
+    language. Few documents say little about what is usual, so a source's limit is
+    mixed with its language's, and that with the limit of all documents. A group's
+    own part grows with its documents and is half at ``half_docs``. A language that
+    is mostly junk can't be told from one with a style of its own.
     """
     by_source = found.groupBy("lang", "source").agg(
         F.count("*").alias("docs"), *[F.kll_sketch_agg_double(name, F.lit(sketch_size)).alias(name) for name in SHARES]
@@ -109,10 +110,13 @@ def limits(found: DataFrame, distance: float = 6.0, least_docs: int = 200, most_
         lower, middle = (F.kll_sketch_get_quantile_double(F.col(prefix + name), F.lit(at)) for at in (0.25, 0.5))
         return middle + F.greatest(distance * (middle - lower), F.lit(SHARES[name]))
 
+    def mixed(own: Column, docs: Column, wider: Column) -> Column:
+        return (own * docs + wider * half_docs) / (docs + half_docs)
+
     def limit(name: str) -> Column:
-        of_lang = F.when(F.col("lang_docs") >= least_docs, highest(name, "lang_")).otherwise(highest(name, "all_"))
+        of_lang = mixed(highest(name, "lang_"), F.col("lang_docs"), highest(name, "all_"))
         own = F.least(highest(name), most_above * of_lang)
-        return F.when(F.col("docs") >= least_docs, own).otherwise(of_lang).alias(f"most_{name}")
+        return mixed(own, F.col("docs"), of_lang).alias(f"most_{name}")
 
     return joined.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[limit(name) for name in SHARES])
 

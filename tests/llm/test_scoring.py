@@ -54,6 +54,17 @@ def test_junk_does_not_lift_the_limits_that_reject_it(spark):
         assert [kept[400 * place + number] for number in range(400)] == [number >= 400 * share for number in range(400)]
 
 
+def test_limits_move_smoothly_as_a_source_grows(spark):
+    names = list(quality_rules.SHARES)
+    sizes = {"prose": 1500, **{f"tables{n}": n for n in (5, 50, 100, 199, 200, 201)}}
+    rows = [("en", source, 0.12 if source != "prose" else 0.03, 0.02, 0.0) for source, size in sizes.items() for _ in range(size)]
+    found = spark.createDataFrame(rows, f"lang string, source string, {', '.join(f'{name} double' for name in names)}")
+    most = {row.of_source: row.most_punctuation_share for row in quality_rules.limits(found).collect()}
+    limits = [most[source] for source in sizes]
+    assert limits == sorted(limits) and most["tables201"] - most["tables199"] < 0.001
+    assert most["tables50"] > 0.12  # a small source's own clean style passes
+
+
 def test_classifier_on_held_out_texts(spark, make_docs):
     rng = random.Random(7)  # made-up texts: bad ones shout
     words = "river stone cloud window garden letter music winter".split()
