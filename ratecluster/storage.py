@@ -91,6 +91,12 @@ def persist_spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate results that the caller made in this run."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a new table; an existing path is an error, nothing is replaced."""
     df.write.mode("errorifexists").parquet(path)
