@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecluster.llm import decontamination, language_id, packing, quality_classifier, quality_rules, sharding, simhash
+from ratecluster.llm import collocations, decontamination, language_id, packing, quality_classifier, quality_rules, sharding, simhash
 from ratecluster.llm import substring_dedup, token_counts, url_filters
 from ratecluster.llm.text import word_array
 from ratecluster.sources.tables import read_table
@@ -109,3 +109,8 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Tokenized documents packed into sequences of 4096 tokens."""
     return packing.pack(read_table(spark, folder, "documents"), tokenizer_path())
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together the most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
