@@ -30,9 +30,11 @@ BREAKS = re.compile(rb"[.,;:!?\n-\r]+")
 BREAK = b"."
 AFTER_WORD = re.compile(rb"[ .,;:!?\t-\r]")
 #: Bytes of text whose words are held in memory at once.
-BLOCK = 1 << 22
+BLOCK = 1 << 23
 NEVER = 1 << 14
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+CODED = "lang string, old long, kinds binary, hashes binary, codes binary"
+CODED_NAMES = ["lang", "old", "kinds", "hashes", "codes"]
 COUNTS = "lang string, phrase binary, size int, began int, hash long, n long"
 COUNT_NAMES = ["lang", "phrase", "size", "began", "hash", "n"]
 
@@ -74,14 +76,38 @@ def blocks(text: bytes) -> Iterator[bytes]:
         start = end
 
 
-def count_block(words: list[bytes], old: int, lang: str, reached: Reached, step: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """The phrases that count in this step and end behind the first ``old`` words.
+def coded_texts(texts: DataFrame, longest: int) -> DataFrame:
+    """The texts of ``lang`` and ``text`` as numbered words, in rows of about BLOCK bytes.
+
+    ``kinds`` has the distinct words, with a space between, ``hashes`` their hashes and
+    ``codes`` the words' numbers. The first ``old`` words are the last ones of the row
+    before, so that no phrase is lost where a text is cut."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in pc.unique(batch["lang"]).to_pylist():
+                of_lang = batch["text"].filter(pc.equal(batch["lang"], lang)).to_pylist()
+                seed, before = xxhash.xxh3_64_intdigest(lang), []
+                for block in blocks(b"\n".join(of_lang).lower()):
+                    words = before + BREAKS.sub(b" . ", block).split()
+                    coded = pa.array(words, pa.binary()).dictionary_encode()
+                    kinds = coded.dictionary.to_pylist()
+                    hashes = np.fromiter((xxhash.xxh3_64_intdigest(word, seed) for word in kinds), np.uint64, len(kinds))
+                    row = lang, len(before), b" ".join(kinds), hashes.tobytes(), coded.indices.to_numpy().tobytes()
+                    yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], names=CODED_NAMES)
+                    before = words[-(longest - 1) :]
+
+    return texts.mapInArrow(run, CODED)
+
+
+def count_words(row: dict, reached: Reached, step: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """The phrases in a row of :func:`coded_texts` that count in this step.
 
     Phrases are told apart by the words in them; hashes only serve the filter."""
-    coded = pa.array(words, pa.binary()).dictionary_encode()
-    kinds, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    seed = xxhash.xxh3_64_intdigest(lang)
-    word_hash = np.fromiter((xxhash.xxh3_64_intdigest(word, seed) for word in kinds.to_pylist()), np.uint64, len(kinds))
+    lang, old, kinds = row["lang"], row["old"], pa.array(row["kinds"].split(b" "), pa.binary())
+    word_hash, codes = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["codes"], np.int32).astype(np.int64)
+    if not len(codes):
+        return
     is_word = pc.not_equal(kinds, BREAK).to_numpy(zero_copy_only=False)
 
     def rows(phrases: pa.Array, size: int, began: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -93,42 +119,36 @@ def count_block(words: list[bytes], old: int, lang: str, reached: Reached, step:
         kept = np.flatnonzero(counts)
         yield rows(kinds.take(pa.array(kept)), 1, np.zeros(len(kept)), word_hash[kept], counts[kept])
         yield rows(pa.array([b""]), 0, np.zeros(1), np.zeros(1, np.uint64), counts.sum(keepdims=True))
-    ids, hashes, since = codes, word_hash, np.where(is_word, reached.since(word_hash), NEVER)
+    hashes = word_hash[codes]
+    since = np.where(is_word, reached.since(word_hash), NEVER)[codes]
     for size in range(2, longest + 1):
-        able = since[ids] < step
-        at = np.flatnonzero(able[:-1] & able[1:])
-        pairs, first, found = np.unique(ids[at] * len(since) + ids[at + 1], return_index=True, return_inverse=True)
-        head, tail = np.divmod(pairs, len(since))
-        began, start = np.maximum(since[head], since[tail]) + 1, at[first]
-        hashes = mix(hashes[head] * SPREAD + word_hash[codes[start + size - 1]])
-        counts = np.bincount(found[at + size - 1 >= old], minlength=len(pairs))
-        kept = np.flatnonzero((counts > 0) & (began + shards > step))
-        parts = [kinds.take(pa.array(codes[start[kept] + place])) for place in range(size)]
-        yield rows(pc.binary_join_element_wise(*parts, b" "), size, began[kept], hashes[kept], counts[kept])
-        # Places without such a phrase get an id of their own, which never reached the threshold.
-        ids = np.full(len(ids), len(pairs))
-        ids[at] = found
-        since = np.append(np.maximum(reached.since(hashes), began), NEVER)
-
-
-def count_shard(texts: DataFrame, reached: Reached, step: int, shards: int, longest: int) -> DataFrame:
+        at = np.flatnonzero((since[:-1] < step) & (since[1:] < step))
+        began = np.maximum(since[at], since[at + 1]) + 1
+        # Where no such phrase begins, nothing longer does.
+        before, hashes, since = hashes, np.zeros_like(hashes), np.full_like(since, NEVER)
+        hashes[at] = mix(before[at] * SPREAD + word_hash[codes[at + size - 1]])
+        since[at] = np.maximum(reached.since(hashes[at]), began)
+        counted = (began + shards > step) & (at + size - 1 >= old)
+        at, began = at[counted], began[counted]
+        ids = codes[at]
+        for place in range(1, size):
+            _, first, ids, counts = np.unique(ids * len(kinds) + codes[at + place], return_index=True, return_inverse=True, return_counts=True)
+        parts = [kinds.take(pa.array(codes[at[first] + place])) for place in range(size)]
+        yield rows(pc.binary_join_element_wise(*parts, b" "), size, began[first], hashes[at[first]], counts)
+
+
+def count_shard(coded: DataFrame, reached: Reached, step: int, shards: int, longest: int) -> DataFrame:
     """Occurrences, in these texts, of all phrases that count in this step."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang in pc.unique(batch["lang"]).to_pylist():
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang)).to_pylist()
-                before: list[bytes] = []
-                for block in blocks(b"\n".join(texts).lower()):
-                    words = before + BREAKS.sub(b" . ", block).split()
-                    if words:
-                        yield from count_block(words, len(before), lang, reached, step, shards, longest)
-                    before = words[-(longest - 1) :]
+            for row in batch.to_pylist():
+                yield from count_words(row, reached, step, shards, longest)
 
-    return texts.select("lang", "text").mapInArrow(run, COUNTS)
+    return coded.select(*CODED_NAMES).mapInArrow(run, COUNTS)
 
 
-def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards: int = 4, slots: int = 1 << 22) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards: int = 2, slots: int = 1 << 22) -> DataFrame:
     """``lang``, ``phrase``, ``size`` and ``n`` of all phrases of up to ``longest`` words
     that occur ``least`` times or more in their language.
 
@@ -140,20 +160,20 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards
         raise ValueError("longest must be at least 2")
     spark = docs.sparkSession
     folder = fresh_folder(spark, "phrase-counts")
-    dealt = docs.select(
+    texts = docs.select(
         F.coalesce(docs["lang"].cast("string"), F.lit("und")).alias("lang"),
         F.coalesce(docs["text"].cast("string"), F.lit("")).cast("binary").alias("text"),
-        F.floor(F.rand(0) * shards).cast("int").alias("shard"),
     )
+    dealt = coded_texts(texts, longest).withColumn("shard", F.floor(F.rand(0) * shards).cast("int"))
     dealt.write.partitionBy("shard").parquet(f"{folder}/texts")
-    texts = spark.read.schema("lang string, text binary, shard int").parquet(f"{folder}/texts")
+    coded = spark.read.schema(CODED + ", shard int").parquet(f"{folder}/texts")
 
     def table(step: int) -> str:
         return f"{folder}/counts/step={step}"
 
     reached, last_new, step = Reached(slots), -1, 0
     while step <= last_new + shards:
-        counts = count_shard(texts.where(F.col("shard") == step % shards), reached, step, shards, longest)
+        counts = count_shard(coded.where(F.col("shard") == step % shards), reached, step, shards, longest)
         counts = counts.withColumn("reached", F.lit(None).cast("int"))
         if step:
             counts = counts.union(spark.read.schema(f"{COUNTS}, reached int, open boolean").parquet(table(step - 1)).where("open").drop("open"))
@@ -174,7 +194,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards
     return found.select("lang", F.col("phrase").cast("string").alias("phrase"), "size", "n")
 
 
-def collocations(docs: DataFrame, least: int = 100, longest: int = 5, most: int = 2000, shards: int = 4) -> DataFrame:
+def collocations(docs: DataFrame, least: int = 100, longest: int = 5, most: int = 2000, shards: int = 2) -> DataFrame:
     """The ``most`` phrases of each language whose words belong together the most.
 
     A phrase that occurs ``a`` times in a language of ``n`` words, and whose first
