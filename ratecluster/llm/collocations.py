@@ -30,13 +30,22 @@ BREAKS = re.compile(rb"[.,;:!?\n-\r]+")
 BREAK = b"."
 AFTER_WORD = re.compile(rb"[ .,;:!?\t-\r]")
 #: Bytes of text whose words are held in memory at once.
-BLOCK = 1 << 23
+BLOCK = 1 << 22
 NEVER = 1 << 14
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 CODED = "lang string, old long, kinds binary, hashes binary, codes binary"
 CODED_NAMES = ["lang", "old", "kinds", "hashes", "codes"]
-COUNTS = "lang string, phrase binary, size int, began int, hash long, n long"
-COUNT_NAMES = ["lang", "phrase", "size", "began", "hash", "n"]
+COUNTS = "lang string, phrase binary, size int, began int, n long"
+COUNT_NAMES = ["lang", "phrase", "size", "began", "n"]
+
+
+def phrase_hash(lang: str, phrase: bytes) -> int:
+    """The hash that :func:`count_words` builds up word by word."""
+    seed = xxhash.xxh3_64_intdigest(lang)
+    first, *others = (np.array([xxhash.xxh3_64_intdigest(word, seed)], np.uint64) for word in phrase.split(b" "))
+    for other in others:
+        first = mix(first * SPREAD + other)
+    return int(first[0])
 
 
 class Reached:
@@ -55,8 +64,14 @@ class Reached:
         """Mark the places of these phrases; whether there are any. They come as bits, 64
         to a number, so the driver gets ``slots / 64`` rows at most."""
         mask = len(self.steps) - 1
-        place = F.explode(F.array(F.expr(f"hash & {mask}L"), F.expr(f"shiftrightunsigned(hash, 32) & {mask}L")))
-        bits = phrases.select(place.alias("place")).groupBy(F.expr("place div 64").alias("at"))
+
+        def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                hashes = [phrase_hash(lang, phrase) for lang, phrase in zip(*(column.to_pylist() for column in batch.columns))]
+                found = [place & mask for value in hashes for place in (value, value >> 32)]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["place"])
+
+        bits = phrases.select("lang", "phrase").mapInArrow(places, "place long").groupBy(F.expr("place div 64").alias("at"))
         found = bits.agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toArrow()
         at, values = found["at"].to_numpy(), found["bits"].to_numpy().astype("<i8")
         marked = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
@@ -110,15 +125,15 @@ def count_words(row: dict, reached: Reached, step: int, shards: int, longest: in
         return
     is_word = pc.not_equal(kinds, BREAK).to_numpy(zero_copy_only=False)
 
-    def rows(phrases: pa.Array, size: int, began: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        columns = [np.full(len(phrases), size, np.int32), began.astype(np.int32), hashes.view(np.int64), counts.astype(np.int64)]
+    def rows(phrases: pa.Array, size: int, began: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        columns = [np.full(len(phrases), size, np.int32), began.astype(np.int32), counts.astype(np.int64)]
         return pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases, *map(pa.array, columns)], names=COUNT_NAMES)
 
     if step < shards:
         counts = np.bincount(codes[old:], minlength=len(kinds)) * is_word
         kept = np.flatnonzero(counts)
-        yield rows(kinds.take(pa.array(kept)), 1, np.zeros(len(kept)), word_hash[kept], counts[kept])
-        yield rows(pa.array([b""]), 0, np.zeros(1), np.zeros(1, np.uint64), counts.sum(keepdims=True))
+        yield rows(kinds.take(pa.array(kept)), 1, np.zeros(len(kept)), counts[kept])
+        yield rows(pa.array([b""]), 0, np.zeros(1), counts.sum(keepdims=True))
     hashes = word_hash[codes]
     since = np.where(is_word, reached.since(word_hash), NEVER)[codes]
     for size in range(2, longest + 1):
@@ -134,7 +149,7 @@ def count_words(row: dict, reached: Reached, step: int, shards: int, longest: in
         for place in range(1, size):
             _, first, ids, counts = np.unique(ids * len(kinds) + codes[at + place], return_index=True, return_inverse=True, return_counts=True)
         parts = [kinds.take(pa.array(codes[at[first] + place])) for place in range(size)]
-        yield rows(pc.binary_join_element_wise(*parts, b" "), size, began[first], hashes[at[first]], counts)
+        yield rows(pc.binary_join_element_wise(*parts, b" "), size, began[first], counts)
 
 
 def count_shard(coded: DataFrame, reached: Reached, step: int, shards: int, longest: int) -> DataFrame:
@@ -178,7 +193,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards
         if step:
             counts = counts.union(spark.read.schema(f"{COUNTS}, reached int, open boolean").parquet(table(step - 1)).where("open").drop("open"))
         total = counts.groupBy("lang", "phrase", "size").agg(
-            F.min("began").alias("began"), F.min("hash").alias("hash"), F.sum("n").alias("n"), F.min("reached").alias("reached")
+            F.min("began").alias("began"), F.sum("n").alias("n"), F.min("reached").alias("reached")
         )
         total = total.withColumn("reached", F.coalesce("reached", F.when(F.col("n") >= least, step)))
         kept = total.withColumn("open", F.col("began") + shards > step + 1).where("open or size = 0 or reached is not null")
