@@ -52,16 +52,50 @@ def sq_distances(rows: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return total
 
 
+#: From so many coordinates on, products of matrices are faster than single differences.
+MANY_COORDINATES = 16
+
+
+def finite_coordinates(features: pa.Array, dim: int) -> np.ndarray:
+    """:func:`coordinates`, where anything but ``dim`` finite numbers is an error."""
+    rows = coordinates(features, dim)
+    if not np.isfinite(rows).all():
+        raise ValueError(f"every point must have {dim} finite coordinates")
+    return rows
+
+
 def nearest(rows: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of every row's nearest center (ties to the lower one) and the squared distance."""
     index, distance = np.zeros(len(rows), np.int32), np.zeros(len(rows))
-    for block in blocks(rows, len(centers)):
-        found = sq_distances(rows[block], centers)
-        index[block] = found.argmin(axis=1)
-        distance[block] = found.min(axis=1)
+    find = _nearest_by_products if centers.shape[1] >= MANY_COORDINATES else _nearest_by_differences
+    for block in blocks(rows, len(centers) + centers.shape[1]):
+        index[block], distance[block] = find(rows[block], centers)
     return index, distance
 
 
+def _nearest_by_differences(rows: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found = sq_distances(rows, centers)
+    return found.argmin(axis=1), found.min(axis=1)
+
+
+def _nearest_by_products(rows: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """|x - c|^2 as |x|^2 - 2xc + |c|^2. That loses digits, so centers that are about as
+    near as the nearest are compared by exactly rounded sums, whatever the order of the
+    coordinates. Equal centers count as the first of them."""
+    kinds, first = np.unique(centers, axis=0, return_index=True)
+    kinds, first = kinds[np.argsort(first)], np.sort(first)
+    middle = kinds.mean(axis=0)
+    near, at = rows - middle, kinds - middle
+    rough = (near**2).sum(axis=1)[:, None] - 2 * near @ at.T + (at**2).sum(axis=1)
+    error = 1e-13 * rows.shape[1] * ((near**2).sum(axis=1) + (at**2).sum(axis=1).max())
+    index = rough.argmin(axis=1)
+    close = rough <= (rough.min(axis=1) + error)[:, None]
+    for row in np.flatnonzero(close.sum(axis=1) > 1):
+        exact = {kind: math.fsum((rows[row] - kinds[kind]) ** 2) for kind in np.flatnonzero(close[row])}
+        index[row] = min(exact, key=exact.get)
+    return first[index], ((rows - kinds[index]) ** 2).sum(axis=1)
+
+
 def nearest_center(features: str, centers: Sequence[Sequence[float]]) -> Column:
     """``struct(cluster, sq_distance)`` of the nearest center."""
     table = np.array(centers, float)
@@ -74,7 +108,7 @@ def nearest_center(features: str, centers: Sequence[Sequence[float]]) -> Column:
     return find(F.col(features))
 
 
-def is_finite_point(features: Column, dim: int) -> Column:
+def is_finite_point(features: Column, dim: int | Column) -> Column:
     """features is not NULL, has ``dim`` elements and all of them are finite."""
     finite = F.forall(features, lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
     return features.isNotNull() & (F.size(features) == dim) & finite

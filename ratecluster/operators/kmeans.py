@@ -13,7 +13,7 @@ Lloyd loop here so that every round is exactly the documented update.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecluster import storage
-from ratecluster.functions.vectors import coordinates, is_finite_point, nearest, nearest_center
+from ratecluster.functions.partials import combined
+from ratecluster.functions.vectors import finite_coordinates, is_finite_point, nearest, nearest_center
 
 Centers = list[list[float]]
 
@@ -45,47 +46,10 @@ def assign_clusters(points: DataFrame, centers: Sequence[Sequence[float]]) -> Da
     )
 
 
-def cluster_sums(points: DataFrame, centers_by_k: dict[int, Centers]) -> dict[tuple[int, int], list[float]]:
-    """Number of points, cost and summed coordinates of every non-empty cluster,
-    by (k, center index), from one pass over the points for all k.
-
-    Each task sends one number per k, cluster and sum, whatever its number of
-    points, and Spark adds these up."""
-    tables = {k: np.array(centers, float) for k, centers in centers_by_k.items() if len(centers)}
-    if not tables:
-        return {}
-    dim = next(iter(tables.values())).shape[1]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {k: np.zeros((len(table), dim + 2)) for k, table in tables.items()}
-        for batch in batches:
-            rows = coordinates(batch.column(0), dim)
-            for k, table in tables.items():
-                index, distance = nearest(rows, table)
-                for place, values in enumerate((np.ones(len(rows)), distance, *rows.T)):
-                    sums[k][:, place] += np.bincount(index, values, len(table))
-        for k, found in sums.items():
-            cluster, place = np.indices(found.shape, np.int32).reshape(2, -1)
-            kept = np.repeat(found[:, 0] > 0, dim + 2)
-            columns = [np.full(kept.sum(), k, np.int32), cluster[kept], place[kept], found.ravel()[kept]]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["k", "cluster", "place", "value"])
-
-    partial = points.select("features").mapInArrow(run, "k int, cluster int, place int, value double")
-    out: dict[tuple[int, int], list[float]] = {}
-    for row in partial.groupBy("k", "cluster", "place").agg(F.sum("value").alias("value")).collect():
-        out.setdefault((row["k"], row["cluster"]), [0.0] * (dim + 2))[row["place"]] = row["value"]
-    return out
-
-
 def lloyd(points: DataFrame, centers: Sequence[Sequence[float]], iterations: int) -> Centers:
     """``iterations`` Lloyd updates from the given centers; a center without
     points keeps its place. ``points`` should be persisted by the caller."""
-    return lloyd_many(points, {len(centers): centers}, iterations)[len(centers)]
-
-
-def assignment_summary(points: DataFrame, centers: Centers) -> dict[int, tuple[int, float]]:
-    """Per non-empty center index: (points assigned, sum of squared distances)."""
-    return assignment_summaries(points, {len(centers): centers})[len(centers)]
+    return lloyd_many(points, {0: centers}, iterations)[0]
 
 
 @dataclass
@@ -119,7 +83,8 @@ def fit_from_centers(points: DataFrame, centers: Sequence[Sequence[float]], iter
     persisted = persist_for_iterations(points)
     try:
         final = lloyd(persisted, centers, iterations)
-        frame = centers_frame(points, final)
+        frame = centers_frame(persisted, final)
+        frame = points.sparkSession.createDataFrame(frame.collect(), frame.schema)
     finally:
         persisted.unpersist()
     return FittedCenters(final, frame)
@@ -191,27 +156,29 @@ def fit_kmeans(points: DataFrame, k: int, max_iter: int = 10, seed: int = 42,
     return FittedCenters(centers, centers_frame(points, centers))
 
 
-def lloyd_many(points: DataFrame, starts: dict[int, Sequence[Sequence[float]]],
-               iterations: int) -> dict[int, Centers]:
-    """Lloyd's rounds for several k at once: each round is one pass over the
-    points that assigns every point for every k and sums per (k, cluster), so a
-    sweep over h values of k costs ``iterations`` passes, not h times that. A
-    center without points keeps its place."""
+def lloyd_many(points: DataFrame, starts: Mapping[Hashable, Sequence[Sequence[float]]], iterations: int) -> dict[Hashable, Centers]:
+    """Lloyd's rounds from several sets of centers at once: each round is one pass over
+    the points, which assigns every point under every set and sums up the clusters.
+    So many sets cost as many passes as one. A center without points keeps its place."""
     if iterations < 0:
         raise ValueError("iter must be at least 0")
-    current = {k: [list(map(float, c)) for c in cs] for k, cs in starts.items()}
-    for _ in range(iterations):
-        sums = cluster_sums(points, current)
-        current = {
-            k: [[x / sums[k, j][0] for x in sums[k, j][2:]] if (k, j) in sums else c for j, c in enumerate(cs)]
-            for k, cs in current.items()
-        }
-    return current
-
-
-def assignment_summaries(points: DataFrame, centers_by_k: dict[int, Centers]) -> dict[int, dict[int, tuple[int, float]]]:
-    """Per k and non-empty center: (points assigned, sum of squared distances), one pass."""
-    out: dict[int, dict[int, tuple[int, float]]] = {k: {} for k in centers_by_k}
-    for (k, j), (n, cost, *_) in cluster_sums(points, centers_by_k).items():
-        out[k][j] = (int(n), cost)
-    return out
+    current = {key: np.array(centers, float) for key, centers in starts.items()}
+    dim = max((centers.shape[1] for centers in current.values() if len(centers)), default=0)
+
+    for _ in range(iterations if dim else 0):
+        tables = [centers for centers in current.values() if len(centers)]
+
+        def measure(batch: pa.RecordBatch, tables: list[np.ndarray] = tables) -> list[np.ndarray]:
+            rows, found = finite_coordinates(batch["features"], dim), []
+            for table in tables:
+                index, _ = nearest(rows, table)
+                found.append(np.column_stack([np.bincount(index, values, len(table)) for values in (np.ones(len(rows)), *rows.T)]))
+            return found
+
+        sums = iter(combined(points.select("features"), measure, [(len(table), dim + 1) for table in tables]))
+        for key, centers in current.items():
+            if len(centers):
+                total = next(sums)
+                n = total[:, :1]
+                current[key] = np.where(n > 0, total[:, 1:] / np.maximum(n, 1), centers)
+    return {key: centers.tolist() for key, centers in current.items()}

@@ -12,10 +12,9 @@ plain shuffle join would send all of a bulk account's reviews to one task.
 :func:`attach_user_stats` therefore splits users in two. "Hot" users, each with
 more than ``1 / max_hot_users`` of all valid reviews, number at most
 ``max_hot_users`` by construction, so their statistics are broadcast and their
-reviews never move. The rest go through an ordinary shuffle join in which the
-hot users' rows carry a NULL key and a salt, so they spread over every
-partition instead of landing on one. The statistics are written once as a table,
-since the total, the hot users and the others are all read from them.
+reviews never move. Only the other reviews go through a shuffle join. The
+statistics are written once as a table, since the total, the hot users and the
+others are all read from them.
 """
 
 from __future__ import annotations
@@ -63,9 +62,7 @@ def user_rating_stats(valid: DataFrame) -> DataFrame:
     )
 
 
-def attach_user_stats(valid: DataFrame, stats: DataFrame | None = None,
-                      max_hot_users: int = MAX_HOT_USERS,
-                      salt_buckets: int | None = None) -> DataFrame:
+def attach_user_stats(valid: DataFrame, stats: DataFrame | None = None, max_hot_users: int = MAX_HOT_USERS) -> DataFrame:
     """Every valid review with its user's rating_sum, n_ratings and avg_rating.
 
     ``valid`` must hold validated reviews; all of its columns are kept and the
@@ -74,45 +71,16 @@ def attach_user_stats(valid: DataFrame, stats: DataFrame | None = None,
     """
     if stats is None:
         stats = materialize(valid.sparkSession, user_rating_stats(valid), "user-rating-stats")
-    stats = stats.select("user_id", "rating_sum", "n_ratings")
-    if salt_buckets is None:
-        salt_buckets = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stats = stats.select(F.col("user_id").alias("_user"), "rating_sum", "n_ratings")
     total = stats.agg(F.sum("n_ratings")).scalar()
     is_hot = F.col("n_ratings") * F.lit(max_hot_users) > total
-
-    hot = stats.where(is_hot).select(
-        F.col("user_id").alias("_hot_user"),
-        F.col("rating_sum").alias("_hot_sum"),
-        F.col("n_ratings").alias("_hot_n"),
-    )
-    # The join key is one struct (user, salt): cold users carry salt 0, hot
-    # users' rows a NULL user and a salt in 1..salt_buckets, so they match
-    # nothing and hash to salt_buckets different partitions. A struct keeps the
-    # salt in the shuffle key; a separate constant-salt column would be folded
-    # into a join condition and the hot rows would all share one partition.
-    cold = stats.where(~is_hot).select(
-        F.struct(F.col("user_id").alias("user"), F.lit(0).cast("bigint").alias("salt")).alias("_cold_key"),
-        F.col("rating_sum").alias("_cold_sum"),
-        F.col("n_ratings").alias("_cold_n"),
-    )
     # At most max_hot_users rows: each hot user has more than total/max_hot_users.
-    with_hot = valid.join(F.broadcast(hot), F.col("user_id") == F.col("_hot_user"), "left")
-    hot_row = F.col("_hot_n").isNotNull()
-    row_hash = F.xxhash64(*[F.col(c) for c in valid.columns if c != "ts"])
-    key = F.when(
-        hot_row,
-        F.struct(F.lit(None).cast("string").alias("user"),
-                 (F.pmod(row_hash, F.lit(salt_buckets)) + 1).cast("bigint").alias("salt")),
-    ).otherwise(F.struct(F.col("user_id").alias("user"), F.lit(0).cast("bigint").alias("salt")))
-    joined = with_hot.withColumn("_key", key).join(
-        cold, F.col("_key") == F.col("_cold_key"), "left")
-    rating_sum = F.coalesce(F.col("_hot_sum"), F.col("_cold_sum"))
-    n_ratings = F.coalesce(F.col("_hot_n"), F.col("_cold_n"))
-    return joined.select(
-        *[F.col(c) for c in valid.columns],
-        rating_sum.alias("rating_sum"),
-        n_ratings.alias("n_ratings"),
-        (rating_sum / n_ratings).alias("avg_rating"),
+    hot = F.broadcast(stats.where(is_hot))
+    same_user = F.col("user_id") == F.col("_user")
+    others = valid.join(hot, same_user, "left_anti").join(stats.where(~is_hot), same_user)
+    attached = valid.join(hot, same_user).unionByName(others)
+    return attached.select(
+        *[F.col(c) for c in valid.columns], "rating_sum", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating")
     )
 
 
@@ -267,3 +235,34 @@ def top_products_by_year(normalized: DataFrame, t: int = 10) -> DataFrame:
         .where(F.col("position") <= t)
         .select("year", "position", "product_id", "max_norm_rating")
     )
+
+
+def best_products_support(normalized: DataFrame, t: int = 10) -> DataFrame:
+    """How well each of the t best products earns its place.
+
+    ``n_users`` reviewers stand behind it, ``n_top_users`` of them with its score, and
+    ``runner_up`` is the best rating by another user than the one who set the score: what
+    it would score without them. ``normalized`` should be stored, so that equal
+    ratings stay equal."""
+    top = top_products(max_normalized_rating(normalized), t)
+    # The list has t rows, so only its products' reviews are grouped by user.
+    of_top = normalized.join(F.broadcast(top), "product_id")
+    per_user = of_top.groupBy("position", "product_id", "max_norm_rating", "user_id").agg(F.max("norm_rating").alias("best"))
+    reached = F.col("best") == F.col("max_norm_rating")
+    support = per_user.groupBy("position", "product_id", "max_norm_rating").agg(
+        F.count("*").alias("n_users"), F.count_if(reached).alias("n_top_users"), F.max(F.when(~reached, F.col("best"))).alias("next")
+    )
+    runner_up = F.when(F.col("n_top_users") > 1, F.col("max_norm_rating")).otherwise(F.col("next"))
+    return support.select("position", "product_id", "max_norm_rating", "n_users", "n_top_users", runner_up.alias("runner_up"))
+
+
+def product_score_history(normalized: DataFrame) -> DataFrame:
+    """Per product and calendar month (UTC) with reviews, the best normalized rating so far.
+
+    Reviews are reduced to one row per product and month before anything is sorted.
+    Those without a time from 1970 to 9999 are left out."""
+    month = F.trunc(F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int")), "month")
+    dated = normalized.where((F.col("ts") >= 0) & (F.col("ts") < END_OF_YEAR_9999)).withColumn("month", month)
+    monthly = dated.groupBy("product_id", "month").agg(F.max("norm_rating").alias("best"))
+    so_far = Window.partitionBy("product_id").orderBy("month")
+    return monthly.select("product_id", "month", F.max("best").over(so_far).alias("best_norm_rating"))

@@ -24,6 +24,7 @@ from ratecluster.functions.hashing import uniform_draw
 from ratecluster.functions.vectors import double_sql
 
 MIXED_DIMENSIONS = "feature arrays of a clustering differ in length"
+NOT_FINITE = "every coordinate of a clustering must be a finite number"
 
 
 def check_t(t: int) -> None:
@@ -61,18 +62,22 @@ class Profile:
 
 
 def clustering_profile(cl: DataFrame) -> Profile:
-    """Sizes per cluster and the feature length; fails on mixed lengths.
+    """Sizes per cluster and the feature length; fails on mixed lengths and on
+    coordinates that are null or not finite.
 
     One aggregation whose result has one row per cluster.
     """
     dims = F.coalesce(F.size("features"), F.lit(-1))
+    finite = F.forall("features", lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
     rows = cl.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("size"), F.min(dims).alias("dmin"), F.max(dims).alias("dmax")
+        F.count(F.lit(1)).alias("size"), F.min(dims).alias("dmin"), F.max(dims).alias("dmax"), F.count_if(~finite).alias("bad")
     ).collect()
     lows = {r["dmin"] for r in rows}
     highs = {r["dmax"] for r in rows}
     if len(lows | highs) > 1 or -1 in lows:
         raise ValueError(MIXED_DIMENSIONS)
+    if any(r["bad"] for r in rows):
+        raise ValueError(NOT_FINITE)
     dim = next(iter(lows)) if lows else None
     return Profile({int(r["cluster"]): int(r["size"]) for r in rows}, dim)
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecluster.operators import sampling, silhouette
+from ratecluster import storage
+from ratecluster.operators import refinement, sampling, silhouette
 from ratecluster.sources import tables
 
 DEFAULT_T = 20
@@ -125,3 +126,11 @@ def silhouette_estimate_spread(spark: SparkSession, folder: str, t: int = DEFAUL
 def cluster_pair_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Mean squared distance between the points of every pair of clusters."""
     return silhouette.cluster_pair_distances(_clustering(spark, folder))
+
+
+def refine_clustering(spark: SparkSession, folder: str, iterations: int = 10, out_path: str | None = None) -> DataFrame:
+    """What further k-means rounds change per cluster; the refined clustering, one row
+    per point, is written to ``out_path``."""
+    found = refinement.refine_clustering(_clustering(spark, folder), iterations)
+    storage.write_table(found.clustering.select("point_id", "features", "cluster"), out_path or storage.fresh_folder(spark, "refined_clustering"))
+    return found.report

@@ -33,7 +33,8 @@ def clustering_evaluation_from_lines(spark: SparkSession, folder: str, d: int =
     line number is the point id, and rejected lines are written with their
     reason to ``quarantine`` and counted."""
     lines = line_sources.read_lines(spark, tables.table_path(folder, "pickup_lines"), "parquet")
-    parsed = line_sources.parse_clustered_point_lines(lines, d)
+    # Sizes, sample and scores each read the points, so the lines are parsed once before.
+    parsed = line_sources.parse_clustered_point_lines(lines, d).stored("parsed_pickup_lines")
     quarantine = quarantine or storage.fresh_folder(spark, "pickup_line_quarantine")
     storage.write_table(parsed.rejected, quarantine)
     n_rejected = spark.read.parquet(quarantine).count()

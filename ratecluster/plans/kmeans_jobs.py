@@ -7,14 +7,17 @@ rows and computes only the missing k.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecluster import storage
-from ratecluster.operators import kmeans, silhouette
-from ratecluster.operators.sampling import Profile, clustering_profile
+from ratecluster.functions.vectors import is_finite_point
+from ratecluster.operators import kmeans, labellings, selection
+from ratecluster.operators.labellings import Scores
+from ratecluster.plans.lines import write_clustering_lines
 from ratecluster.sources import lines as line_sources
 from ratecluster.sources import tables
 
@@ -91,13 +94,6 @@ def _ks(kstart: int, h: int) -> list[int]:
     return ks
 
 
-def _t_for(m: int, k: int) -> int:
-    t = m // k
-    if t < 1:
-        raise ValueError(f"t = M // k is {t} for k = {k}; M must be at least k")
-    return t
-
-
 def stored_sweep(spark: SparkSession, store: str, ks: list[int], schema: str,
                  compute: Callable[[int], dict],
                  prepare: Callable[[list[int]], None] | None = None) -> DataFrame:
@@ -122,30 +118,16 @@ def _sweep_store(spark: SparkSession, job: str, folder: str, *params) -> str:
 
 
 class SweepFits:
-    """Final clusterings for several k from the stored seeds, fitted together:
-    every Lloyd round is one pass over the points for all k, and one more pass
-    sizes and costs every final clustering."""
+    """Scores of the clusterings for several k from the stored seeds. All k share their
+    passes over the points, for Lloyd's rounds as well as for the scores."""
 
-    def __init__(self, points: DataFrame, seeds: DataFrame, iterations: int):
-        self.points = points
-        self.seeds = seeds
-        self.iterations = iterations
-        self.centers: dict[int, list[list[float]]] = {}
-        self.summaries: dict[int, dict[int, tuple[int, float]]] = {}
+    def __init__(self, points: DataFrame, seeds: DataFrame, iterations: int, t: Callable[[int], int | None], seed: int = DEFAULT_SEED):
+        self.points, self.seeds, self.iterations, self.t, self.seed = points, seeds, iterations, t, seed
+        self.scores: dict[int, Scores] = {}
 
     def fit(self, ks: list[int]) -> None:
         starts = {k: kmeans.seed_centers(self.seeds, k) for k in ks}
-        centers = kmeans.lloyd_many(self.points, starts, self.iterations)
-        self.centers.update(centers)
-        self.summaries.update(kmeans.assignment_summaries(self.points, centers))
-
-    def clustering(self, k: int):
-        """(clustering, profile, cost) of the final clustering for k."""
-        summary = self.summaries[k]
-        profile = Profile({c: n for c, (n, _) in summary.items()}, 2 if summary else None)
-        cost = sum(c for _, c in summary.values()) if summary else None
-        assigned = kmeans.assign_clusters(self.points, self.centers[k])
-        return assigned.select("point_id", "features", "cluster"), profile, cost
+        self.scores = selection.fit_and_score(self.points, starts, self.iterations, {k: self.t(k) for k in ks}, self.seed)
 
 
 def _with_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,20 +140,16 @@ def silhouette_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_KST
                      seed: int = DEFAULT_SEED, store: str | None = None) -> DataFrame:
     """Per k: Lloyd from the stored seeds, then the sampled silhouette with t = M // k."""
     ks = _ks(kstart, h)
-    for k in ks:
-        _t_for(m, k)
+    t = {k: selection.sample_size(m, k) for k in ks}
     store = store or _sweep_store(spark, "silhouette_sweep", folder, iterations, m, seed)
     points = _with_points(spark, folder)
     seeds = _seeds(spark, folder)
 
-    fits = SweepFits(points, seeds, iterations)
+    fits = SweepFits(points, seeds, iterations, t.get, seed)
 
     def compute(k: int) -> dict:
-        t = _t_for(m, k)
-        clustering, profile, _ = fits.clustering(k)
-        score = silhouette.evaluate_draws(clustering, [(t, seed)], profile=profile).first()
-        return {"k": k, "t": t, "silhouette": score["approx_silhouette"],
-                "n_points": int(score["n_points"])}
+        found = fits.scores[k]
+        return {"k": k, "t": t[k], "silhouette": found.silhouette, "n_points": int(found.sizes.sum())}
 
     try:
         return stored_sweep(spark, store, ks, "k INT, t INT, silhouette DOUBLE, n_points BIGINT",
@@ -198,13 +176,11 @@ def exact_silhouette_sweep(spark: SparkSession, folder: str, kstart: int = DEFAU
     points = _with_points(spark, folder)
     seeds = _seeds(spark, folder)
 
-    fits = SweepFits(points, seeds, iterations)
+    fits = SweepFits(points, seeds, iterations, lambda k: None)
 
     def compute(k: int) -> dict:
-        clustering, profile, _ = fits.clustering(k)
-        score = silhouette.exact_silhouette(clustering, profile=profile).first()
-        return {"k": k, "silhouette": score["silhouette"], "n_points": int(score["n_points"]),
-                "n_clusters": profile.n_clusters}
+        found = fits.scores[k]
+        return {"k": k, "silhouette": found.silhouette, "n_points": int(found.sizes.sum()), "n_clusters": found.n_clusters}
 
     try:
         return stored_sweep(spark, store, ks,
@@ -222,14 +198,18 @@ def cost_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_KSTART, h
     points = _with_points(spark, folder)
     seeds = _seeds(spark, folder)
 
-    fits = SweepFits(points, seeds, iterations)
+    found: dict[int, tuple] = {}
+
+    def fit(missing: list[int]) -> None:
+        centers = kmeans.lloyd_many(points, {k: kmeans.seed_centers(seeds, k) for k in missing}, iterations)
+        found.update(labellings.sizes_and_costs(points, {k: labellings.Labelling(centers[k]) for k in missing}, dim=2))
 
     def compute(k: int) -> dict:
-        _, profile, cost = fits.clustering(k)
-        return {"k": k, "cost": cost, "n_points": profile.n_points}
+        sizes, costs = found[k]
+        return {"k": k, "cost": float(costs.sum()) if sizes.sum() else None, "n_points": int(sizes.sum())}
 
     try:
-        rows = stored_sweep(spark, store, ks, "k INT, cost DOUBLE, n_points BIGINT", compute, fits.fit)
+        rows = stored_sweep(spark, store, ks, "k INT, cost DOUBLE, n_points BIGINT", compute, fit)
     finally:
         points.unpersist()
     previous = F.lag("cost").over(Window.orderBy("k"))
@@ -242,20 +222,16 @@ def cluster_count_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_
     """Per k: sampled silhouette, cost and non-empty clusters; best marks the
     highest silhouette (ties to the smaller k, NULL never best)."""
     ks = _ks(kstart, h)
-    for k in ks:
-        _t_for(m, k)
+    t = {k: selection.sample_size(m, k) for k in ks}
     store = store or _sweep_store(spark, "cluster_count_sweep", folder, iterations, m, seed)
     points = _with_points(spark, folder)
     seeds = _seeds(spark, folder)
 
-    fits = SweepFits(points, seeds, iterations)
+    fits = SweepFits(points, seeds, iterations, t.get, seed)
 
     def compute(k: int) -> dict:
-        t = _t_for(m, k)
-        clustering, profile, cost = fits.clustering(k)
-        score = silhouette.evaluate_draws(clustering, [(t, seed)], profile=profile).first()
-        return {"k": k, "t": t, "silhouette": score["approx_silhouette"], "cost": cost,
-                "n_clusters": profile.n_clusters}
+        found = fits.scores[k]
+        return {"k": k, "t": t[k], "silhouette": found.silhouette, "cost": found.cost, "n_clusters": found.n_clusters}
 
     try:
         rows = stored_sweep(spark, store, ks,
@@ -263,17 +239,7 @@ def cluster_count_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_
                             fits.fit)
     finally:
         points.unpersist()
-    return mark_best(rows)
-
-
-def mark_best(rows: DataFrame) -> DataFrame:
-    """Adds best: true on the row with the highest non-NULL silhouette, ties to the smaller k."""
-    order = Window.orderBy(F.col("silhouette").desc_nulls_last(), F.col("k").asc())
-    ranked = rows.withColumn("_rank", F.row_number().over(order))
-    return ranked.select(
-        *rows.columns,
-        ((F.col("_rank") == 1) & F.col("silhouette").isNotNull()).alias("best"),
-    ).orderBy("k")
+    return selection.mark_best(rows)
 
 
 def cluster_count_sweep_from_lines(spark: SparkSession, folder: str, kstart: int = DEFAULT_KSTART,
@@ -283,22 +249,82 @@ def cluster_count_sweep_from_lines(spark: SparkSession, folder: str, kstart: int
     """The selection job on raw point lines: k-means-parallel starts for each k,
     scored by the sampled silhouette with t = M // k."""
     lines = line_sources.read_lines(spark, tables.table_path(folder, "point_lines"), "parquet")
-    points = kmeans.persist_for_iterations(line_sources.parse_point_lines(lines, d).accepted)
+    points = line_sources.parse_point_lines(lines, d).accepted
+    sweep = selection.silhouette_sweep(points, kstart, h, iterations, m, seed)
+    return selection.mark_best(sweep)
+
+
+def silhouette_sweep_from_lines(spark: SparkSession, folder: str, kstart: int = DEFAULT_KSTART, h: int = DEFAULT_H,
+                                iterations: int = DEFAULT_ITER, m: int = DEFAULT_M, seed: int = DEFAULT_SEED,
+                                quarantine: str | None = None) -> DataFrame:
+    """The sweep of :func:`silhouette_sweep` on raw point lines, which are read once.
+    Rejected lines are written with their reason to ``quarantine`` and counted."""
+    _ks(kstart, h)
+    lines = line_sources.read_lines(spark, tables.table_path(folder, "point_lines"), "parquet")
+    parsed = line_sources.parse_point_lines(lines).stored("parsed_point_lines")
+    storage.write_table(parsed.rejected, quarantine or storage.fresh_folder(spark, "point_line_quarantine"))
+    sweep = selection.silhouette_sweep(parsed.accepted, kstart, h, iterations, m, seed, _stored_starts(spark, folder))
+    return sweep.select("k", "t", "silhouette", "n_points", F.lit(parsed.rejected.count()).cast("bigint").alias("n_rejected"))
+
+
+def _stored_starts(spark: SparkSession, folder: str) -> selection.Starts:
+    seeds = _seeds(spark, folder)
+    return lambda points, k: kmeans.seed_centers(seeds, k)
+
+
+def sweep_step_times(spark: SparkSession, folder: str, partitions: Sequence[int] = (4, 8), kstart: int = DEFAULT_KSTART,
+                     h: int = DEFAULT_H, iterations: int = DEFAULT_ITER, m: int = DEFAULT_M, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How long reading, clustering and scoring take for each k when the points are held
+    in so many ``partitions``. Every count runs the whole sweep anew from the lines."""
+    _ks(kstart, h)
+    if not partitions or min(partitions) < 1:
+        raise ValueError("partition counts must be at least 1")
+    sweeps = []
+    for count in partitions:
+        lines = line_sources.read_lines(spark, tables.table_path(folder, "point_lines"), "parquet")
+        points = line_sources.parse_point_lines(lines).accepted
+        sweep = selection.silhouette_sweep(points, kstart, h, iterations, m, seed, _stored_starts(spark, folder), timings=True, partitions=count)
+        sweeps.append(sweep.withColumn("partitions", F.lit(count)))
+    found = reduce(DataFrame.unionByName, sweeps)
+    return found.select("partitions", "k", "t", "silhouette", "read_ms", "clustering_ms", "silhouette_ms")
+
+
+def kmeans_start_sensitivity(spark: SparkSession, folder: str, kstart: int = DEFAULT_KSTART, h: int = DEFAULT_H,
+                             iterations: int = DEFAULT_ITER, m: int = DEFAULT_M, seed: int = DEFAULT_SEED, sets: int = 10) -> DataFrame:
+    """How far silhouette and cost of each k, and the choice of k, depend on the starts."""
+    if kstart < 2:
+        raise ValueError("kstart must be at least 2")
+    return selection.start_sensitivity(_valid(spark, folder), kstart, h, iterations, m, seed, sets)
+
+
+def embedding_cluster_sweep(spark: SparkSession, folder: str, kstart: int = DEFAULT_KSTART, h: int = DEFAULT_H,
+                            iterations: int = DEFAULT_ITER, m: int = DEFAULT_M, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The selection job on embeddings of any dimension, started from the lowest ids."""
+    vectors = tables.read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("features"))
+    points = vectors.where(is_finite_point(F.col("features"), F.size("features")))
+    lengths = points.agg(F.min(F.size("features")), F.max(F.size("features"))).first()
+    if lengths[0] != lengths[1]:
+        raise ValueError("embeddings differ in length")
+    sweep = selection.silhouette_sweep(points, kstart, h, iterations, m, seed, init="first", id_col="vec_id")
+    return selection.mark_best(sweep.drop("n_points"))
+
+
+def cluster_with_best_k(spark: SparkSession, folder: str, kstart: int = DEFAULT_KSTART, h: int = DEFAULT_H,
+                        iterations: int = DEFAULT_ITER, m: int = DEFAULT_M, seed: int = DEFAULT_SEED, out_path: str | None = None) -> DataFrame:
+    """Every valid point with its cluster under the k that the silhouette favours.
+
+    Under ``out_path``, ``silhouettes`` is a table of every k tried, and ``lines`` has the
+    clustering as text, which the evaluation job reads."""
+    out_path = out_path or storage.fresh_folder(spark, "best_clustering")
+    sweep = silhouette_sweep(spark, folder, kstart, h, iterations, m, seed)
+    storage.write_table(sweep.coalesce(1), f"{out_path}/silhouettes")
+    k = selection.select_k(sweep).first()["k"]
+    points = _with_points(spark, folder)
     try:
-        out = []
-        for k in range(kstart, kstart + h):
-            t = _t_for(m, k)
-            centers = kmeans.fit_kmeans_parallel(points, k, iterations, seed)
-            assigned = kmeans.assign_clusters(points, centers)
-            clustering = assigned.select("point_id", "features", "cluster", "sq_distance")
-            profile = clustering_profile(clustering)
-            score = silhouette.evaluate_draws(clustering, [(t, seed)], profile=profile).first()
-            cost = clustering.agg(F.sum("sq_distance")).first()[0]
-            out.append(Row(k=k, t=t, silhouette=score["approx_silhouette"], cost=cost,
-                           n_clusters=profile.n_clusters, n_points=int(score["n_points"])))
+        centers = kmeans.lloyd(points, kmeans.seed_centers(_seeds(spark, folder), k), iterations)
+        labelled = kmeans.assign_clusters(points, centers).select("point_id", "features", "cluster", F.lit(k).alias("k"))
+        labelled = storage.materialize(spark, labelled, "best_clustering_points")
     finally:
         points.unpersist()
-    rows = spark.createDataFrame(
-        out, "k INT, t INT, silhouette DOUBLE, cost DOUBLE, n_clusters INT, n_points BIGINT"
-    )
-    return mark_best(rows)
+    write_clustering_lines(labelled, f"{out_path}/lines")
+    return labelled

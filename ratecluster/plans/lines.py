@@ -82,7 +82,12 @@ def exact_decimal(x: Column) -> Column:
 def export_clustering_lines(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Writes ``x1,...,xd,cluster`` lines as one text folder (no header) and
     returns point_id with the line."""
-    cl = tables.clustered_pickups(spark, folder)
+    return write_clustering_lines(tables.clustered_pickups(spark, folder), out_path)
+
+
+def write_clustering_lines(cl: DataFrame, out_path: str | None = None) -> DataFrame:
+    """Write any clustering as :func:`export_clustering_lines` does."""
+    spark = cl.sparkSession
     lines = cl.select(
         "point_id",
         F.concat_ws(",", F.array_join(F.transform("features", exact_decimal), ","),

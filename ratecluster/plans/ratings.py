@@ -123,3 +123,14 @@ def best_products(spark: SparkSession, folder: str, t: int = 10) -> DataFrame:
 
     report = best_products_from_reviews(tables.product_reviews(spark, folder), t)
     return report.top.withColumn("n_reviews", F.lit(report.n_reviews).cast("bigint"))
+
+
+def best_products_support(spark: SparkSession, folder: str, t: int = 10) -> DataFrame:
+    """The t best products with the reviewers behind them and their score without the top one."""
+    normalized = storage.materialize(spark, ops.normalize_ratings(_valid(spark, folder)), "normalized_ratings")
+    return ops.best_products_support(normalized, t)
+
+
+def product_score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's best normalized rating so far, month by month."""
+    return ops.product_score_history(ops.normalize_ratings(_valid(spark, folder)))

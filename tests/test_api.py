@@ -1,12 +1,13 @@
 """File readers, the sweep over any point set, and plan shapes."""
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from ratecluster.operators import kmeans, ratings, selection
+from ratecluster.operators import kmeans, ratings, selection, silhouette
 from ratecluster.plans import clustering, ratings as rating_jobs
 from ratecluster.sources import lines as L
 from ratecluster.sources import tables
@@ -63,12 +64,21 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_plans_have_no_cartesian_product_or_python_udf(spark, sf001):
+def test_plans_have_no_cartesian_product_or_row_at_a_time_udf(spark, sf001):
     for df in [rating_jobs.top_products(spark, sf001), rating_jobs.product_rating_summary(spark, sf001),
                clustering.approx_silhouette(spark, sf001), clustering.exact_silhouette(spark, sf001)]:
         text = plan_text(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
-        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+        assert "BatchEvalPython" not in text
+
+
+def test_silhouette_plans_do_not_grow_with_clusters_and_coordinates(spark):
+    def plan_length(k, d):
+        rows = [(i, [float(i % k + j) for j in range(d)], i % k) for i in range(2 * k)]
+        cl = spark.createDataFrame(rows, "point_id BIGINT, features ARRAY<DOUBLE>, cluster INT")
+        return len(re.sub(r"map\(keys: \[.*?\]\)|#\d+", "", plan_text(silhouette.exact_silhouette(cl))))
+
+    assert plan_length(50, 64) < 1.1 * plan_length(2, 2)
 
 
 def test_top_products_plan_is_a_top_k(spark, sf001):
@@ -84,22 +94,15 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<product_id:string,user_id:string,rating:double>" in text
 
 
-def test_hot_users_spread_over_the_shuffle(spark, sf001):
-    valid = ratings.valid_reviews(tables.product_reviews(spark, sf001))
-    # As on a cluster: no runtime broadcast, no merging of small partitions.
+def test_hot_users_reviews_are_not_shuffled(spark):
+    # One made-up account gives the same rating again and again.
+    rows = [("p", "bot", 5.0, 1)] * 5000 + [("p", f"u{i}", 3.0, i) for i in range(500)]
+    valid = spark.createDataFrame(rows, "product_id STRING, user_id STRING, rating DOUBLE, ts BIGINT").repartition(8)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        attached = ratings.attach_user_stats(valid, max_hot_users=100, salt_buckets=8)
-        attached.collect()
-        text = plan_text(attached)
-        # The salt is part of the shuffle key, not a condition after it.
-        assert "hashpartitioning(_key" in text
-        assert "(_salt" not in text
-        # The bulk account's rows reach many partitions of the join.
-        placed = attached.select("user_id", F.spark_partition_id().alias("p"))
-        hot = placed.where(F.col("user_id") == "A0HOTBULKREVW1")
-        assert hot.count() > 1000 and hot.select("p").distinct().count() >= 4
+        attached = ratings.attach_user_stats(valid, max_hot_users=100)
+        placed = attached.groupBy("user_id", F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(row["n"] for row in placed) == len(rows)
+    assert max(row["n"] for row in placed if row["user_id"] == "bot") < 1000

@@ -19,7 +19,7 @@ def test_skew_safe_join_equals_window(spark, sf001):
     by_window = valid.withColumn(
         "norm_rating", F.col("rating") - F.avg("rating").over(Window.partitionBy("user_id")))
     for hot in (3, 10_000):
-        joined = ratings.normalize_ratings(valid, max_hot_users=hot, salt_buckets=5)
+        joined = ratings.normalize_ratings(valid, max_hot_users=hot)
         diff = joined.exceptAll(by_window.select(joined.columns))
         assert joined.count() == valid.count()
         assert diff.count() == 0

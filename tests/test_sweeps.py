@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecluster import storage
-from ratecluster.operators import kmeans, silhouette
+from ratecluster.operators import kmeans, selection, silhouette
 from ratecluster.plans import kmeans_jobs
 from ratecluster.sources import tables
 
@@ -52,10 +52,10 @@ def test_t_below_one_is_an_error(spark, sf0001):
 
 def test_best_mark_rules(spark):
     rows = spark.createDataFrame([(2, 0.5), (3, 0.7), (4, 0.7), (5, None)], "k INT, silhouette DOUBLE")
-    best = {r["k"]: r["best"] for r in kmeans_jobs.mark_best(rows).collect()}
+    best = {r["k"]: r["best"] for r in selection.mark_best(rows).collect()}
     assert best == {2: False, 3: True, 4: False, 5: False}
     nulls = spark.createDataFrame([(2, None), (3, None)], "k INT, silhouette DOUBLE")
-    assert not any(r["best"] for r in kmeans_jobs.mark_best(nulls).collect())
+    assert not any(r["best"] for r in selection.mark_best(nulls).collect())
 
 
 def test_cost_drops_with_k(spark, sf0001):
