@@ -1,442 +1,29 @@
--- Sampled silhouette, cost and non-empty clusters for k = 2..6 from the stored seeds; best marks the highest score.
-WITH pts AS (SELECT point_id, features FROM pickup_points
-        WHERE features IS NOT NULL AND len(features) = 2 AND isfinite(features[1]) AND isfinite(features[2])),
-k2_c0 AS (SELECT DISTINCT cluster, center FROM center_seeds WHERE k = 2),
-k2_a1 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k2_c0 c) WHERE rn = 1),
-k2_c1 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k2_c0 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k2_a1 GROUP BY cluster) n
-    USING (cluster)),
-k2_a2 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k2_c1 c) WHERE rn = 1),
-k2_c2 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k2_c1 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k2_a2 GROUP BY cluster) n
-    USING (cluster)),
-k2_a3 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k2_c2 c) WHERE rn = 1),
-k2_c3 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k2_c2 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k2_a3 GROUP BY cluster) n
-    USING (cluster)),
-k2_a4 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k2_c3 c) WHERE rn = 1),
-k2_c4 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k2_c3 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k2_a4 GROUP BY cluster) n
-    USING (cluster)),
-k2_a5 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k2_c4 c) WHERE rn = 1),
-k2_c5 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k2_c4 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k2_a5 GROUP BY cluster) n
-    USING (cluster)),
-k2_a6 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k2_c5 c) WHERE rn = 1),
-k2_c6 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k2_c5 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k2_a6 GROUP BY cluster) n
-    USING (cluster)),
-k2_a7 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k2_c6 c) WHERE rn = 1),
-k2_c7 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k2_c6 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k2_a7 GROUP BY cluster) n
-    USING (cluster)),
-k2_a8 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k2_c7 c) WHERE rn = 1),
-k2_c8 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k2_c7 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k2_a8 GROUP BY cluster) n
-    USING (cluster)),
-k2_a9 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k2_c8 c) WHERE rn = 1),
-k2_c9 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k2_c8 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k2_a9 GROUP BY cluster) n
-    USING (cluster)),
-k2_a10 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k2_c9 c) WHERE rn = 1),
-k2_c10 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k2_c9 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k2_a10 GROUP BY cluster) n
-    USING (cluster)),
-k2_af AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k2_c10 c) WHERE rn = 1),
-k2_sizes AS (SELECT cluster, count(*) AS size FROM k2_af GROUP BY cluster),
-k2_sample AS (SELECT c.point_id, c.features, c.cluster FROM k2_af c JOIN k2_sizes s USING (cluster)
-    WHERE ('0x' || substr(md5('42:' || c.point_id), 1, 8))::BIGINT / 4294967296.0 < least(500 / s.size, 1.0)),
-k2_dsum AS (SELECT p.point_id, q.cluster AS tc, sum(((p.features[1] - q.features[1]) * (p.features[1] - q.features[1]) + (p.features[2] - q.features[2]) * (p.features[2] - q.features[2]))) AS d FROM k2_af p, k2_sample q GROUP BY 1, 2),
-k2_mj AS (SELECT p.point_id, p.cluster, z.cluster AS tc, coalesce(x.d, 0.0) / least(z.size, 500) AS m
-    FROM k2_af p CROSS JOIN k2_sizes z LEFT JOIN k2_dsum x ON x.point_id = p.point_id AND x.tc = z.cluster),
-k2_ab AS (SELECT point_id, max(m) FILTER (WHERE tc = cluster) AS a, min(m) FILTER (WHERE tc <> cluster) AS b
-    FROM k2_mj GROUP BY point_id, cluster),
-k2_score AS (SELECT 2 AS k, 500 AS t,
-    avg(CASE WHEN b IS NULL THEN NULL WHEN a = 0 AND b = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END) AS silhouette,
-    count(*) AS n_points, (SELECT count(*) FROM k2_sizes) AS n_clusters,
-    (SELECT sum(d) FROM k2_af) AS cost FROM k2_ab),
-k3_c0 AS (SELECT DISTINCT cluster, center FROM center_seeds WHERE k = 3),
-k3_a1 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k3_c0 c) WHERE rn = 1),
-k3_c1 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k3_c0 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k3_a1 GROUP BY cluster) n
-    USING (cluster)),
-k3_a2 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k3_c1 c) WHERE rn = 1),
-k3_c2 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k3_c1 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k3_a2 GROUP BY cluster) n
-    USING (cluster)),
-k3_a3 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k3_c2 c) WHERE rn = 1),
-k3_c3 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k3_c2 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k3_a3 GROUP BY cluster) n
-    USING (cluster)),
-k3_a4 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k3_c3 c) WHERE rn = 1),
-k3_c4 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k3_c3 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k3_a4 GROUP BY cluster) n
-    USING (cluster)),
-k3_a5 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k3_c4 c) WHERE rn = 1),
-k3_c5 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k3_c4 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k3_a5 GROUP BY cluster) n
-    USING (cluster)),
-k3_a6 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k3_c5 c) WHERE rn = 1),
-k3_c6 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k3_c5 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k3_a6 GROUP BY cluster) n
-    USING (cluster)),
-k3_a7 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k3_c6 c) WHERE rn = 1),
-k3_c7 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k3_c6 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k3_a7 GROUP BY cluster) n
-    USING (cluster)),
-k3_a8 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k3_c7 c) WHERE rn = 1),
-k3_c8 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k3_c7 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k3_a8 GROUP BY cluster) n
-    USING (cluster)),
-k3_a9 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k3_c8 c) WHERE rn = 1),
-k3_c9 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k3_c8 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k3_a9 GROUP BY cluster) n
-    USING (cluster)),
-k3_a10 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k3_c9 c) WHERE rn = 1),
-k3_c10 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k3_c9 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k3_a10 GROUP BY cluster) n
-    USING (cluster)),
-k3_af AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k3_c10 c) WHERE rn = 1),
-k3_sizes AS (SELECT cluster, count(*) AS size FROM k3_af GROUP BY cluster),
-k3_sample AS (SELECT c.point_id, c.features, c.cluster FROM k3_af c JOIN k3_sizes s USING (cluster)
-    WHERE ('0x' || substr(md5('42:' || c.point_id), 1, 8))::BIGINT / 4294967296.0 < least(333 / s.size, 1.0)),
-k3_dsum AS (SELECT p.point_id, q.cluster AS tc, sum(((p.features[1] - q.features[1]) * (p.features[1] - q.features[1]) + (p.features[2] - q.features[2]) * (p.features[2] - q.features[2]))) AS d FROM k3_af p, k3_sample q GROUP BY 1, 2),
-k3_mj AS (SELECT p.point_id, p.cluster, z.cluster AS tc, coalesce(x.d, 0.0) / least(z.size, 333) AS m
-    FROM k3_af p CROSS JOIN k3_sizes z LEFT JOIN k3_dsum x ON x.point_id = p.point_id AND x.tc = z.cluster),
-k3_ab AS (SELECT point_id, max(m) FILTER (WHERE tc = cluster) AS a, min(m) FILTER (WHERE tc <> cluster) AS b
-    FROM k3_mj GROUP BY point_id, cluster),
-k3_score AS (SELECT 3 AS k, 333 AS t,
-    avg(CASE WHEN b IS NULL THEN NULL WHEN a = 0 AND b = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END) AS silhouette,
-    count(*) AS n_points, (SELECT count(*) FROM k3_sizes) AS n_clusters,
-    (SELECT sum(d) FROM k3_af) AS cost FROM k3_ab),
-k4_c0 AS (SELECT DISTINCT cluster, center FROM center_seeds WHERE k = 4),
-k4_a1 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k4_c0 c) WHERE rn = 1),
-k4_c1 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k4_c0 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k4_a1 GROUP BY cluster) n
-    USING (cluster)),
-k4_a2 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k4_c1 c) WHERE rn = 1),
-k4_c2 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k4_c1 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k4_a2 GROUP BY cluster) n
-    USING (cluster)),
-k4_a3 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k4_c2 c) WHERE rn = 1),
-k4_c3 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k4_c2 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k4_a3 GROUP BY cluster) n
-    USING (cluster)),
-k4_a4 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k4_c3 c) WHERE rn = 1),
-k4_c4 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k4_c3 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k4_a4 GROUP BY cluster) n
-    USING (cluster)),
-k4_a5 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k4_c4 c) WHERE rn = 1),
-k4_c5 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k4_c4 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k4_a5 GROUP BY cluster) n
-    USING (cluster)),
-k4_a6 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k4_c5 c) WHERE rn = 1),
-k4_c6 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k4_c5 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k4_a6 GROUP BY cluster) n
-    USING (cluster)),
-k4_a7 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k4_c6 c) WHERE rn = 1),
-k4_c7 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k4_c6 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k4_a7 GROUP BY cluster) n
-    USING (cluster)),
-k4_a8 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k4_c7 c) WHERE rn = 1),
-k4_c8 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k4_c7 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k4_a8 GROUP BY cluster) n
-    USING (cluster)),
-k4_a9 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k4_c8 c) WHERE rn = 1),
-k4_c9 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k4_c8 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k4_a9 GROUP BY cluster) n
-    USING (cluster)),
-k4_a10 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k4_c9 c) WHERE rn = 1),
-k4_c10 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k4_c9 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k4_a10 GROUP BY cluster) n
-    USING (cluster)),
-k4_af AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k4_c10 c) WHERE rn = 1),
-k4_sizes AS (SELECT cluster, count(*) AS size FROM k4_af GROUP BY cluster),
-k4_sample AS (SELECT c.point_id, c.features, c.cluster FROM k4_af c JOIN k4_sizes s USING (cluster)
-    WHERE ('0x' || substr(md5('42:' || c.point_id), 1, 8))::BIGINT / 4294967296.0 < least(250 / s.size, 1.0)),
-k4_dsum AS (SELECT p.point_id, q.cluster AS tc, sum(((p.features[1] - q.features[1]) * (p.features[1] - q.features[1]) + (p.features[2] - q.features[2]) * (p.features[2] - q.features[2]))) AS d FROM k4_af p, k4_sample q GROUP BY 1, 2),
-k4_mj AS (SELECT p.point_id, p.cluster, z.cluster AS tc, coalesce(x.d, 0.0) / least(z.size, 250) AS m
-    FROM k4_af p CROSS JOIN k4_sizes z LEFT JOIN k4_dsum x ON x.point_id = p.point_id AND x.tc = z.cluster),
-k4_ab AS (SELECT point_id, max(m) FILTER (WHERE tc = cluster) AS a, min(m) FILTER (WHERE tc <> cluster) AS b
-    FROM k4_mj GROUP BY point_id, cluster),
-k4_score AS (SELECT 4 AS k, 250 AS t,
-    avg(CASE WHEN b IS NULL THEN NULL WHEN a = 0 AND b = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END) AS silhouette,
-    count(*) AS n_points, (SELECT count(*) FROM k4_sizes) AS n_clusters,
-    (SELECT sum(d) FROM k4_af) AS cost FROM k4_ab),
-k5_c0 AS (SELECT DISTINCT cluster, center FROM center_seeds WHERE k = 5),
-k5_a1 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k5_c0 c) WHERE rn = 1),
-k5_c1 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k5_c0 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k5_a1 GROUP BY cluster) n
-    USING (cluster)),
-k5_a2 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k5_c1 c) WHERE rn = 1),
-k5_c2 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k5_c1 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k5_a2 GROUP BY cluster) n
-    USING (cluster)),
-k5_a3 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k5_c2 c) WHERE rn = 1),
-k5_c3 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k5_c2 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k5_a3 GROUP BY cluster) n
-    USING (cluster)),
-k5_a4 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k5_c3 c) WHERE rn = 1),
-k5_c4 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k5_c3 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k5_a4 GROUP BY cluster) n
-    USING (cluster)),
-k5_a5 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k5_c4 c) WHERE rn = 1),
-k5_c5 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k5_c4 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k5_a5 GROUP BY cluster) n
-    USING (cluster)),
-k5_a6 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k5_c5 c) WHERE rn = 1),
-k5_c6 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k5_c5 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k5_a6 GROUP BY cluster) n
-    USING (cluster)),
-k5_a7 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k5_c6 c) WHERE rn = 1),
-k5_c7 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k5_c6 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k5_a7 GROUP BY cluster) n
-    USING (cluster)),
-k5_a8 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k5_c7 c) WHERE rn = 1),
-k5_c8 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k5_c7 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k5_a8 GROUP BY cluster) n
-    USING (cluster)),
-k5_a9 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k5_c8 c) WHERE rn = 1),
-k5_c9 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k5_c8 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k5_a9 GROUP BY cluster) n
-    USING (cluster)),
-k5_a10 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k5_c9 c) WHERE rn = 1),
-k5_c10 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k5_c9 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k5_a10 GROUP BY cluster) n
-    USING (cluster)),
-k5_af AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k5_c10 c) WHERE rn = 1),
-k5_sizes AS (SELECT cluster, count(*) AS size FROM k5_af GROUP BY cluster),
-k5_sample AS (SELECT c.point_id, c.features, c.cluster FROM k5_af c JOIN k5_sizes s USING (cluster)
-    WHERE ('0x' || substr(md5('42:' || c.point_id), 1, 8))::BIGINT / 4294967296.0 < least(200 / s.size, 1.0)),
-k5_dsum AS (SELECT p.point_id, q.cluster AS tc, sum(((p.features[1] - q.features[1]) * (p.features[1] - q.features[1]) + (p.features[2] - q.features[2]) * (p.features[2] - q.features[2]))) AS d FROM k5_af p, k5_sample q GROUP BY 1, 2),
-k5_mj AS (SELECT p.point_id, p.cluster, z.cluster AS tc, coalesce(x.d, 0.0) / least(z.size, 200) AS m
-    FROM k5_af p CROSS JOIN k5_sizes z LEFT JOIN k5_dsum x ON x.point_id = p.point_id AND x.tc = z.cluster),
-k5_ab AS (SELECT point_id, max(m) FILTER (WHERE tc = cluster) AS a, min(m) FILTER (WHERE tc <> cluster) AS b
-    FROM k5_mj GROUP BY point_id, cluster),
-k5_score AS (SELECT 5 AS k, 200 AS t,
-    avg(CASE WHEN b IS NULL THEN NULL WHEN a = 0 AND b = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END) AS silhouette,
-    count(*) AS n_points, (SELECT count(*) FROM k5_sizes) AS n_clusters,
-    (SELECT sum(d) FROM k5_af) AS cost FROM k5_ab),
-k6_c0 AS (SELECT DISTINCT cluster, center FROM center_seeds WHERE k = 6),
-k6_a1 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k6_c0 c) WHERE rn = 1),
-k6_c1 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k6_c0 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k6_a1 GROUP BY cluster) n
-    USING (cluster)),
-k6_a2 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k6_c1 c) WHERE rn = 1),
-k6_c2 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k6_c1 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k6_a2 GROUP BY cluster) n
-    USING (cluster)),
-k6_a3 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k6_c2 c) WHERE rn = 1),
-k6_c3 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k6_c2 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k6_a3 GROUP BY cluster) n
-    USING (cluster)),
-k6_a4 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k6_c3 c) WHERE rn = 1),
-k6_c4 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k6_c3 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k6_a4 GROUP BY cluster) n
-    USING (cluster)),
-k6_a5 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k6_c4 c) WHERE rn = 1),
-k6_c5 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k6_c4 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k6_a5 GROUP BY cluster) n
-    USING (cluster)),
-k6_a6 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k6_c5 c) WHERE rn = 1),
-k6_c6 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k6_c5 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k6_a6 GROUP BY cluster) n
-    USING (cluster)),
-k6_a7 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k6_c6 c) WHERE rn = 1),
-k6_c7 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k6_c6 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k6_a7 GROUP BY cluster) n
-    USING (cluster)),
-k6_a8 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k6_c7 c) WHERE rn = 1),
-k6_c8 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k6_c7 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k6_a8 GROUP BY cluster) n
-    USING (cluster)),
-k6_a9 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k6_c8 c) WHERE rn = 1),
-k6_c9 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k6_c8 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k6_a9 GROUP BY cluster) n
-    USING (cluster)),
-k6_a10 AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k6_c9 c) WHERE rn = 1),
-k6_c10 AS (SELECT c.cluster, coalesce(n.center, c.center) AS center FROM k6_c9 c
-    LEFT JOIN (SELECT cluster, [avg(features[1]), avg(features[2])] AS center FROM k6_a10 GROUP BY cluster) n
-    USING (cluster)),
-k6_af AS (SELECT point_id, features, cluster, d FROM (
-    SELECT p.point_id, p.features, c.cluster, (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]) AS d,
-           row_number() OVER (PARTITION BY p.point_id ORDER BY (p.features[1] - c.center[1]) * (p.features[1] - c.center[1]) + (p.features[2] - c.center[2]) * (p.features[2] - c.center[2]), c.cluster) AS rn
-    FROM pts p, k6_c10 c) WHERE rn = 1),
-k6_sizes AS (SELECT cluster, count(*) AS size FROM k6_af GROUP BY cluster),
-k6_sample AS (SELECT c.point_id, c.features, c.cluster FROM k6_af c JOIN k6_sizes s USING (cluster)
-    WHERE ('0x' || substr(md5('42:' || c.point_id), 1, 8))::BIGINT / 4294967296.0 < least(166 / s.size, 1.0)),
-k6_dsum AS (SELECT p.point_id, q.cluster AS tc, sum(((p.features[1] - q.features[1]) * (p.features[1] - q.features[1]) + (p.features[2] - q.features[2]) * (p.features[2] - q.features[2]))) AS d FROM k6_af p, k6_sample q GROUP BY 1, 2),
-k6_mj AS (SELECT p.point_id, p.cluster, z.cluster AS tc, coalesce(x.d, 0.0) / least(z.size, 166) AS m
-    FROM k6_af p CROSS JOIN k6_sizes z LEFT JOIN k6_dsum x ON x.point_id = p.point_id AND x.tc = z.cluster),
-k6_ab AS (SELECT point_id, max(m) FILTER (WHERE tc = cluster) AS a, min(m) FILTER (WHERE tc <> cluster) AS b
-    FROM k6_mj GROUP BY point_id, cluster),
-k6_score AS (SELECT 6 AS k, 166 AS t,
-    avg(CASE WHEN b IS NULL THEN NULL WHEN a = 0 AND b = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END) AS silhouette,
-    count(*) AS n_points, (SELECT count(*) FROM k6_sizes) AS n_clusters,
-    (SELECT sum(d) FROM k6_af) AS cost FROM k6_ab),
-rows AS (SELECT * FROM k2_score UNION ALL SELECT * FROM k3_score UNION ALL SELECT * FROM k4_score UNION ALL SELECT * FROM k5_score UNION ALL SELECT * FROM k6_score)
-SELECT CAST(k AS INTEGER) AS k, CAST(t AS INTEGER) AS t, silhouette, cost, CAST(n_clusters AS INTEGER) AS n_clusters,
+-- Sampled silhouette and cost for k = 2 to 6; the best k is marked.
+WITH RECURSIVE pts AS (SELECT point_id, features FROM pickup_points
+    WHERE features IS NOT NULL AND len(features) = 2 AND isfinite(features[1]) AND isfinite(features[2])),
+-- Every round puts each point to its nearest center and moves centers to the mean of their points.
+rounds AS (
+    SELECT 0 AS round, k, cluster, center FROM (SELECT DISTINCT k, cluster, center FROM center_seeds WHERE k BETWEEN 2 AND 6)
+    UNION ALL
+    SELECT any_value(round) + 1, k, cluster,
+           CASE WHEN bool_or(own) THEN [avg(features[1]) FILTER (own), avg(features[2]) FILTER (own)] ELSE any_value(center) END
+    FROM (SELECT *, row_number() OVER (PARTITION BY k, point_id ORDER BY (features[1] - center[1]) ** 2 + (features[2] - center[2]) ** 2, cluster) = 1 AS own
+          FROM rounds, pts WHERE round < 10)
+    GROUP BY k, cluster),
+assigned AS (SELECT k, point_id, features, cluster, (features[1] - center[1]) ** 2 + (features[2] - center[2]) ** 2 AS d
+    FROM rounds, pts WHERE round = 10
+    QUALIFY row_number() OVER (PARTITION BY k, point_id ORDER BY d, cluster) = 1),
+sizes AS (SELECT k, cluster, count(*) AS size, 1000 // k AS t FROM assigned GROUP BY k, cluster),
+sample AS (SELECT k, cluster, features FROM assigned JOIN sizes USING (k, cluster)
+    WHERE ('0x' || substr(md5('42:' || point_id), 1, 8))::BIGINT / 4294967296.0 < least(t / size, 1.0)),
+sums AS (SELECT k, p.point_id, q.cluster AS other, sum((p.features[1] - q.features[1]) ** 2 + (p.features[2] - q.features[2]) ** 2) AS d
+    FROM assigned p JOIN sample q USING (k) GROUP BY k, p.point_id, q.cluster),
+means AS (SELECT p.k, p.point_id, p.cluster = z.cluster AS own, coalesce(s.d, 0.0) / least(size, t) AS m
+    FROM assigned p JOIN sizes z ON z.k = p.k LEFT JOIN sums s ON s.k = p.k AND s.point_id = p.point_id AND s.other = z.cluster),
+ab AS (SELECT k, point_id, max(m) FILTER (own) AS a, min(m) FILTER (NOT own) AS b FROM means GROUP BY k, point_id),
+scores AS (SELECT k, CAST(1000 // k AS INTEGER) AS t, count(*) AS n_points,
+    avg(CASE WHEN a = 0 AND b = 0 THEN 0.0 WHEN b IS NOT NULL THEN (b - a) / greatest(a, b) END) AS silhouette FROM ab GROUP BY k),
+costs AS (SELECT k, sum(d) AS cost, CAST(count(DISTINCT cluster) AS INTEGER) AS n_clusters FROM assigned GROUP BY k)
+SELECT k, t, silhouette, cost, n_clusters,
        silhouette IS NOT NULL AND row_number() OVER (ORDER BY silhouette DESC NULLS LAST, k) = 1 AS best
-FROM rows
+FROM scores JOIN costs USING (k)
