@@ -1,112 +1,88 @@
 """A stored per-product score table kept current by merging batches of reviews.
 
-The store keeps, per committed version, four tables: per-user rating sums and
-counts, per (product, user) best rating and review count, per-product scores,
-and the ids of the batches merged so far. Merging a batch
+The store keeps per-user rating sums and counts, per (product, user) the best rating and
+the number of reviews, and the products' scores, each as a table that stores only changed
+rows. Merging a batch
 
-1. folds the batch into the user and pair tables (partial aggregates, no
-   per-review history is kept),
+1. adds the batch to the rows of its users and of its (product, user) pairs,
 2. finds the products touched by any user of the batch — a user's new mean
    moves every score that user contributes to — and recomputes only those
    products from the pair table with the skew-safe user join,
-3. writes the next version of all four tables into a new attempt folder and
-   then one commit marker naming that attempt.
+3. writes the changed rows and then one commit marker naming the batch.
 
-A batch id already merged is skipped, so re-applying a batch changes nothing;
-a merge cut short before its marker is simply redone in a new attempt, and
-nothing written before is replaced or removed.
+A batch id already merged is skipped, so re-applying a batch changes nothing; a merge
+cut short before its marker is redone from the version before.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecluster import storage
+from ratecluster.keyed_table import KeyedTable
 from ratecluster.operators import ratings as ops
 
 USERS_SCHEMA = "user_id STRING, rating_sum DOUBLE, n_ratings BIGINT"
 PAIRS_SCHEMA = "product_id STRING, user_id STRING, max_rating DOUBLE, n BIGINT"
 PRODUCTS_SCHEMA = "product_id STRING, max_norm_rating DOUBLE, n_reviews BIGINT"
-APPLIED_SCHEMA = "batch_id STRING"
 
 
 class ProductScoreStore:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _attempts(self) -> dict[int, str]:
-        """Committed versions and, per version, its committed attempt."""
-        found: dict[int, str] = {}
-        for name in storage.list_names(self.spark, f"{self.path}/commits"):
-            if name.startswith("v="):
-                version, attempt = name[2:].split("-", 1)
-                found.setdefault(int(version), attempt)
-                found[int(version)] = min(found[int(version)], attempt)
-        return found
+        def table(name: str, schema: str, *keys: str, by: str) -> KeyedTable:
+            return KeyedTable(spark, f"{self.path}/{name}", schema, keys, [by], buckets)
 
-    def _table(self, name: str, version: int, attempt: str) -> str:
-        return f"{self.path}/v={version:012d}/{attempt}/{name}"
+        self.users = table("users", USERS_SCHEMA, "user_id", by="user_id")
+        self.pairs = table("pairs", PAIRS_SCHEMA, "product_id", "user_id", by="product_id")
+        self.products_of_users = table("products_of_users", "user_id STRING, product_id STRING", "user_id", "product_id", by="user_id")
+        self.scores = table("scores", PRODUCTS_SCHEMA, "product_id", by="product_id")
 
-    def committed(self) -> int:
-        attempts = self._attempts()
-        return max(attempts) if attempts else 0
+    def _commits(self) -> dict[str, int]:
+        """The merged batches, by a digest of their id, with their version."""
+        names = storage.list_names(self.spark, f"{self.path}/commits")
+        return {name.split("-")[1]: int(name[2:].split("-")[0]) for name in names if name.startswith("v=")}
 
-    def _read(self, name: str, schema: str, version: int, attempt: str | None = None) -> DataFrame:
-        if version == 0:
-            return self.spark.createDataFrame([], schema)
-        attempt = attempt or self._attempts()[version]
-        return self.spark.read.schema(schema).parquet(self._table(name, version, attempt))
+    def committed(self) -> int:
+        return max(self._commits().values(), default=0)
 
     def products(self) -> DataFrame:
-        return self._read("products", PRODUCTS_SCHEMA, self.committed())
-
-    def applied(self) -> DataFrame:
-        return self._read("applied", APPLIED_SCHEMA, self.committed())
+        return self.scores.read(before=self.committed() + 1)
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch of reviews; False when this batch id was merged before."""
-        base = self.committed()
-        applied = self._read("applied", APPLIED_SCHEMA, base)
-        if applied.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        digest, commits = hashlib.sha1(batch_id.encode("utf-8")).hexdigest(), self._commits()
+        if digest in commits:
             return False
-        version = base + 1
-        attempt = uuid.uuid4().hex
-        valid = ops.valid_reviews(batch)
-
-        user_delta = valid.groupBy("user_id").agg(
-            F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings"))
-        users = self._read("users", USERS_SCHEMA, base).unionByName(user_delta).groupBy("user_id").agg(
+        version = max(commits.values(), default=0) + 1
+        reviews = ops.valid_reviews(batch).groupBy("product_id", "user_id").agg(
+            F.max("rating").alias("max_rating"), F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n"))
+        # All tables below take in the same batch, which is read once.
+        reviews = storage.materialize(self.spark, reviews, "merged-batch")
+
+        added = reviews.groupBy("user_id").agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n").alias("n_ratings"))
+        users = self.users.read_of(reviews, version).unionByName(added).groupBy("user_id").agg(
             F.sum("rating_sum").alias("rating_sum"), F.sum("n_ratings").alias("n_ratings"))
-        self._write("users", version, attempt, users)
-
-        pair_delta = valid.groupBy("product_id", "user_id").agg(
-            F.max("rating").alias("max_rating"), F.count(F.lit(1)).alias("n"))
-        pairs = self._read("pairs", PAIRS_SCHEMA, base).unionByName(pair_delta).groupBy(
-            "product_id", "user_id").agg(F.max("max_rating").alias("max_rating"),
-                                         F.sum("n").alias("n"))
-        self._write("pairs", version, attempt, pairs)
-
-        stored_users = self._read("users", USERS_SCHEMA, version, attempt)
-        stored_pairs = self._read("pairs", PAIRS_SCHEMA, version, attempt)
-        touched_users = valid.select("user_id").distinct()
-        touched = stored_pairs.join(touched_users, "user_id", "left_semi").select("product_id").distinct()
-        rescored = ops.attach_user_stats(
-            stored_pairs.join(touched, "product_id", "left_semi"), stored_users
-        ).groupBy("product_id").agg(
+        self.users.write(version, users)
+
+        pairs = reviews.select("product_id", "user_id", "max_rating", "n")
+        known = self.pairs.read_of(reviews, version).join(pairs, ["product_id", "user_id"], "left_semi")
+        self.pairs.write(version, known.unionByName(pairs).groupBy("product_id", "user_id").agg(
+            F.max("max_rating").alias("max_rating"), F.sum("n").alias("n")))
+        self.products_of_users.write(version, pairs.join(known, ["product_id", "user_id"], "left_anti"))
+
+        touched = self.products_of_users.read_of(reviews, version + 1).select("product_id").distinct()
+        touched = storage.materialize(self.spark, touched, "touched-products")
+        of_touched = self.pairs.read_of(touched, version + 1)
+        rescored = ops.attach_user_stats(of_touched, self.users.read_of(of_touched, version + 1)).groupBy("product_id").agg(
             F.max(F.col("max_rating") - F.col("avg_rating")).alias("max_norm_rating"),
             F.sum("n").alias("n_reviews"),
         )
-        kept = self._read("products", PRODUCTS_SCHEMA, base).join(touched, "product_id", "left_anti")
-        self._write("products", version, attempt, kept.unionByName(rescored))
-
-        ids = applied.unionByName(self.spark.range(1).select(F.lit(batch_id).alias("batch_id")))
-        self._write("applied", version, attempt, ids)
-        storage.write_marker(self.spark, f"{self.path}/commits/v={version:012d}-{attempt}")
+        self.scores.write(version, rescored)
+        storage.write_marker(self.spark, f"{self.path}/commits/v={version:012d}-{digest}")
         return True
-
-    def _write(self, name: str, version: int, attempt: str, df: DataFrame) -> None:
-        storage.write_table(df, self._table(name, version, attempt))

@@ -1,9 +1,9 @@
 """Streaming ratings: running per-user statistics and a live top-products list.
 
 Progress is kept in the stream's checkpoint folder, and every micro-batch's
-result is written as a numbered snapshot of the output table keyed by the
-batch id. Spark re-runs an unfinished batch with the same rows after a
-restart, and rewriting that snapshot gives the same table, so rows are neither
+changes are written as a version of the output table that carries the batch's
+number. Spark re-runs an unfinished batch with the same rows after a
+restart, and writing that version again gives the same table, so rows are neither
 lost nor counted twice.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecluster import storage
+from ratecluster.keyed_table import KeyedTable
 from ratecluster.operators import ratings as ops
 from ratecluster.plans.incremental import ProductScoreStore
 from ratecluster.sources.streams import table_stream
@@ -22,6 +23,11 @@ USER_STATS_SCHEMA = "user_id STRING, rating_sum DOUBLE, n_ratings BIGINT, avg_ra
 TOP_SCHEMA = "position INT, product_id STRING, max_norm_rating DOUBLE"
 
 
+def user_stats_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The per-user table of a stream, of which each batch writes the users it changes."""
+    return KeyedTable(spark, path, USER_STATS_SCHEMA, ["user_id"])
+
+
 def run_user_rating_stats(reviews: DataFrame, table_path: str, checkpoint: str,
                           available_now: bool = True):
     """Start the stream that keeps per-user statistics in ``table_path``.
@@ -29,24 +35,13 @@ def run_user_rating_stats(reviews: DataFrame, table_path: str, checkpoint: str,
     The per-user sums and counts are Spark's streaming aggregation state; each
     batch's changed users replace their rows in the table.
     """
-    spark = reviews.sparkSession
-    table = storage.VersionedTable(spark, table_path)
+    table = user_stats_table(reviews.sparkSession, table_path)
     totals = ops.valid_reviews(reviews).groupBy("user_id").agg(
         F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings")
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        # Read twice below; without this the streaming state would be updated twice.
-        changed = changed.withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings")).persist()
-        previous = table.read_latest(USER_STATS_SCHEMA, before=batch_id)
-        if previous is None:
-            merged = changed
-        else:
-            merged = previous.join(changed.select("user_id"), "user_id", "left_anti").unionByName(changed)
-        try:
-            table.write(batch_id, merged.select("user_id", "rating_sum", "n_ratings", "avg_rating"))
-        finally:
-            changed.unpersist()
+        table.write(batch_id, changed.withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings")))
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -91,7 +86,7 @@ def streaming_user_rating_stats(spark: SparkSession, folder: str, work: str | No
     work = work or storage.fresh_folder(spark, "streaming_user_rating_stats")
     reviews = table_stream(spark, folder, "product_reviews", REVIEWS_SCHEMA, max_files_per_trigger)
     run_user_rating_stats(reviews, f"{work}/table", f"{work}/checkpoint").awaitTermination()
-    return latest_table(spark, f"{work}/table", USER_STATS_SCHEMA)
+    return user_stats_table(spark, f"{work}/table").read()
 
 
 def streaming_top_products(spark: SparkSession, folder: str, t: int = 10, work: str | None = None,

@@ -11,7 +11,7 @@ from ratecluster.sources import tables
 
 def test_batches_merge_to_the_full_result(spark, sf001):
     reviews = tables.product_reviews(spark, sf001)
-    store = ProductScoreStore(spark, tempfile.mkdtemp(prefix="scores-") + "/store")
+    store = ProductScoreStore(spark, tempfile.mkdtemp(prefix="scores-") + "/store", buckets=4)
     bucket = F.pmod(F.xxhash64(*reviews.columns), F.lit(3))
     batches = [reviews.where(bucket == i) for i in range(3)]
     assert store.merge(batches[0], "a")
@@ -33,7 +33,7 @@ def test_batches_merge_to_the_full_result(spark, sf001):
 
 def test_reapplying_changes_nothing(spark, sf0001):
     reviews = tables.product_reviews(spark, sf0001)
-    store = ProductScoreStore(spark, tempfile.mkdtemp(prefix="scores-") + "/store")
+    store = ProductScoreStore(spark, tempfile.mkdtemp(prefix="scores-") + "/store", buckets=4)
     store.merge(reviews, "only")
     before = store.products().collect()
     assert not store.merge(reviews, "only")

@@ -38,7 +38,7 @@ def test_user_stats_survive_a_restart(spark, sf001):
     move_in(spark, staged[2:], source)
     stream = spark.readStream.schema(REVIEWS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
     ratings_stream.run_user_rating_stats(stream, f"{work}/table", f"{work}/ck").awaitTermination()
-    got = ratings_stream.latest_table(spark, f"{work}/table", ratings_stream.USER_STATS_SCHEMA)
+    got = ratings_stream.user_stats_table(spark, f"{work}/table").read()
     expected = ratings.user_rating_stats(ratings.valid_reviews(reviews))
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(got.columns)).count() == 0
