@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from ratecluster.llm.text import ids_and_bytes
 
 BLOCK = 64
+#: Sections of a text whose words are looked up at once. Memory grows with this, not with the text.
+SECTIONS = 64
 SHINGLE = 5
 MARKS = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 
@@ -137,6 +139,14 @@ class ItemIndex:
         reach = np.bincount(inverse, np.tile(self.weights[at], 2)) + self.common[cells % len(self.ids)]
         return np.unique(np.maximum(cells[reach >= self.threshold] // len(self.ids) - 1, 0))
 
+    def all_passages(self, sections: np.ndarray, terms: np.ndarray) -> Iterator[int]:
+        """The passages of a text of any length, a few sections at a time. Each part also
+        looks at the section after it, where its last passage ends."""
+        for first in range(0, int(sections[-1]) + 1, SECTIONS):
+            low, high = np.searchsorted(sections, [first, first + SECTIONS + 1])
+            found = self.passages(sections[low:high], terms[low:high])
+            yield from found[(found >= first) & (found < first + SECTIONS)]
+
     def search(self, words: np.ndarray) -> list[tuple[int, float]]:
         """All items whose score for the distinct ``words`` reaches the threshold."""
         end, found, threshold = len(self.ids), [], self.threshold
@@ -190,7 +200,7 @@ class ItemIndex:
         pairs = np.unique(places // self.longest * len(self.postings) + terms[places])
         sections, terms = np.divmod(pairs, len(self.postings))
         best: dict[int, tuple[float, float, float]] = {}
-        for section in self.passages(sections, terms):
+        for section in self.all_passages(sections, terms):
             low, high = np.searchsorted(sections, [section, section + 2])
             passage, held = words[section * self.longest : (section + 2) * self.longest], {}
             for item, score in self.search(np.unique(terms[low:high])):

@@ -164,7 +164,8 @@ def place(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     within = Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "start", "ids_crc32")
     numbered = salted.withColumn("place", F.row_number().over(within) - 1).join(bases, ["length", "salt"])
     numbered = numbered.withColumn("number", F.col("place") + F.col("base"))
-    found = numbered.join(plan.withColumnRenamed("length", "of"), (F.col("length") == F.col("of")) & F.col("number").between(F.col("first"), F.col("last")))
+    # The plan's size depends on the capacity, not on the corpus. Pieces of a common length stay where they are.
+    found = numbered.join(F.broadcast(plan.withColumnRenamed("length", "of")), (F.col("length") == F.col("of")) & F.col("number").between(F.col("first"), F.col("last")))
     turn = F.col("number") - F.col("first")
     return found.select(
         *pieces.columns,

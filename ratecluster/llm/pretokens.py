@@ -14,10 +14,15 @@ from pathlib import Path
 
 from tokenizers import Tokenizer
 
-MOST_WORDS = 1_000_000
+MOST_WORDS = 1_500_000
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
+#: How byte-level tokenizers write bytes: those that can't be printed as letters from U+0100 on.
+PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = {byte: 0x100 + place for place, byte in enumerate(sorted({*range(256)} - {*PRINTED}))}
+
+
 def load(path: str) -> str:
     """A tokenizer file as text, to be sent along with the tasks."""
     definition = Path(path).read_text(encoding="utf-8")
@@ -44,10 +49,14 @@ class WordTokens(dict):
         self.tokenizer.no_padding()
         special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(b"|".join(map(re.escape, special)) or rb"(?!)")
-        self.pieces: dict[str, object] = {}
         #: Whether letters are lower-cased and set apart from the marks after them,
         #: and no special token is made of letters.
         self.plain = self.ids("Ab.,") == self.ids("ab") + self.ids(".,") and not any(token.isalpha() for token in special)
+        #: Whether letters of all scripts are kept together and their bytes written as letters.
+        self.byte_letters = self.plain and all(
+            self.tokenizer.pre_tokenizer.pre_tokenize_str(text) == [(text.encode().decode("latin-1").translate(BYTE_LETTERS), (0, len(text)))]
+            for text in ("é", "größe", "слово", "日本語", "한국어")
+        )
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -58,17 +67,26 @@ class WordTokens(dict):
     def __missing__(self, word: bytes) -> object:
         if len(self) >= MOST_WORDS:
             self.clear()
-            self.pieces.clear()
         if self.plain and word.isalpha():  # only ASCII letters
-            found = self.piece(word.lower().decode())
+            small = word.lower()
+            found = self.piece(word.decode()) if small == word else self[small]
         elif self.plain and not self.special.search(word) and self.ends_in_marks(word):
             letters = word.rstrip(MARKS)
             found = self[letters] + self[word[len(letters) :]]
         else:
-            found = self.value(self.ids(word.decode()))
+            letters = self.only_letters(word)
+            found = self.piece(letters) if letters else self.value(self.ids(word.decode()))
         self[word] = found
         return found
 
+    def only_letters(self, word: bytes) -> str:
+        """The single pre-token of a word of letters, also other than ASCII; else nothing."""
+        text = word.decode()
+        if not self.byte_letters or not text.isalpha():
+            return ""
+        normal = self.tokenizer.normalizer.normalize_str(text)
+        return normal.encode().decode("latin-1").translate(BYTE_LETTERS) if normal.isalpha() else ""
+
     def ends_in_marks(self, word: bytes) -> bool:
         """Whether marks end the word and follow a letter, also after normalizing."""
         letters = word.rstrip(MARKS)
@@ -77,9 +95,7 @@ class WordTokens(dict):
         return letters[-1:].isalpha() or self.tokenizer.normalizer.normalize_str(letters.decode()).isalpha()
 
     def piece(self, piece: str) -> object:
-        if piece not in self.pieces:
-            self.pieces[piece] = self.value([token.id for token in self.tokenizer.model.tokenize(piece)])
-        return self.pieces[piece]
+        return self.value([token.id for token in self.tokenizer.model.tokenize(piece)])
 
 
 class WordCounts(WordTokens):

@@ -185,9 +185,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     found = repeated_passages(docs, window)
     changed = found.select(F.col("doc_id").alias("changed_id"), F.col("digest").alias("changed_digest"), F.col("text").alias("rest"))
     same = (docs["doc_id"] == changed["changed_id"]) & (F.md5(docs["text"]) == changed["changed_digest"])
-    joined = docs.join(changed, same, "left").where(F.col("rest").isNull() | F.col("rest").rlike(r"[^\x20\x09-\x0D]"))
-    now = {"text": F.coalesce("rest", docs["text"])}
+    # Columns of the documents may have any name, this one too.
+    rest = changed["rest"]
+    joined = docs.join(changed, same, "left").where(rest.isNull() | rest.rlike(r"[^\x20\x09-\x0D]"))
+    now = {"text": F.coalesce(rest, docs["text"])}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        now["n_chars"] = F.when(F.col("rest").isNull(), docs["n_chars"]).otherwise(F.char_length("rest").cast(kind))
+        now["n_chars"] = F.when(rest.isNull(), docs["n_chars"]).otherwise(F.char_length(rest).cast(kind))
     return joined.select(*[now[name].alias(name) if name in now else docs[name] for name in docs.columns])
