@@ -6,9 +6,12 @@ phrase starts to count in the step after both phrases one word shorter reached
 the threshold, in whatever shard that is, and stops after one full cycle. So
 phrases of all lengths are counted side by side, each exactly once per text.
 
+Nearly all phrases are rare, so these scans count hashes, not words. Hashes that
+fall together can only make a phrase look more frequent. A last scan counts the words
+of the phrases that are left, and drops those below the threshold.
+
 Tasks learn which phrases reached the threshold, and when, from a filter of fixed
-size. It may take a rare phrase for a frequent one. Such a phrase then only makes
-longer ones count that stay below the threshold themselves.
+size. It too may only take a rare phrase for a frequent one.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecluster.llm.text import mix
-from ratecluster.storage import drop_folder, fresh_folder, write_table
+from ratecluster.storage import drop_folder, fresh_folder, materialize
 
 BREAKS = re.compile(rb"[.,;:!?\n-\r]+")
 BREAK = b"."
@@ -33,19 +36,11 @@ AFTER_WORD = re.compile(rb"[ .,;:!?\t-\r]")
 BLOCK = 1 << 22
 NEVER = 1 << 14
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+HASHES = "hash long, size int, began int, n long"
+PHRASES = "lang string, phrase binary, size int, n long"
+PHRASE_NAMES = ["lang", "phrase", "size", "n"]
 CODED = "lang string, old long, kinds binary, hashes binary, codes binary"
 CODED_NAMES = ["lang", "old", "kinds", "hashes", "codes"]
-COUNTS = "lang string, phrase binary, size int, began int, n long"
-COUNT_NAMES = ["lang", "phrase", "size", "began", "n"]
-
-
-def phrase_hash(lang: str, phrase: bytes) -> int:
-    """The hash that :func:`count_words` builds up word by word."""
-    seed = xxhash.xxh3_64_intdigest(lang)
-    first, *others = (np.array([xxhash.xxh3_64_intdigest(word, seed)], np.uint64) for word in phrase.split(b" "))
-    for other in others:
-        first = mix(first * SPREAD + other)
-    return int(first[0])
 
 
 class Reached:
@@ -64,14 +59,8 @@ class Reached:
         """Mark the places of these phrases; whether there are any. They come as bits, 64
         to a number, so the driver gets ``slots / 64`` rows at most."""
         mask = len(self.steps) - 1
-
-        def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                hashes = [phrase_hash(lang, phrase) for lang, phrase in zip(*(column.to_pylist() for column in batch.columns))]
-                found = [place & mask for value in hashes for place in (value, value >> 32)]
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["place"])
-
-        bits = phrases.select("lang", "phrase").mapInArrow(places, "place long").groupBy(F.expr("place div 64").alias("at"))
+        place = F.explode(F.array(F.expr(f"hash & {mask}L"), F.expr(f"shiftrightunsigned(hash, 32) & {mask}L")))
+        bits = phrases.select(place.alias("place")).groupBy(F.expr("place div 64").alias("at"))
         found = bits.agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toArrow()
         at, values = found["at"].to_numpy(), found["bits"].to_numpy().astype("<i8")
         marked = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
@@ -115,52 +104,81 @@ def coded_texts(texts: DataFrame, longest: int) -> DataFrame:
     return texts.mapInArrow(run, CODED)
 
 
-def count_words(row: dict, reached: Reached, step: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """The phrases in a row of :func:`coded_texts` that count in this step.
+def longer_phrases(hashes: np.ndarray, codes: np.ndarray, since: np.ndarray, reached: Reached, step: int, longest: int) -> Iterator[tuple]:
+    """Per size from two words on: where phrases begin of which both parts, one word
+    shorter, reached the threshold before ``step``; the steps they count from; their
+    hashes; and the steps in which they reached the threshold themselves.
 
-    Phrases are told apart by the words in them; hashes only serve the filter."""
-    lang, old, kinds = row["lang"], row["old"], pa.array(row["kinds"].split(b" "), pa.binary())
-    word_hash, codes = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["codes"], np.int32).astype(np.int64)
-    if not len(codes):
-        return
-    is_word = pc.not_equal(kinds, BREAK).to_numpy(zero_copy_only=False)
-
-    def rows(phrases: pa.Array, size: int, began: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        columns = [np.full(len(phrases), size, np.int32), began.astype(np.int32), counts.astype(np.int64)]
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases, *map(pa.array, columns)], names=COUNT_NAMES)
-
-    if step < shards:
-        counts = np.bincount(codes[old:], minlength=len(kinds)) * is_word
-        kept = np.flatnonzero(counts)
-        yield rows(kinds.take(pa.array(kept)), 1, np.zeros(len(kept)), counts[kept])
-        yield rows(pa.array([b""]), 0, np.zeros(1), counts.sum(keepdims=True))
-    hashes = word_hash[codes]
-    since = np.where(is_word, reached.since(word_hash), NEVER)[codes]
+    ``hashes`` are those of the words, ``codes`` the words and ``since`` their steps."""
+    of_phrases = hashes[codes]
     for size in range(2, longest + 1):
         at = np.flatnonzero((since[:-1] < step) & (since[1:] < step))
         began = np.maximum(since[at], since[at + 1]) + 1
+        found = mix(of_phrases[at] * SPREAD + hashes[codes[at + size - 1]])
         # Where no such phrase begins, nothing longer does.
-        before, hashes, since = hashes, np.zeros_like(hashes), np.full_like(since, NEVER)
-        hashes[at] = mix(before[at] * SPREAD + word_hash[codes[at + size - 1]])
-        since[at] = np.maximum(reached.since(hashes[at]), began)
-        counted = (began + shards > step) & (at + size - 1 >= old)
-        at, began = at[counted], began[counted]
-        ids = codes[at]
-        for place in range(1, size):
-            _, first, ids, counts = np.unique(ids * len(kinds) + codes[at + place], return_index=True, return_inverse=True, return_counts=True)
-        parts = [kinds.take(pa.array(codes[at[first] + place])) for place in range(size)]
-        yield rows(pc.binary_join_element_wise(*parts, b" "), size, began[first], counts)
+        of_phrases, since = np.zeros_like(of_phrases), np.full_like(since, NEVER)
+        of_phrases[at], since[at] = found, np.maximum(reached.since(found), began)
+        yield size, at, began, found, since[at]
+
+
+def read_words(row: dict, reached: Reached) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of a row of :func:`coded_texts`: the distinct words, whether each is a word and no
+    break, their hashes, the text's words by number, and when these reached the threshold."""
+    kinds = pa.array(row["kinds"].split(b" "), pa.binary())
+    hashes, codes = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["codes"], np.int32).astype(np.int64)
+    is_word = pc.not_equal(kinds, BREAK).to_numpy(zero_copy_only=False)
+    return kinds, is_word, hashes, codes, np.where(is_word[: len(hashes)], reached.since(hashes), NEVER)[codes]
 
 
-def count_shard(coded: DataFrame, reached: Reached, step: int, shards: int, longest: int) -> DataFrame:
-    """Occurrences, in these texts, of all phrases that count in this step."""
+def count_hashes(coded: DataFrame, reached: Reached, step: int, shards: int, longest: int) -> DataFrame:
+    """Occurrences, by hash, of the phrases that count in this step."""
+
+    def count(size: int, began: int, hashes: np.ndarray) -> pa.RecordBatch:
+        found, n = np.unique(hashes, return_counts=True)
+        columns = found.view(np.int64), np.full(len(found), size, np.int32), np.full(len(found), began, np.int32), n
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["hash", "size", "began", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield from count_words(row, reached, step, shards, longest)
+        for row in (row for batch in batches for row in batch.to_pylist() if row["codes"]):
+            _, is_word, hashes, codes, since = read_words(row, reached)
+            if step < shards:
+                new = codes[row["old"] :]
+                new = new[is_word[new]]
+                yield count(1, 0, hashes[new])
+            for size, at, began, found, _ in longer_phrases(hashes, codes, since, reached, step, longest):
+                new = at + size - 1 >= row["old"]
+                for start in range(max(1, step - shards + 1), step + 1):
+                    yield count(size, start, found[new & (began == start)])
+
+    return coded.select(*CODED_NAMES).mapInArrow(run, HASHES)
+
+
+def count_phrases(coded: DataFrame, reached: Reached, longest: int) -> DataFrame:
+    """Occurrences, by their words, of the phrases that reached the threshold, and of all
+    words as the phrase of size 0."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist() if row["codes"]):
+            kinds, is_word, hashes, codes, since = read_words(row, reached)
+
+            def count(size: int, at: np.ndarray) -> pa.RecordBatch:
+                at = at[at + size - 1 >= row["old"]]
+                ids = np.zeros(len(at), np.int64)
+                for place in range(size):
+                    _, first, ids, n = np.unique(ids * len(kinds) + codes[at + place], return_index=True, return_inverse=True, return_counts=True)
+                phrases = pc.binary_join_element_wise(*[kinds.take(pa.array(codes[at[first] + place])) for place in range(size)], b" ")
+                langs, sizes = pa.array([row["lang"]] * len(n), pa.string()), pa.array(np.full(len(n), size, np.int32))
+                return pa.RecordBatch.from_arrays([langs, phrases, sizes, pa.array(n)], names=PHRASE_NAMES)
+
+            n_words = int(is_word[codes[row["old"] :]].sum())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["lang"]]), pa.array([b""]), pa.array([0], pa.int32()), pa.array([n_words])], names=PHRASE_NAMES
+            )
+            yield count(1, np.flatnonzero(since < NEVER))
+            for size, at, _, _, reached_at in longer_phrases(hashes, codes, since, reached, NEVER, longest):
+                yield count(size, at[reached_at < NEVER])
 
-    return coded.select(*CODED_NAMES).mapInArrow(run, COUNTS)
+    return coded.select(*CODED_NAMES).mapInArrow(run, PHRASES)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards: int = 2, slots: int = 1 << 22) -> DataFrame:
@@ -188,25 +206,26 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards
 
     reached, last_new, step = Reached(slots), -1, 0
     while step <= last_new + shards:
-        counts = count_shard(coded.where(F.col("shard") == step % shards), reached, step, shards, longest)
+        counts = count_hashes(coded.where(F.col("shard") == step % shards), reached, step, shards, longest)
         counts = counts.withColumn("reached", F.lit(None).cast("int"))
         if step:
-            counts = counts.union(spark.read.schema(f"{COUNTS}, reached int, open boolean").parquet(table(step - 1)).where("open").drop("open"))
-        total = counts.groupBy("lang", "phrase", "size").agg(
-            F.min("began").alias("began"), F.sum("n").alias("n"), F.min("reached").alias("reached")
-        )
+            counts = counts.union(spark.read.schema(f"{HASHES}, reached int, open boolean").parquet(table(step - 1)).where("open").drop("open"))
+        total = counts.groupBy("hash", "size", "began").agg(F.sum("n").alias("n"), F.min("reached").alias("reached"))
         total = total.withColumn("reached", F.coalesce("reached", F.when(F.col("n") >= least, step)))
-        kept = total.withColumn("open", F.col("began") + shards > step + 1).where("open or size = 0 or reached is not null")
+        kept = total.withColumn("open", F.col("began") + shards > step + 1).where(f"open or reached = {step}")
         kept.write.partitionBy("open").parquet(table(step))
         if step:
-            drop_folder(spark, f"{table(step - 1)}/open=true")
-        now = spark.read.schema(f"{COUNTS}, reached int").parquet(table(step))
-        if reached.add(now.where((F.col("reached") == step) & F.col("size").between(1, longest - 1)), step):
+            drop_folder(spark, table(step - 1))
+        now = spark.read.schema(f"{HASHES}, reached int").parquet(table(step)).where(F.col("reached") == step)
+        if reached.add(now.where(F.col("size") < longest), step):
             last_new = step
+        reached.add(now.where(F.col("size") == longest), step)
         step += 1
-    drop_folder(spark, f"{folder}/texts")
-    found = spark.read.schema(COUNTS + ", step int, open boolean").parquet(f"{folder}/counts").where("not open")
-    return found.select("lang", F.col("phrase").cast("string").alias("phrase"), "size", "n")
+    found = count_phrases(coded, reached, longest).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    found = found.where((F.col("n") >= least) | (F.col("size") == 0))
+    found = materialize(spark, found.select("lang", F.col("phrase").cast("string").alias("phrase"), "size", "n"), "frequent-phrases")
+    drop_folder(spark, folder)
+    return found
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, most: int = 2000, shards: int = 2) -> DataFrame:
