@@ -62,6 +62,20 @@ def user_rating_stats(valid: DataFrame) -> DataFrame:
     )
 
 
+def join_spread(rows: DataFrame, stats: DataFrame, key: str, count: str, max_hot: int = MAX_HOT_USERS, how: str = "left") -> DataFrame:
+    """``rows`` with the columns of ``stats``, a written table with one row per ``key``.
+
+    ``count`` is the number of rows behind each key. Keys with more than
+    ``1 / max_hot`` of the total are at most ``max_hot``, so they are broadcast and
+    their rows stay where they are; only the others' rows are shuffled."""
+    stats = stats.withColumnRenamed(key, "_key")
+    is_hot = F.col(count) * F.lit(max_hot) > stats.agg(F.sum(count)).scalar()
+    hot = F.broadcast(stats.where(is_hot))
+    same = F.col(key) == F.col("_key")
+    others = rows.join(hot, same, "left_anti").join(stats.where(~is_hot), same, how)
+    return rows.join(hot, same).unionByName(others).drop("_key")
+
+
 def attach_user_stats(valid: DataFrame, stats: DataFrame | None = None, max_hot_users: int = MAX_HOT_USERS) -> DataFrame:
     """Every valid review with its user's rating_sum, n_ratings and avg_rating.
 
@@ -71,14 +85,7 @@ def attach_user_stats(valid: DataFrame, stats: DataFrame | None = None, max_hot_
     """
     if stats is None:
         stats = materialize(valid.sparkSession, user_rating_stats(valid), "user-rating-stats")
-    stats = stats.select(F.col("user_id").alias("_user"), "rating_sum", "n_ratings")
-    total = stats.agg(F.sum("n_ratings")).scalar()
-    is_hot = F.col("n_ratings") * F.lit(max_hot_users) > total
-    # At most max_hot_users rows: each hot user has more than total/max_hot_users.
-    hot = F.broadcast(stats.where(is_hot))
-    same_user = F.col("user_id") == F.col("_user")
-    others = valid.join(hot, same_user, "left_anti").join(stats.where(~is_hot), same_user)
-    attached = valid.join(hot, same_user).unionByName(others)
+    attached = join_spread(valid, stats.select("user_id", "rating_sum", "n_ratings"), "user_id", "n_ratings", max_hot_users, how="inner")
     return attached.select(
         *[F.col(c) for c in valid.columns], "rating_sum", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating")
     )
@@ -266,3 +273,111 @@ def product_score_history(normalized: DataFrame) -> DataFrame:
     monthly = dated.groupBy("product_id", "month").agg(F.max("norm_rating").alias("best"))
     so_far = Window.partitionBy("product_id").orderBy("month")
     return monthly.select("product_id", "month", F.max("best").over(so_far).alias("best_norm_rating"))
+
+
+def best_products_backtest(valid: DataFrame, t: int = 10) -> DataFrame:
+    """Every year's t best products by the reviews known then, and their ratings a year later.
+
+    Users' means are those at the end of each year, so one old review has another
+    normalized rating every year. Reviews are first reduced to one row per product,
+    user and year. Each then counts for its own and all later years that have
+    reviews, and is reduced again before the shuffle. Users come with one array of means."""
+    if t < 1:
+        raise ValueError("t must be at least 1")
+    spark = valid.sparkSession
+    dated = valid.withColumn("year", utc_year(F.col("ts")).cast("int")).where("year IS NOT NULL")
+    yearly = dated.groupBy("product_id", "user_id", "year").agg(
+        F.max("rating").alias("best"), F.sum("rating").alias("rating_sum"), F.count("*").alias("n")
+    )
+    yearly = materialize(spark, yearly, "yearly-ratings")
+    # Years have four digits, so this list is short whatever the number of reviews.
+    years = sorted(row.year for row in yearly.select("year").distinct().collect())
+    if not years:
+        years = [1970]
+
+    def mean_by(year: Column) -> Column:
+        known = F.filter("by_year", lambda x: x["year"] <= year)
+        total = F.aggregate(known, F.lit(0.0), lambda so_far, x: so_far + x["rating_sum"])
+        n = F.aggregate(known, F.lit(0.0), lambda so_far, x: so_far + x["n"])
+        return F.struct(year.alias("as_of"), F.try_divide(total, n).alias("mean"))
+
+    by_year = yearly.groupBy("user_id", "year").agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n").alias("n"))
+    users = by_year.groupBy("user_id").agg(F.sum("n").alias("n_ratings"), F.collect_list(F.struct("year", "rating_sum", "n")).alias("by_year"))
+    users = users.select("user_id", "n_ratings", F.transform(F.array(*map(F.lit, years)), mean_by).alias("means"))
+    users = materialize(spark, users, "user-means-by-year")
+
+    known = join_spread(yearly, users, "user_id", "n_ratings", how="inner").select("*", F.inline("means")).where("as_of >= year")
+    new = F.col("as_of") == F.col("year")
+    scores = known.groupBy("product_id", "as_of").agg(
+        F.max(F.col("best") - F.col("mean")).alias("max_norm_rating"),
+        F.sum(F.when(new, F.col("n"))).alias("n"),
+        F.sum(F.when(new, F.col("rating_sum") - F.col("n") * F.col("mean"))).alias("norm_sum"),
+    )
+    of_product = Window.partitionBy("product_id").orderBy("as_of")
+    follows = F.lead("as_of").over(of_product) == F.col("as_of") + 1
+    later = {name: F.when(follows, F.lead(name).over(of_product)) for name in ("n", "norm_sum")}
+    scores = scores.select(
+        F.col("as_of").alias("year"), "product_id", "max_norm_rating",
+        F.coalesce(later["n"], F.lit(0)).alias("n_next"), (later["norm_sum"] / later["n"]).alias("next_norm_rating"),
+    )
+    place = F.row_number().over(Window.partitionBy("year").orderBy(*_score_order())).cast("int")
+    best = scores.withColumn("position", place).where(F.col("position") <= t)
+    return best.select("year", "position", "product_id", "max_norm_rating", "n_next", "next_norm_rating")
+
+
+def is_held_out(share: float, seed: int) -> Column:
+    """Whether a review's user and product fall into the share that is kept back."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), "user_id", "product_id").cast("binary"))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / 2**32 < share
+
+
+def rating_prediction_error(valid: DataFrame, share: float = 0.1, seed: int = 42) -> DataFrame:
+    """How well simple means foretell ratings that they weren't computed from.
+
+    ``share`` of all pairs of user and product is held out, chosen by a hash with
+    ``seed``. One row for each predictor: the mean of all ratings (``global``), of
+    the user's (``user``), of the product's (``product``), and the user's mean plus
+    the product's mean normalized rating (``user_product``). Unknown users and
+    products count as average."""
+    if not 0 <= share <= 1:
+        raise ValueError("share must be between 0 and 1")
+    spark = valid.sparkSession
+    equal = valid.groupBy("user_id", "product_id", "rating").agg(F.count("*").alias("n"))
+    equal = materialize(spark, equal.withColumn("held_out", is_held_out(share, seed)), "counted-ratings")
+
+    def weighted(value: Column) -> Column:
+        return F.sum(value * F.col("n")) / F.sum("n")
+
+    known = equal.where("NOT held_out")
+    overall = known.agg(weighted(F.col("rating"))).scalar()
+    users = known.groupBy("user_id").agg(weighted(F.col("rating")).alias("user_mean"), F.sum("n").alias("n_of_user"))
+    with_user = join_spread(equal, materialize(spark, users, "known-users"), "user_id", "n_of_user")
+    with_user = materialize(spark, with_user.drop("n_of_user"), "ratings-with-user-means")
+    products = with_user.where("NOT held_out").groupBy("product_id").agg(
+        weighted(F.col("rating")).alias("product_mean"),
+        weighted(F.col("rating") - F.col("user_mean")).alias("product_norm"),
+        F.sum("n").alias("n_of_product"),
+    )
+    sought = join_spread(with_user.where("held_out"), materialize(spark, products, "known-products"), "product_id", "n_of_product")
+
+    user_mean = F.coalesce("user_mean", overall)
+    predicted = {
+        "global": overall,
+        "user": user_mean,
+        "product": F.coalesce("product_mean", overall),
+        "user_product": user_mean + F.coalesce("product_norm", F.lit(0.0)),
+    }
+    errors = sought.select("n", *[(F.col("rating") - value).alias(name) for name, value in predicted.items()])
+    # One row even without held-out reviews, so that every predictor is reported.
+    summary = errors.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_reviews"),
+        F.array(*[
+            F.struct(
+                F.lit(name).alias("predictor"),
+                F.sqrt(weighted(F.col(name) * F.col(name))).alias("rmse"),
+                weighted(F.abs(name)).alias("mae"),
+            )
+            for name in predicted
+        ]).alias("found"),
+    )
+    return summary.select("n_reviews", F.inline("found")).select("predictor", "n_reviews", "rmse", "mae")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecluster import storage
-from ratecluster.operators import refinement, sampling, silhouette
+from ratecluster.operators import merging, refinement, sampling, silhouette
 from ratecluster.sources import tables
 
 DEFAULT_T = 20
@@ -134,3 +134,11 @@ def refine_clustering(spark: SparkSession, folder: str, iterations: int = 10, ou
     found = refinement.refine_clustering(_clustering(spark, folder), iterations)
     storage.write_table(found.clustering.select("point_id", "features", "cluster"), out_path or storage.fresh_folder(spark, "refined_clustering"))
     return found.report
+
+
+def merge_clusters(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Cost and silhouette while clusters are merged pair by pair; the best stage's
+    clustering, one row per point, is written to ``out_path``."""
+    found = merging.merge_clusters(_clustering(spark, folder))
+    storage.write_table(found.clustering.select("point_id", "features", "cluster"), out_path or storage.fresh_folder(spark, "merged_clustering"))
+    return found.report

@@ -134,3 +134,13 @@ def best_products_support(spark: SparkSession, folder: str, t: int = 10) -> Data
 def product_score_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every product's best normalized rating so far, month by month."""
     return ops.product_score_history(ops.normalize_ratings(_valid(spark, folder)))
+
+
+def best_products_backtest(spark: SparkSession, folder: str, t: int = 10) -> DataFrame:
+    """Each year's t best products by what was known then, and their ratings in the year after."""
+    return ops.best_products_backtest(_valid(spark, folder), t)
+
+
+def rating_prediction_error(spark: SparkSession, folder: str, share: float = 0.1, seed: int = 42) -> DataFrame:
+    """Error of four simple predictors on ratings held out from their means."""
+    return ops.rating_prediction_error(_valid(spark, folder), share, seed)

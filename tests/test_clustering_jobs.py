@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecluster.functions.vectors import nearest
-from ratecluster.operators import kmeans, labellings, refinement, sampling, selection, silhouette
+from ratecluster.operators import kmeans, labellings, merging, refinement, sampling, selection, silhouette
 from ratecluster.operators.labellings import Labelling
 from ratecluster.plans import kmeans_jobs
 from ratecluster.sources import lines, tables
@@ -95,6 +95,44 @@ def test_refined_clustering(spark):
     assert refinement.refine_clustering(spark.createDataFrame([], POINTS + ", cluster INT"), 1).report.count() == 0
 
 
+def test_merged_clusters(spark):
+    rng = np.random.default_rng(5)
+    spots = np.array([[0, 0], [0.5, 0], [9, 9], [9, 9.5], [-8, 4]])
+    given = rng.integers(0, 5, 80)
+    points, ids = spots[given] + rng.normal(0, 0.3, (80, 2)), np.array([40, 3, -2, 11, 8])[given]
+    found = merging.merge_clusters(frame(spark, points, ids))
+
+    def cost(now):
+        return sum(((points[now == c] - points[now == c].mean(0)) ** 2).sum() for c in set(now))
+
+    now, stages, rows = ids, [], sorted(found.report.collect(), key=lambda row: -row.k)
+    assert [row.k for row in rows] == [5, 4, 3, 2, 1]
+    for row in rows:
+        if row.merged is None:
+            assert row.kept is None and row.k == 5
+        else:
+            choices = {(a, b): cost(np.where(now == b, a, now)) for a in set(now) for b in set(now) if a < b}
+            assert (row.kept, row.merged) == min(choices, key=lambda pair: (choices[pair], pair))
+            now = np.where(now == row.merged, row.kept, now)
+        assert row.cost == pytest.approx(cost(now))
+        wanted = silhouette.exact_silhouette(frame(spark, points, now)).first().silhouette
+        assert row.silhouette == (None if wanted is None else pytest.approx(wanted))
+        stages.append((wanted or -2, now))
+    best = max(range(5), key=lambda stage: stages[stage][0])
+    assert [row.best for row in rows] == [stage == best for stage in range(5)] and best == 2
+    assert {row.point_id: row.cluster for row in found.clustering.collect()} == dict(enumerate(stages[best][1]))
+
+
+def test_merging_ties_single_clusters_and_no_points(spark):
+    equal = np.zeros((6, 2))
+    rows = merging.merge_clusters(frame(spark, equal, np.array([5, 5, 1, 1, 3, 3]))).report.collect()
+    assert [tuple(row) for row in rows] == [(3, None, None, 0.0, 0.0, False), (2, 1, 3, 0.0, 0.0, True), (1, 1, 5, 0.0, None, False)]
+    one = merging.merge_clusters(frame(spark, equal, np.full(6, 4)))
+    assert [tuple(row) for row in one.report.collect()] == [(1, None, None, 0.0, None, False)]
+    assert {row.cluster for row in one.clustering.collect()} == {4}
+    assert merging.merge_clusters(spark.createDataFrame([], POINTS + ", cluster INT")).report.count() == 0
+
+
 def test_many_coordinates(spark):
     points = made_up_points(60, 24)
     points[1] = points[0]  # Two equal starting centers: the first takes all their points.

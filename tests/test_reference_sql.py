@@ -32,7 +32,8 @@ RATINGS_COVERED = {"count_reviews", "user_rating_stats", "attach_user_stats", "n
                    "max_normalized_rating", "top_products", "top_products_with_ties",
                    "product_rating_summary", "top_reviewers", "duplicate_reviews",
                    "top_products_deduplicated", "latest_reviews", "top_products_by_year",
-                   "best_products", "best_products_support", "product_score_history"}
+                   "best_products", "best_products_support", "product_score_history",
+                   "best_products_backtest", "rating_prediction_error"}
 
 
 def job(name):
