@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,11 +97,57 @@ def test_languages_on_held_out_texts(spark, make_docs):
     assert language_id.identify(docs, language_id.train(docs.limit(0), F.lit(True))).where("lang_pred != 'und'").count() == 0
 
 
-def test_code_lengths_are_those_of_a_distribution(spark):
-    docs = spark.createDataFrame([(1, "abracadabra abacus", "x")], "doc_id long, text string, lang string")
-    trees = language_id.train(docs, F.lit(True))
-    assert np.exp2(-trees.bits[..., 0].astype(float)).sum(axis=1) == pytest.approx(1, abs=0.6)
-    assert trees.code_lengths(b"abra")[0] < trees.code_lengths(b"zzzz")[0]
+def counted(texts):
+    grams = Counter()
+    for lang, text in texts:
+        data = language_id.folded(text.encode())
+        grams.update((lang, int.from_bytes(data[i : i + 4], "big")) for i in range(len(data) - 3))
+    return pd.DataFrame([(lang, gram, n) for (lang, gram), n in grams.items()], columns=["lang", "gram", "n"])
+
+
+def plain_chance(grams, kinds, context, byte):
+    """Chance of a byte after a context, straight from its definition."""
+    if context is None:
+        return 1 / kinds
+    shorter = context[1:] if context else None
+    after = Counter()
+    for gram, n in grams.items():
+        if gram[3 - len(context) : 3] == context:
+            after[gram[3]] += n
+    total = after.total() + len(after)
+    if byte in after:
+        return after[byte] / total
+    below = plain_chance(grams, kinds, shorter, byte)
+    if not after:
+        return below
+    return len(after) / total * below / (1 - sum(plain_chance(grams, kinds, shorter, other) for other in after))
+
+
+def test_code_lengths_match_their_definition():
+    texts = [("x", "abracadabra abacus, a cab"), ("y", "ubrucudubru ubucus. bub")]
+    trees = language_id.grow(counted(texts), least=1)
+    size = len(trees.nodes)
+    for node in range(len(trees.entries)):
+        bits = np.array([trees.bits_of(np.array([node]), np.array([symbol])) for symbol in range(size)])
+        assert np.exp2(-bits).sum(axis=0) == pytest.approx(1, abs=1e-6)
+    for number, (lang, _) in enumerate(texts):
+        grams = {int(row.gram).to_bytes(4, "big"): row.n for row in counted(texts).itertuples() if row.lang == lang}
+        for text in (b"abra", b"dub cab", b"zz. a"):
+            data = bytes(byte if trees.symbols[byte] else 0 for byte in language_id.folded(text))
+            wanted = -sum(np.log2(plain_chance(grams, size, data[i : i + 3], data[i + 3])) for i in range(len(data) - 3))
+            assert trees.code_lengths(text)[number] == pytest.approx(wanted, rel=1e-5)
+
+
+def test_trees_of_many_languages_stay_small():
+    rng = random.Random(2)  # made-up languages, ten in each of ten scripts
+    starts = [0x61, 0x3B1, 0x430, 0x5D0, 0x627, 0x905, 0xE01, 0x10D0, 0x3042, 0xAC00]
+    texts = []
+    for number in range(100):
+        letters = [chr(starts[number % 10] + i) for i in rng.sample(range(26), 18)]
+        texts.append((f"l{number:02}", " ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(2500))))
+    trees = language_id.grow(counted(texts))
+    assert sum(x.nbytes for x in vars(trees).values() if isinstance(x, np.ndarray)) < 200e6
+    assert all(trees.predict(text[:300].encode())[0] == lang for lang, text in texts)
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 0.8])
