@@ -23,9 +23,10 @@ SYMBOLS = b"#*$%&|<>"
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-#: Shares that reject a text when far above what is usual, and the least distance
-#: from the usual that counts as far.
-SHARES = {"punctuation_share": 0.05, "capital_share": 0.1, "dup_line_share": 0.4}
+#: Shares that reject a text when far above what is usual. What is far follows from a
+#: group's own spread; these least distances are for groups whose texts are nearly
+#: alike. Most groups have no repeated lines, so there it is what decides.
+SHARES = {"punctuation_share": 0.05, "capital_share": 0.05, "dup_line_share": 0.4}
 
 
 def count_in(text: bytes, characters: bytes) -> int:
@@ -75,11 +76,12 @@ def measured(docs: DataFrame) -> DataFrame:
     return chosen.mapInPandas(run, f"doc_id long, lang string, source string, {', '.join(columns)}")
 
 
-def limits(found: DataFrame, distance: float = 6.0, half_docs: int = 20, most_above: float = 2.0, sketch_size: int = 800) -> DataFrame:
+def limits(found: DataFrame, distance: float = 20.0, wide_distance: float = 6.0, half_docs: int = 20, most_above: float = 2.0, sketch_size: int = 800) -> DataFrame:
     """The highest usual share of each kind, by ``lang`` and ``source``.
 
     A limit is the median plus ``distance`` times the way to it from the lower
-    quartile, at least the measure's own least distance. Junk has high shares, so
+    quartile, at least the measure's own least distance. For whole languages it is
+    ``wide_distance`` times, as the styles of their sources lie apart already. Junk has high shares, so
     it hardly moves a limit until it is near half of a group. For sources with
     more junk than that, a limit is at most ``most_above`` times that of the
     language. Few documents say little about what is usual, so a source's limit is
@@ -108,7 +110,8 @@ def limits(found: DataFrame, distance: float = 6.0, half_docs: int = 20, most_ab
 
     def highest(name: str, prefix: str = "") -> Column:
         lower, middle = (F.kll_sketch_get_quantile_double(F.col(prefix + name), F.lit(at)) for at in (0.25, 0.5))
-        return middle + F.greatest(distance * (middle - lower), F.lit(SHARES[name]))
+        times = wide_distance if prefix else distance
+        return middle + F.greatest(times * (middle - lower), F.lit(SHARES[name]))
 
     def mixed(own: Column, docs: Column, wider: Column) -> Column:
         return (own * docs + wider * half_docs) / (docs + half_docs)

@@ -55,6 +55,24 @@ def test_junk_does_not_lift_the_limits_that_reject_it(spark):
         assert [kept[400 * place + number] for number in range(400)] == [number >= 400 * share for number in range(400)]
 
 
+def test_clean_sources_of_different_style_need_different_limits(spark):
+    rng = random.Random(8)  # made-up texts: each source has its own usual number of marks
+    words = "river stone cloud window garden letter music winter".split()
+
+    def text(least, most):
+        marks = rng.uniform(least, most)
+        return " ".join(rng.choice(words) + str(rng.randint(0, 999)) + ("," if rng.random() < marks else "") * rng.randint(1, 2) for _ in range(300))
+
+    usual = {"prose": (0.05, 0.1), "code": (0.5, 1.0)}
+    rows = [(text(*style), source) for source, style in usual.items() for _ in range(300)]
+    # As many marks as are usual in code, but in prose.
+    rows += [(text(0.85, 1.0), "prose") for _ in range(20)]
+    docs = spark.createDataFrame([(i, text, "en", source) for i, (text, source) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    found = {row.doc_id: row for row in quality_rules.judge(docs).collect()}
+    assert [found[i].kept for i in range(620)] == [True] * 600 + [False] * 20
+    assert max(found[i].punctuation_share for i in range(600)) > min(found[i].punctuation_share for i in range(600, 620))
+
+
 def test_limits_move_smoothly_as_a_source_grows(spark):
     names = list(quality_rules.SHARES)
     sizes = {"prose": 1500, **{f"tables{n}": n for n in (5, 50, 100, 199, 200, 201)}}
