@@ -1,13 +1,13 @@
 """A stored per-product score table kept current by merging batches of reviews.
 
-The store keeps per-user rating sums and counts, per (product, user) the best rating and
-the number of reviews, and the products' scores, each as a table that stores only changed
-rows. Merging a batch
+The store keeps the reviews by user, every user's rating sum and count, and the products'
+scores. Merging a batch
 
-1. adds the batch to the rows of its users and of its (product, user) pairs,
+1. adds its reviews and its users' sums to those tables, without reading what they hold,
 2. finds the products touched by any user of the batch — a user's new mean
    moves every score that user contributes to — and recomputes only those
-   products from the pair table with the skew-safe user join,
+   products with the skew-safe user join. A batch that is a good part of all reviews
+   leaves hardly a product out, so that search is saved and all are recomputed,
 3. writes the changed rows and then one commit marker naming the batch.
 
 A batch id already merged is skipped, so re-applying a batch changes nothing; a merge
@@ -26,22 +26,23 @@ from ratecluster.keyed_table import KeyedTable
 from ratecluster.operators import ratings as ops
 
 USERS_SCHEMA = "user_id STRING, rating_sum DOUBLE, n_ratings BIGINT"
-PAIRS_SCHEMA = "product_id STRING, user_id STRING, max_rating DOUBLE, n BIGINT"
+REVIEWS_SCHEMA = "user_id STRING, product_id STRING, max_rating DOUBLE, n BIGINT"
 PRODUCTS_SCHEMA = "product_id STRING, max_norm_rating DOUBLE, n_reviews BIGINT"
 
+# The touched products are searched for only if a batch is less than this share of all reviews.
+SMALL_SHARE = 0.05
+
 
 class ProductScoreStore:
     def __init__(self, spark: SparkSession, path: str, buckets: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
 
-        def table(name: str, schema: str, *keys: str, by: str) -> KeyedTable:
-            return KeyedTable(spark, f"{self.path}/{name}", schema, keys, [by], buckets)
-
-        self.users = table("users", USERS_SCHEMA, "user_id", by="user_id")
-        self.pairs = table("pairs", PAIRS_SCHEMA, "product_id", "user_id", by="product_id")
-        self.products_of_users = table("products_of_users", "user_id STRING, product_id STRING", "user_id", "product_id", by="user_id")
-        self.scores = table("scores", PRODUCTS_SCHEMA, "product_id", by="product_id")
+        self.users = KeyedTable(spark, f"{self.path}/users", USERS_SCHEMA, ["user_id"], buckets=buckets,
+                                combine={"rating_sum": F.sum, "n_ratings": F.sum})
+        self.reviews = KeyedTable(spark, f"{self.path}/reviews", REVIEWS_SCHEMA, ["user_id", "product_id"], ["user_id"], buckets,
+                                  combine={"max_rating": F.max, "n": F.sum})
+        self.scores = KeyedTable(spark, f"{self.path}/scores", PRODUCTS_SCHEMA, ["product_id"], buckets=buckets)
 
     def _commits(self) -> dict[str, int]:
         """The merged batches, by a digest of their id, with their version."""
@@ -60,29 +61,28 @@ class ProductScoreStore:
         if digest in commits:
             return False
         version = max(commits.values(), default=0) + 1
-        reviews = ops.valid_reviews(batch).groupBy("product_id", "user_id").agg(
-            F.max("rating").alias("max_rating"), F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n"))
-        # All tables below take in the same batch, which is read once.
-        reviews = storage.materialize(self.spark, reviews, "merged-batch")
-
-        added = reviews.groupBy("user_id").agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n").alias("n_ratings"))
-        users = self.users.read_of(reviews, version).unionByName(added).groupBy("user_id").agg(
-            F.sum("rating_sum").alias("rating_sum"), F.sum("n_ratings").alias("n_ratings"))
-        self.users.write(version, users)
-
-        pairs = reviews.select("product_id", "user_id", "max_rating", "n")
-        known = self.pairs.read_of(reviews, version).join(pairs, ["product_id", "user_id"], "left_semi")
-        self.pairs.write(version, known.unionByName(pairs).groupBy("product_id", "user_id").agg(
-            F.max("max_rating").alias("max_rating"), F.sum("n").alias("n")))
-        self.products_of_users.write(version, pairs.join(known, ["product_id", "user_id"], "left_anti"))
-
-        touched = self.products_of_users.read_of(reviews, version + 1).select("product_id").distinct()
-        touched = storage.materialize(self.spark, touched, "touched-products")
-        of_touched = self.pairs.read_of(touched, version + 1)
-        rescored = ops.attach_user_stats(of_touched, self.users.read_of(of_touched, version + 1)).groupBy("product_id").agg(
+        # Both tables below take in the same batch, which is read once.
+        batch = storage.materialize(self.spark, ops.valid_reviews(batch).select("user_id", "product_id", "rating"), "merged-batch")
+        self.reviews.write(version, batch.select("user_id", "product_id", F.col("rating").alias("max_rating"), F.lit(1).cast("long").alias("n")))
+        added = batch.groupBy("user_id").agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings"))
+        self.users.write(version, added)
+
+        reviews, users = self._touched(batch, version)
+        rescored = ops.attach_user_stats(reviews, storage.materialize(self.spark, users, "users-of-products")).groupBy("product_id").agg(
             F.max(F.col("max_rating") - F.col("avg_rating")).alias("max_norm_rating"),
             F.sum("n").alias("n_reviews"),
         )
         self.scores.write(version, rescored)
         storage.write_marker(self.spark, f"{self.path}/commits/v={version:012d}-{digest}")
         return True
+
+    def _touched(self, batch: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+        """All reviews of the products that the batch's users ever reviewed, with the
+        statistics of everyone who wrote them."""
+        reviews, users = self.reviews.read_uncombined(version + 1), self.users.read(version + 1)
+        total = self.users.read_uncombined(version + 1).agg(F.sum("n_ratings")).first()[0] or 0
+        if batch.count() >= SMALL_SHARE * total:
+            return reviews, users
+        products = self.reviews.read_of(batch, version + 1).select("product_id").distinct()
+        reviews = reviews.join(storage.materialize(self.spark, products, "touched-products"), "product_id", "left_semi")
+        return reviews, self.users.read_of(reviews, version + 1)

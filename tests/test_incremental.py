@@ -2,9 +2,11 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratecluster.operators import ratings
+from ratecluster.plans import incremental
 from ratecluster.plans.incremental import ProductScoreStore
 from ratecluster.sources import tables
 
@@ -31,6 +33,16 @@ def test_batches_merge_to_the_full_result(spark, sf001):
     assert store.committed() == 3
 
 
+@pytest.mark.parametrize("share", [0.0, 2.0])
+def test_all_products_or_only_touched_ones(spark, monkeypatch, share):
+    monkeypatch.setattr(incremental, "SMALL_SHARE", share)
+    schema = "product_id STRING, user_id STRING, rating DOUBLE, ts BIGINT"
+    store = ProductScoreStore(spark, tempfile.mkdtemp(prefix="scores-") + "/store", buckets=4)
+    store.merge(spark.createDataFrame([("p", "u", 5.0, 1), ("q", "u", 3.0, 1), ("q", "v", 3.0, 1), ("r", "w", 2.0, 1)], schema), "a")
+    store.merge(spark.createDataFrame([("p", "u", 1.0, 2), ("s", None, 1.0, 2)], schema), "b")
+    assert {tuple(row) for row in store.products().collect()} == {("p", 2.0, 2), ("q", 0.0, 2), ("r", 0.0, 1)}
+
+
 def test_reapplying_changes_nothing(spark, sf0001):
     reviews = tables.product_reviews(spark, sf0001)
     store = ProductScoreStore(spark, tempfile.mkdtemp(prefix="scores-") + "/store", buckets=4)

@@ -37,6 +37,27 @@ def test_a_small_batch_writes_few_buckets(spark):
     assert table.read().where("v = -1").count() == 1 and table.read().count() == 2000
 
 
+def test_combined_rows(spark):
+    schema = "k STRING, most BIGINT, n BIGINT"
+    table = KeyedTable(spark, fresh_folder(spark, "keyed"), schema, ["k"], buckets=2, most_changes=2, combine={"most": F.max, "n": F.sum})
+    for version in range(4):
+        table.write(version, spark.createDataFrame([("a", version, 1), ("a", 2, 1), (None, -version, 1)], schema))
+    assert {tuple(row) for row in table.read().collect()} == {("a", 3, 8), (None, 0, 4)}
+    assert {tuple(row) for row in table.read(before=1).collect()} == {("a", 2, 2), (None, 0, 1)}
+
+
+def test_several_tasks_write_a_large_bucket(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        table = KeyedTable(spark, fresh_folder(spark, "keyed"), "k BIGINT, v BIGINT", ["k"], buckets=1)
+        table.write(0, spark.range(0, 200_000, 1, 8).selectExpr("id AS k", "xxhash64(id) AS v"))
+    finally:
+        spark.conf.set(size, before)
+    assert len(table.read().inputFiles()) > 1 and table.read().count() == 200_000
+
+
 def test_repeated_write_after_a_stop(spark):
     table = KeyedTable(spark, fresh_folder(spark, "keyed"), SCHEMA, ["k"], buckets=4)
     for _ in range(2):
