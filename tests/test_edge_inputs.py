@@ -80,3 +80,8 @@ def test_ratings_job_delivers_both_tables(spark):
     report = best_products_from_reviews(reviews)
     stored = [spark.read.parquet(*frame.inputFiles()).count() for frame in (report.normalized, report.scores)]
     assert stored == [3, 2] and report.n_reviews == 3
+
+
+def test_latest_reviews_keep_their_partitions(spark):
+    reviews = spark.createDataFrame([("p", "u", 1.0, 1), ("p", "u", 2.0, 1)], "product_id STRING, user_id STRING, rating DOUBLE, ts BIGINT")
+    assert ratings.latest_reviews(reviews).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
