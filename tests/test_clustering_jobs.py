@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratecluster.functions.vectors import nearest
+from ratecluster.functions.vectors import nearest, sq_distances
 from ratecluster.operators import kmeans, labellings, merging, refinement, sampling, selection, silhouette
 from ratecluster.operators.labellings import Labelling
 from ratecluster.plans import kmeans_jobs
@@ -56,6 +56,20 @@ def test_start_sensitivity(spark):
         selection.start_sensitivity(frame(spark, points[:2]), 2, 3, 2, m)
 
 
+def test_distances_to_a_center_lie_together():
+    rows, centers = np.random.default_rng(1).normal(size=(50, 2)), np.array([[0.0, 0.0], [1.0, 1.0], [0.0, 0.0]])
+    found = sq_distances(rows, centers)
+    assert found.T.flags.c_contiguous and np.array_equal(found, ((rows[:, None] - centers) ** 2).sum(axis=2))
+    assert np.array_equal(nearest(rows, centers)[0], found.argmin(axis=1))
+
+
+def test_randomized_fit_spreads_the_points(spark, sf0001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(kmeans_jobs.kmeans, "fit_kmeans_parallel", lambda points, *_: seen.append(points.rdd.getNumPartitions()) or [[0.0, 0.0]])
+    assert kmeans_jobs.fit_kmeans(spark, sf0001).count() == 1
+    assert seen == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
 def test_number_of_passes_does_not_grow_with_the_sweep(spark, monkeypatch):
     from ratecluster.functions import partials
 
