@@ -39,6 +39,17 @@ def test_normalized_ratings_in_both_join_paths(reviews, max_hot_users):
     assert [n for _, n in got] == [2.0, 0.0, -2.0, -1.0, 1.0, 0.0, 1.0, -1.0]
 
 
+def test_reviews_are_not_sorted_to_find_their_user(spark, reviews):
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")  # as if there were too many users to send to all tasks
+    try:
+        plan = ratings.normalize_ratings(ratings.valid_reviews(reviews))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(size, before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_product_scores_and_top(reviews):
     scores = ratings.max_normalized_rating(ratings.normalize_ratings(reviews))
     assert {r["product_id"]: r["max_norm_rating"] for r in scores.collect()} == {
