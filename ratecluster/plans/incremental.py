@@ -61,10 +61,10 @@ class ProductScoreStore:
         if digest in commits:
             return False
         version = max(commits.values(), default=0) + 1
-        # Both tables below take in the same batch, which is read once.
-        batch = storage.materialize(self.spark, ops.valid_reviews(batch).select("user_id", "product_id", "rating"), "merged-batch")
-        self.reviews.write(version, batch.select("user_id", "product_id", F.col("rating").alias("max_rating"), F.lit(1).cast("long").alias("n")))
-        added = batch.groupBy("user_id").agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings"))
+        self.reviews.write(version, ops.valid_reviews(batch).select("user_id", "product_id", F.col("rating").alias("max_rating"), F.lit(1).cast("long").alias("n")))
+        # The batch is read once; what follows takes it from the table, where each review has its own row.
+        batch = self.reviews.read_written(version)
+        added = batch.groupBy("user_id").agg(F.sum("max_rating").alias("rating_sum"), F.sum("n").alias("n_ratings"))
         self.users.write(version, added)
 
         reviews, users = self._touched(batch, version)

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from ratecluster import storage
 from ratecluster.keyed_table import KeyedTable
 from ratecluster.plans import review_feed
 from ratecluster.plans.incremental import ProductScoreStore
@@ -37,6 +38,24 @@ def test_a_small_batch_writes_few_buckets(spark):
     assert table.read().where("v = -1").count() == 1 and table.read().count() == 2000
 
 
+def test_rows_of_one_write(spark):
+    table = KeyedTable(spark, fresh_folder(spark, "keyed"), "k STRING, n BIGINT", ["k"], buckets=2, most_changes=2, combine={"n": F.sum})
+    for version in range(4):  # later ones are merged with those before
+        rows = [("a", version), ("a", version), (None, 7)]
+        table.write(version, spark.createDataFrame(rows, "k STRING, n BIGINT"))
+        assert sorted(map(tuple, table.read_written(version).collect()), key=str) == sorted(rows, key=str)
+    table.write(4, spark.createDataFrame([], "k STRING, n BIGINT"))
+    assert table.read_written(4).count() == 0 and table.read().count() == 2
+
+
+def test_a_merged_batch_is_stored_once(spark, monkeypatch):
+    written, write = [], storage.write_table
+    monkeypatch.setattr(storage, "write_table", lambda df, path: (written.append(df.columns), write(df, path)))
+    store = ProductScoreStore(spark, fresh_folder(spark, "scores"), buckets=4)
+    store.merge(spark.createDataFrame([("p", "u", 5.0, 1), ("p", "v", 1.0, 2)], "product_id STRING, user_id STRING, rating DOUBLE, ts BIGINT"), "a")
+    assert written and not any({"user_id", "product_id"} <= set(columns) for columns in written)
+
+
 def test_combined_rows(spark):
     schema = "k STRING, most BIGINT, n BIGINT"
     table = KeyedTable(spark, fresh_folder(spark, "keyed"), schema, ["k"], buckets=2, most_changes=2, combine={"most": F.max, "n": F.sum})
