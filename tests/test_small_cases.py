@@ -148,6 +148,15 @@ def test_lloyd_two_updates(spark):
     assert kmeans.lloyd(points, [[0.0, 0.0], [2.0, 0.0]], 0) == [[0.0, 0.0], [2.0, 0.0]]
 
 
+def test_final_sizes_need_no_other_kind_of_python_worker(spark, monkeypatch):
+    points = spark.createDataFrame([(1, [0.0]), (2, [1.0]), (3, [10.0])], "point_id BIGINT, features ARRAY<DOUBLE>")
+    monkeypatch.setattr(kmeans, "assign_clusters", None)
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", None)
+    frame = kmeans.fit_from_centers(points, [[0.0], [9.0], [99.0]], 1).frame
+    assert [tuple(row) for row in frame.orderBy("cluster").collect()] == [(0, [0.5], 2), (1, [10.0], 1), (2, [99.0], 0)]
+    assert kmeans.centers_frame(points, []).count() == 0
+
+
 def test_one_center_is_the_mean(spark):
     points = spark.createDataFrame([(i, f) for i, f, _ in FOUR], "point_id BIGINT, features ARRAY<DOUBLE>")
     start = kmeans.first_point_centers(points, 1)
