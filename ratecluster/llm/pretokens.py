@@ -47,6 +47,8 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # The tokenizer makes a new object whenever it is asked for one of its parts.
+        self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(b"|".join(map(re.escape, special)) or rb"(?!)")
         #: Whether letters are lower-cased and set apart from the marks after them,
@@ -70,8 +72,7 @@ class WordTokens(dict):
         if self.plain and word.isalpha():  # only ASCII letters
             small = word.lower()
             found = self.piece(word.decode()) if small == word else self[small]
-        elif self.plain and not self.special.search(word) and self.ends_in_marks(word):
-            letters = word.rstrip(MARKS)
+        elif self.plain and (letters := word.rstrip(MARKS)) != word and self.ends_in_letter(letters) and not self.special.search(word):
             found = self[letters] + self[word[len(letters) :]]
         else:
             letters = self.only_letters(word)
@@ -84,18 +85,15 @@ class WordTokens(dict):
         text = word.decode()
         if not self.byte_letters or not text.isalpha():
             return ""
-        normal = self.tokenizer.normalizer.normalize_str(text)
+        normal = self.normalizer.normalize_str(text)
         return normal.encode().decode("latin-1").translate(BYTE_LETTERS) if normal.isalpha() else ""
 
-    def ends_in_marks(self, word: bytes) -> bool:
-        """Whether marks end the word and follow a letter, also after normalizing."""
-        letters = word.rstrip(MARKS)
-        if len(letters) in (0, len(word)):
-            return False
-        return letters[-1:].isalpha() or self.tokenizer.normalizer.normalize_str(letters.decode()).isalpha()
+    def ends_in_letter(self, letters: bytes) -> bool:
+        """Whether what stands before a word's last marks ends in a letter, also after normalizing."""
+        return letters[-1:].isalpha() or letters != b"" and self.normalizer.normalize_str(letters.decode()).isalpha()
 
     def piece(self, piece: str) -> object:
-        return self.value([token.id for token in self.tokenizer.model.tokenize(piece)])
+        return self.value([token.id for token in self.model.tokenize(piece)])
 
 
 class WordCounts(WordTokens):
