@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecluster.llm.pretokens import load, word_ids
+from ratecluster.llm.pretokens import load, text_ids, word_ids
 from ratecluster.llm.text import ids_and_bytes
 from ratecluster.storage import materialize
 
@@ -134,8 +135,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
-                ids = b"".join([*map(word_ids(definition).__getitem__, text.split()), end])
+            texts = pa.array(batch["text"], pa.binary())
+            for doc_id, found in zip(batch["doc_id"].array, text_ids(texts, word_ids(definition))):
+                ids = b"".join([found, end])
                 for number, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     kept = (np.frombuffer(part, "<u4").astype(np.int32),) if with_ids else ()

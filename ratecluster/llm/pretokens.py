@@ -9,12 +9,18 @@ from __future__ import annotations
 
 import re
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MOST_WORDS = 1_500_000
+#: Bytes of text whose words are looked up together.
+BLOCK = 1 << 22
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -59,10 +65,24 @@ class WordTokens(dict):
             self.tokenizer.pre_tokenizer.pre_tokenize_str(text) == [(text.encode().decode("latin-1").translate(BYTE_LETTERS), (0, len(text)))]
             for text in ("é", "größe", "слово", "日本語", "한국어")
         )
+        # Letters that normalize by themselves, whatever stands beside them, and how their bytes are written.
+        normal = {letter: self.normalize(letter) for letter in map(chr, range(0x250)) if letter.isalpha()} if self.byte_letters else {}
+        normal = {letter: small for letter, small in normal.items() if small.isalpha()}
+        if normal and self.normalize("".join(normal)) != "".join(normal.values()):
+            normal = {}
+        self.written = str.maketrans({letter: self.write(small) for letter, small in normal.items()})
+        self.common = re.compile(f"[{''.join(normal)}]+" if normal else "(?!)")
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def normalize(self, text: str) -> str:
+        return self.normalizer.normalize_str(text)
+
+    @staticmethod
+    def write(text: str) -> str:
+        return text.encode().decode("latin-1").translate(BYTE_LETTERS)
+
     def value(self, ids: list[int]) -> object:
         raise NotImplementedError
 
@@ -83,14 +103,19 @@ class WordTokens(dict):
     def only_letters(self, word: bytes) -> str:
         """The single pre-token of a word of letters, also other than ASCII; else nothing."""
         text = word.decode()
+        if self.common.fullmatch(text):
+            return text.translate(self.written)
         if not self.byte_letters or not text.isalpha():
             return ""
-        normal = self.normalizer.normalize_str(text)
-        return normal.encode().decode("latin-1").translate(BYTE_LETTERS) if normal.isalpha() else ""
+        normal = self.normalize(text)
+        return self.write(normal) if normal.isalpha() else ""
 
     def ends_in_letter(self, letters: bytes) -> bool:
         """Whether what stands before a word's last marks ends in a letter, also after normalizing."""
-        return letters[-1:].isalpha() or letters != b"" and self.normalizer.normalize_str(letters.decode()).isalpha()
+        if letters[-1:].isalpha() or not letters:
+            return letters != b""
+        text = letters.decode()
+        return self.common.fullmatch(text) is not None or self.normalize(text).isalpha()
 
     def piece(self, piece: str) -> object:
         return self.value([token.id for token in self.model.tokenize(piece)])
@@ -120,3 +145,22 @@ def word_counts(definition: str) -> WordCounts:
 def word_ids(definition: str) -> WordIds:
     """The table of this Python worker, kept from task to task."""
     return WordIds(definition)
+
+
+def text_ids(texts: pa.BinaryArray, words: WordIds) -> Iterator[memoryview]:
+    """The ids of each text, as :class:`WordIds` writes them.
+
+    Texts are taken in blocks, whose distinct words are looked up once each."""
+    block = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BLOCK
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        split = pc.ascii_split_whitespace(texts[start:end].view(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        kinds = pa.array(map(words.__getitem__, coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)), pa.binary())
+        found = kinds.take(coded.indices)
+        _, places, ids = found.buffers()
+        bounds = np.frombuffer(places, np.int32)[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        ids = memoryview(ids or b"")
+        yield from (ids[first:last] for first, last in zip(bounds[:-1], bounds[1:]))
+    # Arrow would keep the blocks' memory while the table of words grows.
+    pa.default_memory_pool().release_unused()

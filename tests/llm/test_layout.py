@@ -3,9 +3,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from ratecluster.llm import pretokens
 from ratecluster.llm.packing import Plan, pack
 from ratecluster.llm.sharding import shard_documents
 from ratecluster.llm.token_counts import token_counts
@@ -41,6 +43,28 @@ def test_packed_pieces_give_back_all_ids(make_docs, tokenizer_path):
     assert pack(make_docs(TEXTS).limit(0), tokenizer_path).count() == 0
 
 
+def test_a_block_looks_up_each_word_once(tokenizer_path, monkeypatch):
+    asked = []
+
+    class Words(pretokens.WordIds):
+        def __getitem__(self, word):
+            asked.append(word)
+            return super().__getitem__(word)
+
+    # Made-up words: each letter alone, between others and before a mark.
+    letters = [f"{letter} x{letter}É {letter.upper()}." for letter in map(chr, range(0x41, 0x250)) if letter.isalpha()]
+    texts = [text or "" for text in TEXTS] + letters
+    tokenizer, packed = Tokenizer.from_file(tokenizer_path), pa.array([text.encode() for text in texts], pa.binary())
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    for block in (pretokens.BLOCK, 10):
+        monkeypatch.setattr(pretokens, "BLOCK", block)
+        found = pretokens.text_ids(packed, pretokens.WordIds(pretokens.load(tokenizer_path)))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+    monkeypatch.undo()
+    list(pretokens.text_ids(pa.array([b"some word some"] * 1000, pa.binary()), Words(pretokens.load(tokenizer_path))))
+    assert sorted(asked) == [b"some", b"word"]
+
+
 def test_plans_place_every_piece_once():
     rng = random.Random(2)
     for _ in range(150):
