@@ -20,7 +20,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,20 +131,23 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
     definition = load(tokenizer_path)
     end = np.array([END_ID], "<u4").tobytes()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.list_(pa.int32())] * with_ids
+    names = [column.split()[0] for column in PIECE.split(", ")] + ["ids"] * with_ids
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            texts = pa.array(batch["text"], pa.binary())
-            for doc_id, found in zip(batch["doc_id"].array, text_ids(texts, word_ids(definition))):
+            texts = batch["text"].cast(pa.binary())
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), text_ids(texts, word_ids(definition))):
                 ids = b"".join([found, end])
                 for number, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     kept = (np.frombuffer(part, "<u4").astype(np.int32),) if with_ids else ()
                     rows.append((doc_id, number, start // 4, len(part) // 4, zlib.crc32(part), *kept))
-            names = [column.split()[0] for column in PIECE.split(", ")] + ["ids"] * with_ids
-            yield pd.DataFrame(rows, columns=names)
+            columns = zip(*rows) if rows else [()] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, types)], names=names)
 
-    return ids_and_bytes(docs).mapInPandas(run, PIECE + ", ids array<int>" * with_ids)
+    return ids_and_bytes(docs).mapInArrow(run, PIECE + ", ids array<int>" * with_ids)
 
 
 def place(pieces: DataFrame, capacity: int = 4096) -> DataFrame:

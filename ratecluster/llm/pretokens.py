@@ -18,7 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MOST_WORDS = 1_500_000
+#: Words in a table. Every Python worker has one, so this bounds its memory whatever the corpus.
+MOST_WORDS = 300_000
 #: Bytes of text whose words are looked up together.
 BLOCK = 1 << 22
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"

@@ -1,4 +1,5 @@
 import random
+import sys
 import zlib
 from collections import defaultdict
 
@@ -65,6 +66,14 @@ def test_a_block_looks_up_each_word_once(tokenizer_path, monkeypatch):
     assert sorted(asked) == [b"some", b"word"]
 
 
+def test_memory_of_the_word_table_is_bounded(tokenizer_path):
+    table = pretokens.WordIds(pretokens.load(tokenizer_path))
+    # Made-up words, each of them once.
+    texts = pa.array([" ".join(map(str, range(start, start + 10_000))).encode() for start in range(0, 590_000, 10_000)], pa.binary())
+    assert all(len(ids) for ids in pretokens.text_ids(texts, table))
+    assert sum(map(sys.getsizeof, [table, *table, *table.values()])) < 55e6
+
+
 def test_plans_place_every_piece_once():
     rng = random.Random(2)
     for _ in range(150):
